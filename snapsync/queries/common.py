@@ -79,3 +79,15 @@ class FileInfo:
 def file_catalog(raw: DataFrame) -> DataFrame:
     """One row per daily file: file_day, file_name, landed_at (bounded by the number of files)."""
     return raw.select("file_day", "file_name", "landed_at").distinct()
+
+
+def sorted_file_days(raw: DataFrame) -> list[date]:
+    """The feed's file days in order (one value per file, so small enough to collect)."""
+    return sorted(r[0] for r in raw.select("file_day").distinct().collect())
+
+
+def typed_day(typed: DataFrame, day: date) -> DataFrame:
+    """One file day's typed lines without the day column."""
+    from pyspark.sql import functions as F
+
+    return typed.where(F.col("file_day") == F.lit(day)).drop("file_day")

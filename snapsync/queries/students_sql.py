@@ -84,3 +84,185 @@ SYNC_STUDENTS_AUDITED = "WITH " + AUDITED_REPLAY_CTE + """
 SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date, created_date, updated_date
 FROM audited_target
 """
+
+# Raw lines that are rejected or lose a value while being typed.
+STUDENT_LINE_ISSUES = "WITH " + TYPED_LINES_CTE + r""",
+raw_lines AS (
+  SELECT file_day, id, first_name, last_name, birth_date, department, salary, count(*) AS n_copies
+  FROM student_days GROUP BY ALL
+),
+checked AS (
+  SELECT r.*,
+         NULLIF(trim(r.birth_date, ' ' || chr(9)), '') AS bd,
+         NULLIF(trim(r.salary, ' ' || chr(9)), '') AS sal
+  FROM raw_lines r
+),
+issues AS (
+  SELECT c.*, unnest([
+    CASE WHEN id IS NULL THEN 'null_id' END,
+    CASE WHEN bd IS NOT NULL AND NOT coalesce(
+           (regexp_full_match(bd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(bd, '%Y-%m-%d') IS NOT NULL)
+        OR (regexp_full_match(bd, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(bd, '%m/%d/%Y') IS NOT NULL), false)
+         THEN 'bad_birth_date' END,
+    CASE WHEN sal IS NOT NULL AND NOT coalesce(regexp_full_match(sal, '[+-]?[0-9]+') AND TRY_CAST(sal AS INTEGER) IS NOT NULL, false)
+         THEN 'bad_salary' END,
+    CASE WHEN EXISTS (SELECT 1 FROM typed_conflicts k WHERE k.file_day = c.file_day AND k.id = c.id)
+         THEN 'conflicting_id' END
+  ]) AS issue
+  FROM checked c
+)
+SELECT file_day, id, first_name, last_name, birth_date, department, salary, issue, n_copies
+FROM issues WHERE issue IS NOT NULL
+"""
+
+DAILY_CHANGE_SUMMARY = "WITH " + TYPED_LINES_CTE + r""",
+days AS (SELECT DISTINCT file_day FROM student_days),
+cal AS (SELECT file_day, lag(file_day) OVER (ORDER BY file_day) AS prev_day FROM days),
+keyed AS (SELECT * FROM typed WHERE id IS NOT NULL),
+firsts AS (SELECT id, min(file_day) AS d FROM keyed GROUP BY id)
+SELECT c.file_day,
+       (SELECT count(*) FROM student_days s WHERE s.file_day = c.file_day) AS n_lines,
+       (SELECT count(*) FROM typed t WHERE t.file_day = c.file_day) AS n_rows,
+       (SELECT count(*) FROM firsts f WHERE f.d = c.file_day) AS n_new_ids,
+       (SELECT count(*) FROM keyed p WHERE p.file_day = c.prev_day
+          AND NOT EXISTS (SELECT 1 FROM keyed q WHERE q.file_day = c.file_day AND q.id = p.id)) AS n_dropped_ids,
+       (SELECT count(*) FROM keyed p JOIN keyed q ON q.id = p.id
+          WHERE p.file_day = c.prev_day AND q.file_day = c.file_day
+            AND (p.first_name IS DISTINCT FROM q.first_name OR p.last_name IS DISTINCT FROM q.last_name
+                 OR p.birth_date IS DISTINCT FROM q.birth_date OR p.department IS DISTINCT FROM q.department
+                 OR p.salary IS DISTINCT FROM q.salary)) AS n_changed_ids
+FROM cal c
+"""
+
+LATE_FILES = r"""
+WITH files AS (SELECT DISTINCT file_day, file_name, landed_at FROM student_days)
+SELECT f.file_day, f.file_name, f.landed_at, count(*) AS overtaken_by
+FROM files f JOIN files o ON o.file_day > f.file_day AND o.landed_at < f.landed_at
+GROUP BY ALL
+"""
+
+STUDENT_DAY_DIFF = r"""
+WITH last_two AS (SELECT DISTINCT file_day FROM student_days ORDER BY file_day DESC LIMIT 2)
+SELECT id, first_name, last_name, birth_date, department, salary
+FROM student_days WHERE file_day = (SELECT max(file_day) FROM last_two)
+EXCEPT
+SELECT id, first_name, last_name, birth_date, department, salary
+FROM student_days WHERE file_day = (SELECT min(file_day) FROM last_two)
+"""
+
+PAIR_WITH_LEGACY = "WITH " + TYPED_LINES_CTE + r"""
+SELECT s.id, s.first_name, s.last_name, s.birth_date, s.department, s.salary,
+       t.id AS t_id, t.first_name AS t_first_name, t.last_name AS t_last_name, t.birth_date AS t_birth_date,
+       t.department AS t_department, t.salary AS t_salary, t.created_date AS t_created_date
+FROM (SELECT * FROM typed WHERE file_day = (SELECT max(file_day) FROM typed)) s
+LEFT JOIN student_record_legacy t ON t.id = s.id
+"""
+
+NEW_STUDENTS_VS_LEGACY = "WITH " + TYPED_LINES_CTE + r"""
+SELECT s.id, s.first_name, s.last_name, s.birth_date, s.department, s.salary
+FROM typed s
+WHERE s.file_day = (SELECT min(file_day) FROM student_days)
+  AND NOT EXISTS (SELECT 1 FROM student_record_legacy t WHERE t.id = s.id)
+"""
+
+STUDENTS_IN_THREE_FILES = "WITH " + TYPED_LINES_CTE + r""",
+days AS (SELECT file_day, row_number() OVER (ORDER BY file_day) - 1 AS i, count(*) OVER () AS n
+         FROM (SELECT DISTINCT file_day FROM student_days)),
+pick AS (SELECT (SELECT file_day FROM days WHERE i = 0) AS d1,
+                (SELECT file_day FROM days WHERE i = n // 2) AS d2,
+                (SELECT file_day FROM days WHERE i = n - 1) AS d3
+         FROM days LIMIT 1)
+SELECT c.id, c.first_name, c.last_name, c.department,
+       a.salary AS salary_first, b.salary AS salary_middle, c.salary AS salary_last
+FROM pick
+JOIN typed c ON c.file_day = pick.d3 AND c.id IS NOT NULL
+JOIN typed a ON a.file_day = pick.d1 AND a.id = c.id
+JOIN typed b ON b.file_day = pick.d2 AND b.id = c.id
+"""
+
+LAST_RUN_WATERMARK = r"""
+SELECT job_name,
+       CASE WHEN regexp_full_match(last_run_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            THEN TRY_CAST(last_run_timestamp || '+00:00' AS TIMESTAMPTZ) END AS last_run_ts
+FROM run_state
+"""
+
+# Single upsert steps against the legacy target.  Source: the last file's typed lines.
+_LAST_DAY = "WITH " + TYPED_LINES_CTE + r""",
+src AS (SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date
+        FROM typed WHERE file_day = (SELECT max(file_day) FROM typed))
+"""
+
+UPSERT_ALL = _LAST_DAY + r"""
+SELECT coalesce(s.id, t.id) AS id,
+       CASE WHEN s.id IS NULL THEN t.first_name ELSE s.first_name END AS first_name,
+       CASE WHEN s.id IS NULL THEN t.last_name ELSE s.last_name END AS last_name,
+       CASE WHEN s.id IS NULL THEN t.birth_date ELSE s.birth_date END AS birth_date,
+       CASE WHEN s.id IS NULL THEN t.department ELSE s.department END AS department,
+       CASE WHEN s.id IS NULL THEN t.salary ELSE s.salary END AS salary,
+       CASE WHEN s.id IS NULL THEN t.ingestion_date ELSE s.ingestion_date END AS ingestion_date,
+       t.created_date
+FROM student_record_legacy t LEFT JOIN src s ON s.id = t.id
+UNION ALL
+SELECT s.id, s.first_name, s.last_name, s.birth_date, s.department, s.salary, s.ingestion_date, NULL::TIMESTAMPTZ
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM student_record_legacy t WHERE t.id = s.id)
+"""
+
+UPSERT_COLUMNS = _LAST_DAY + r"""
+SELECT t.id,
+       CASE WHEN s.id IS NULL THEN t.first_name ELSE s.first_name END AS first_name,
+       CASE WHEN s.id IS NULL THEN t.last_name ELSE s.last_name END AS last_name,
+       CASE WHEN s.id IS NULL THEN t.birth_date ELSE s.birth_date END AS birth_date,
+       CASE WHEN s.id IS NULL THEN t.department ELSE s.department END AS department,
+       CASE WHEN s.id IS NULL THEN t.salary ELSE s.salary END AS salary,
+       t.ingestion_date, t.created_date
+FROM student_record_legacy t LEFT JOIN src s ON s.id = t.id
+UNION ALL
+SELECT s.id, s.first_name, s.last_name, s.birth_date, s.department, s.salary, NULL::TIMESTAMPTZ, NULL::TIMESTAMPTZ
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM student_record_legacy t WHERE t.id = s.id)
+"""
+
+UPDATE_MATCHED_ONLY = _LAST_DAY + r"""
+SELECT t.id,
+       CASE WHEN s.id IS NULL THEN t.first_name ELSE s.first_name END AS first_name,
+       CASE WHEN s.id IS NULL THEN t.last_name ELSE s.last_name END AS last_name,
+       CASE WHEN s.id IS NULL THEN t.birth_date ELSE s.birth_date END AS birth_date,
+       CASE WHEN s.id IS NULL THEN t.department ELSE s.department END AS department,
+       CASE WHEN s.id IS NULL THEN t.salary ELSE s.salary END AS salary,
+       t.ingestion_date, t.created_date
+FROM student_record_legacy t LEFT JOIN src s ON s.id = t.id
+"""
+
+INSERT_NEW_ONLY = _LAST_DAY + r"""
+SELECT * FROM student_record_legacy
+UNION ALL
+SELECT s.*, NULL::TIMESTAMPTZ FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM student_record_legacy t WHERE t.id = s.id)
+"""
+
+# One audited step: the first file's changed lines applied to the legacy target
+# (with an empty updated column), run at the next day 06:00 UTC.
+_AUDITED_STEP = "WITH " + TYPED_LINES_CTE + r""",
+run AS (SELECT min(file_day) AS d, timezone('UTC', min(file_day) + INTERVAL 30 HOUR) AS ts FROM typed),
+src AS (SELECT id, first_name, last_name, birth_date, department, salary FROM typed WHERE file_day = (SELECT d FROM run)),
+changed AS (
+  SELECT * FROM src
+  EXCEPT
+  SELECT id, first_name, last_name, birth_date, department, salary FROM student_record_legacy
+)
+SELECT t.id,
+       CASE WHEN c.id IS NULL THEN t.first_name ELSE c.first_name END AS first_name,
+       CASE WHEN c.id IS NULL THEN t.last_name ELSE c.last_name END AS last_name,
+       CASE WHEN c.id IS NULL THEN t.birth_date ELSE c.birth_date END AS birth_date,
+       CASE WHEN c.id IS NULL THEN t.department ELSE c.department END AS department,
+       CASE WHEN c.id IS NULL THEN t.salary ELSE c.salary END AS salary,
+       t.ingestion_date, t.created_date,
+       CASE WHEN c.id IS NULL THEN NULL ELSE (SELECT ts FROM run) END AS updated_date
+FROM student_record_legacy t LEFT JOIN changed c ON c.id = t.id
+UNION ALL
+SELECT c.id, c.first_name, c.last_name, c.birth_date, c.department, c.salary, NULL::TIMESTAMPTZ,
+       (SELECT ts FROM run), {inserted_updated}
+FROM changed c WHERE NOT EXISTS (SELECT 1 FROM student_record_legacy t WHERE t.id = c.id)
+"""
+UPSERT_AUDITED = _AUDITED_STEP.replace("{inserted_updated}", "(SELECT ts FROM run)")
+UPSERT_CREATED_ONLY = _AUDITED_STEP.replace("{inserted_updated}", "NULL::TIMESTAMPTZ")
