@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapsync.operators.columns import init_audit_columns
+from snapsync.operators.columns import backfill_column, init_audit_columns
 from snapsync.operators.diff import diff_columns, diff_rows
 from snapsync.operators.joins import new_keys
 from snapsync.operators.upsert import (
@@ -53,7 +53,7 @@ from snapsync.operators.upsert import (
     without_action,
 )
 from snapsync.sinks.tables import drop_table, publish_table
-from snapsync.state.archive import read_batch, write_batch
+from snapsync.state.archive import batch_path, read_batch, write_batch
 from snapsync.state.loadlog import LogEntry, append_entry, init_log, latest_entry, logged_file_days
 
 DROPPED = "drop"
@@ -103,10 +103,10 @@ class SyncRules:
 
 
 def read_target(spark: SparkSession, target: SyncTarget, batch_id: int) -> DataFrame:
+    """One batch of the target (partitioned targets come back in their declared column order)."""
     if target.partition_by:
         return read_batch(spark, target.root, batch_id, target.schema, target.partition_by)
-    df = spark.read.parquet(f"{target.root}/batch_id={batch_id}")
-    return df.select(*target.schema.fieldNames()) if target.schema is not None else df
+    return spark.read.parquet(batch_path(target.root, batch_id))
 
 
 def current_target(spark: SparkSession, target: SyncTarget) -> DataFrame | None:
@@ -172,6 +172,22 @@ def apply_changes(
     return insert_new_only(current, changes, keys, broadcast_source=small)
 
 
+def _observed(obs: Observation) -> dict | None:
+    """Metrics of an observation, or None when the plan that carried it was cut short.
+
+    Adaptive execution may replace a subtree it found empty, and the metrics
+    collected in it are then lost; callers fall back to counting.
+    """
+    try:
+        return dict(obs.get)
+    except Exception:
+        return None
+
+
+def _count_written(spark: SparkSession, target: SyncTarget, batch_id: int) -> int:
+    return read_target(spark, target, batch_id).count()
+
+
 def _publish(spark: SparkSession, target: SyncTarget, batch_id: int) -> None:
     if target.publish_as:
         publish_table(spark, read_target(spark, target, batch_id), target.publish_as)
@@ -211,7 +227,8 @@ def sync_run(
         write_batch(first.observe(obs, F.count(F.lit(1)).alias("n")), target.root, batch_id, target.partition_by)
         if stop_after_batch:
             return None
-        n = obs.get["n"]
+        m = _observed(obs)
+        n = m["n"] if m else _count_written(spark, target, batch_id)
         _publish(spark, target, batch_id)
         return append_entry(
             spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
@@ -220,12 +237,11 @@ def sync_run(
         )
 
     current = read_target(spark, target, last.batch_id)
-    src_obs = Observation()
-    changes = change_set(source.observe(src_obs, F.count(F.lit(1)).alias("n")), current, target, rules)
+    n_source = source.count()
+    changes = change_set(source, current, target, rules)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_changes, max_repeat = count_and_max_key_repeat(changes, target.keys)
-        n_source = src_obs.get["n"]
         if n_changes == 0:
             if stop_after_batch:
                 return None
@@ -243,11 +259,13 @@ def sync_run(
         counts = Observation()
         batch_id = last.batch_id + 1
         write_batch(without_action(merged.observe(counts, *action_counts(merged))), target.root, batch_id, target.partition_by)
+        if stop_after_batch:
+            return None
+        m = _observed(counts)
+        if m is None:
+            m = merged.agg(*action_counts(merged)).first().asDict()
     finally:
         changes.unpersist()
-    if stop_after_batch:
-        return None
-    m = counts.get
     _publish(spark, target, batch_id)
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
@@ -256,6 +274,50 @@ def sync_run(
     )
 
 
+def _write_logged(
+    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str, last: LogEntry | None
+) -> LogEntry:
+    batch_id = 1 if last is None else last.batch_id + 1
+    obs = Observation()
+    write_batch(df.observe(obs, F.count(F.lit(1)).alias("n")), target.root, batch_id, target.partition_by)
+    m = _observed(obs)
+    n = m["n"] if m else _count_written(spark, target, batch_id)
+    _publish(spark, target, batch_id)
+    return append_entry(
+        spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
+        operation=operation, n_source=n, n_inserted=n if last is None else 0, n_updated=0, n_rows=n,
+        previous=last,
+    )
+
+
+def adopt_table(spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime) -> LogEntry:
+    """Take over an existing table, as it is, as the target's next batch.
+
+    Later loads treat it like any target: nothing is re-keyed or cleaned, so
+    its repeated and NULL keys stay as they were.
+    """
+    last = latest_entry(spark, target.log_path, target.table_name)
+    return _write_logged(spark, df, target, run_ts, "adopt", last)
+
+
+def backfill_target_column(
+    spark: SparkSession, target: SyncTarget, name: str, value, run_ts: datetime
+) -> LogEntry | None:
+    """Add a missing column to the current target, filled with ``value``.
+
+    A target that already has the column is left alone (returns None);
+    otherwise the widened table is written as a new batch, published and
+    logged as a ``backfill``.
+    """
+    last = latest_entry(spark, target.log_path, target.table_name)
+    if last is None or last.operation == DROPPED:
+        raise ValueError(f"{target.table_name} has no current batch to backfill")
+    widened, added = backfill_column(read_target(spark, target, last.batch_id), name, value)
+    if not added:
+        return None
+    return _write_logged(spark, widened, target, run_ts, "backfill", last)
+
+
 def replay(
     spark: SparkSession,
     snapshots: DataFrame,

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from snapsync.operators.validate import line_issues, typed_lines
 from snapsync.plans.staging import stage_by_day
-from snapsync.plans.sync import SyncRules, SyncTarget, current_target, read_target, replay, sync_run
+from snapsync.plans.sync import (
+    SyncRules,
+    SyncTarget,
+    adopt_table,
+    backfill_target_column,
+    current_target,
+    drop_target,
+    read_target,
+    replay,
+    sync_run,
+)
 from snapsync.queries.common import (
     AUDITED_STUDENT,
     BUSINESS,
@@ -27,10 +37,13 @@ from snapsync.queries.common import (
     daily_run_ts,
     read_table,
 )
-from snapsync.session import new_database_name, new_workspace, utc
+from snapsync.session import from_micros, new_database_name, new_workspace, utc
 from snapsync.sinks.tables import provision_database
-from snapsync.state.archive import batch_as_of
-from snapsync.state.loadlog import init_log, latest_entry, table_log
+from snapsync.state.archive import batch_as_of, batch_path
+from snapsync.state.loadlog import LogEntry, entries_by_seq, init_log, latest_entry, table_log
+from snapsync.state.loadlog import load_history as history_of
+from snapsync.state.loadlog import loads_since as log_since
+from snapsync.state.watermark import parse_run_state
 
 AUDITED = SyncRules(mode="audited", compare=BUSINESS)
 CREATED_ONLY = SyncRules(mode="created_only", compare=BUSINESS)
@@ -101,14 +114,12 @@ def final_target(spark: SparkSession, sync: StudentSync) -> DataFrame:
 
 def sync_students_audited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: replay every daily file through the audited upsert; the final target."""
-    sync = replay_students(spark, tables_dir, "audited")
-    return final_target(spark, sync)
+    return final_target(spark, audited_replay(spark, tables_dir))
 
 
 def sync_students_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load log of the flagship replay: one row per load."""
-    sync = replay_students(spark, tables_dir, "runlog")
-    return table_log(spark, sync.target.log_path, TARGET_TABLE)
+    return table_log(spark, audited_replay(spark, tables_dir).target.log_path, TARGET_TABLE)
 
 
 def sync_students_two_days(spark: SparkSession, tables_dir: str, n_days: int = 2) -> DataFrame:
@@ -122,3 +133,149 @@ def sync_students_created_only(spark: SparkSession, tables_dir: str) -> DataFram
     """Replay where inserted rows get only a created stamp; updated stays NULL until a change."""
     sync = replay_students(spark, tables_dir, "createdonly", CREATED_ONLY)
     return final_target(spark, sync)
+
+
+# Read-only reports over the flagship target reuse one materialised replay per
+# session and input folder, as they would read the live target in production.
+_REPLAYS: dict[tuple[str, str, str], StudentSync] = {}
+
+
+def audited_replay(spark: SparkSession, tables_dir: str) -> StudentSync:
+    """The flagship replay of this feed in this session, run once and then reused."""
+    key = (spark.sparkContext.applicationId, tables_dir, "audited")
+    sync = _REPLAYS.get(key)
+    if sync is None:
+        sync = replay_students(spark, tables_dir, "audited")
+        _REPLAYS[key] = sync
+    return sync
+
+
+def _latest_lines(spark: SparkSession, sync: StudentSync) -> DataFrame:
+    return sync.source_of(sync.file_days()[-1])
+
+
+def students_missing_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target rows kept although their student is absent from the latest file (NULL keys left out)."""
+    sync = audited_replay(spark, tables_dir)
+    target = final_target(spark, sync).where(F.col("id").isNotNull())
+    return target.join(_latest_lines(spark, sync).select("id"), "id", "left_anti")
+
+
+STATUSES = ("same", "differs", "target_only", "source_only")
+
+
+def reconcile_target_with_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count keys that agree, differ, or exist on one side only, target vs latest file."""
+    sync = audited_replay(spark, tables_dir)
+    values = [c for c in BUSINESS if c != "id"]
+    t = final_target(spark, sync).where(F.col("id").isNotNull()).select("id", *[F.col(c).alias(f"t_{c}") for c in values])
+    s = _latest_lines(spark, sync).where(F.col("id").isNotNull()).select("id", *[F.col(c).alias(f"s_{c}") for c in values])
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}"))
+    t = t.withColumn("in_t", F.lit(True))
+    s = s.withColumn("in_s", F.lit(True))
+    per_pair = t.join(s, "id", "full_outer").select(
+        "id",
+        F.when(F.col("in_t") & F.col("in_s") & same, 0)
+        .when(F.col("in_t") & F.col("in_s"), 1)
+        .when(F.col("in_t"), 2)
+        .otherwise(3)
+        .alias("rank"),
+    )
+    # A key repeated in the target counts once, as "same" if any of its rows agrees.
+    per_key = per_pair.groupBy("id").agg(F.min("rank").alias("rank"))
+    counts = per_key.groupBy("rank").agg(F.count(F.lit(1)).alias("n_ids"))
+    names = F.array(*[F.lit(x) for x in STATUSES])
+    all_statuses = spark.range(len(STATUSES)).select(F.col("id").cast("int").alias("rank"))
+    return (
+        all_statuses.join(counts, "rank", "left")
+        .select(F.element_at(names, F.col("rank") + 1).alias("status"), F.coalesce("n_ids", F.lit(0)).cast("long").alias("n_ids"))
+    )
+
+
+def changed_in_run(spark: SparkSession, tables_dir: str, run_day: date = date(2024, 3, 20)) -> DataFrame:
+    """Target rows whose last change or insertion came from the load of ``run_day``."""
+    sync = audited_replay(spark, tables_dir)
+    run_ts = daily_run_ts(run_day)
+    return final_target(spark, sync).where(F.col("updated_date") == F.lit(run_ts).cast("timestamp"))
+
+
+def target_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = utc(2024, 3, 12)) -> DataFrame:
+    """The audited target as it stood at ``as_of``, read from the batch that was current then."""
+    sync = audited_replay(spark, tables_dir)
+    batch = batch_as_of(spark, sync.target.log_path, TARGET_TABLE, as_of)
+    return read_target(spark, sync.target, batch)
+
+
+def query_target_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current target queried with SQL by its storage path, with no catalog entry."""
+    sync = audited_replay(spark, tables_dir)
+    last = latest_entry(spark, sync.target.log_path, TARGET_TABLE)
+    return spark.sql(f"SELECT * FROM parquet.`{batch_path(sync.target.root, last.batch_id)}`")
+
+
+def publish_student_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The managed catalog copy of the target, read by name (replaced whole by every load)."""
+    sync = audited_replay(spark, tables_dir)
+    return spark.table(sync.target.publish_as)
+
+
+def loads_since(spark: SparkSession, tables_dir: str, job_name: str = "student_sync") -> DataFrame:
+    """Loads of the target strictly after the job's stored last-run time."""
+    sync = audited_replay(spark, tables_dir)
+    state = parse_run_state(read_table(spark, tables_dir, "run_state"))
+    row = state.where(F.col("job_name") == job_name).select(F.unix_micros("last_run_ts").alias("us")).first()
+    since = None if row is None or row.us is None else from_micros(row.us)
+    return log_since(spark, sync.target.log_path, TARGET_TABLE, since)
+
+
+def sync_students_from_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continue the legacy target: add its missing updated column, then replay every file."""
+    sync = open_student_sync(spark, tables_dir, "fromlegacy")
+    first_ts = daily_run_ts(sync.file_days()[0])
+    adopt_table(spark, read_table(spark, tables_dir, "student_record_legacy"), sync.target, first_ts)
+    backfill_target_column(spark, sync.target, "updated_date", F.lit(first_ts).cast("timestamp"), first_ts)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts)
+    return final_target(spark, sync)
+
+
+def _rerun_last_day(spark: SparkSession, sync: StudentSync) -> LogEntry:
+    last_day = sync.file_days()[-1]
+    rerun_ts = daily_run_ts(last_day) + timedelta(days=1)
+    return sync_run(spark, sync.source_of(last_day), sync.target, sync.rules, rerun_ts, file_day=last_day)
+
+
+def resync_unchanged_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rerun the last file a day later: a no-op that still publishes; its log row."""
+    sync = replay_students(spark, tables_dir, "resync")
+    entry = _rerun_last_day(spark, sync)
+    return entries_by_seq(spark, sync.target.log_path, TARGET_TABLE, [entry.seq])
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every write to the target (no-op runs left out), after a replay and a rerun."""
+    sync = replay_students(spark, tables_dir, "history")
+    _rerun_last_day(spark, sync)
+    return history_of(spark, sync.target.log_path, TARGET_TABLE)
+
+
+def resume_sync_after_stop(spark: SparkSession, tables_dir: str, stop_day: date | None = None) -> DataFrame:
+    """A replay whose load stops after writing its batch, then restarts; the final load log."""
+    sync = open_student_sync(spark, tables_dir, "resume")
+    days = sync.file_days()
+    stop_day = days[len(days) // 2] if stop_day is None else stop_day
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=[d for d in days if d < stop_day])
+    sync_run(spark, sync.source_of(stop_day), sync.target, sync.rules, daily_run_ts(stop_day), file_day=stop_day, stop_after_batch=True)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts)
+    return table_log(spark, sync.target.log_path, TARGET_TABLE)
+
+
+def drop_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the target after a replay; the next load recreates it from the last file alone."""
+    sync = replay_students(spark, tables_dir, "dropreload")
+    last_day = sync.file_days()[-1]
+    rerun_ts = daily_run_ts(last_day) + timedelta(days=1)
+    drop_target(spark, sync.target, rerun_ts)
+    sync_run(spark, sync.source_of(last_day), sync.target, sync.rules, rerun_ts, file_day=last_day)
+    return final_target(spark, sync)

@@ -70,6 +70,15 @@ def table_log(spark: SparkSession, log_path: str, table_name: str) -> DataFrame:
     return read_log(spark, log_path).where(F.col("table_name") == table_name).select(*LOG_COLUMNS)
 
 
+def entries_by_seq(spark: SparkSession, log_path: str, table_name: str, seqs) -> DataFrame:
+    """Given log rows of a table (by sequence number), in the reported column order."""
+    return (
+        read_log(spark, log_path)
+        .where((F.col("table_name") == table_name) & F.col("seq").isin(list(seqs)))
+        .select(*LOG_COLUMNS)
+    )
+
+
 def latest_entry(spark: SparkSession, log_path: str, table_name: str) -> LogEntry | None:
     """The newest log row of a table, or None if it was never loaded."""
     rows = (
