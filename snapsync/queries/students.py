@@ -279,3 +279,15 @@ def drop_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     drop_target(spark, sync.target, rerun_ts)
     sync_run(spark, sync.source_of(last_day), sync.target, sync.rules, rerun_ts, file_day=last_day)
     return final_target(spark, sync)
+
+
+def sync_student_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay upserting the business columns only, without audit stamps."""
+    sync = replay_students(spark, tables_dir, "columns", SyncRules(mode="columns", compare=BUSINESS))
+    return final_target(spark, sync)
+
+
+def sync_student_new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay loading only unseen students, stamped created; existing rows never change."""
+    sync = replay_students(spark, tables_dir, "newkeys", SyncRules(mode="new_keys"))
+    return final_target(spark, sync)

@@ -32,6 +32,11 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame:
         return literal_rows(spark, STATE_SCHEMA, [])
 
 
+def init_state(spark: SparkSession, state_path: str) -> None:
+    """Create an empty state table, so that readers find the folder before any run."""
+    literal_rows(spark, STATE_SCHEMA, []).coalesce(1).write.mode("append").parquet(state_path)
+
+
 def seed_state(spark: SparkSession, state_path: str, watermarks: DataFrame) -> None:
     """Start a state table from typed watermarks (job_name, last_run_ts)."""
     watermarks.select("job_name", "last_run_ts", F.lit(0).cast("long").alias("seq")).write.mode(
