@@ -37,11 +37,13 @@ def ingest_circuits_file(spark: SparkSession, csv_path: str, out_path: str, run_
     return ingest_typed_file(spark, csv_path, CIRCUITS_CSV, CIRCUITS_KEEP, CIRCUITS_RENAMES, out_path, run_ts)
 
 
-CIRCUIT_RULES = (
-    Rule("null_id", F.col("circuit_id").isNull()),
-    Rule("bad_latitude", F.col("lat").isNull() | ~F.col("lat").between(-90.0, 90.0)),
-    Rule("bad_longitude", F.col("lng").isNull() | ~F.col("lng").between(-180.0, 180.0)),
-)
+def circuit_rules() -> tuple[Rule, ...]:
+    """Rules a raw circuit row must meet: a key, and coordinates on the globe."""
+    return (
+        Rule("null_id", F.col("circuit_id").isNull()),
+        Rule("bad_latitude", F.col("lat").isNull() | ~F.col("lat").between(-90.0, 90.0)),
+        Rule("bad_longitude", F.col("lng").isNull() | ~F.col("lng").between(-180.0, 180.0)),
+    )
 
 
 def circuits_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def circuits_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     The quarantined rows are written to their own dataset, apart from the
     curated one, and read back.
     """
-    rows = quarantine(read_table(spark, tables_dir, "circuits"), ["circuit_id"], CIRCUIT_RULES)
+    rows = quarantine(read_table(spark, tables_dir, "circuits"), ["circuit_id"], circuit_rules())
     out = f"{new_workspace(spark, 'quarantine')}/circuits_quarantine"
     parquet_overwrite(rows, out)
     return spark.read.parquet(out)
