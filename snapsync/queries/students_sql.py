@@ -38,13 +38,23 @@ TYPED_STUDENT_DAYS = "WITH " + TYPED_LINES_CTE + """
 SELECT file_day, id, first_name, last_name, birth_date, department, salary, ingestion_date FROM typed
 """
 
-# The audited replay in closed form.  Run time of a file day: next day 06:00 UTC.
-# A keyed student's row holds its last appearance's values; it was created by the
-# run of its first appearance, and last updated by the latest run in which its
-# values differed from its previous appearance (an insert after the first run
-# counts as an update).  Each distinct NULL-key line is inserted once.
-AUDITED_REPLAY_CTE = TYPED_LINES_CTE + r""",
-first_run AS (SELECT min(file_day) AS d FROM typed),
+# The audited replay in closed form, over a table ``runs(file_day, run_ts)`` of
+# the loads applied, in order.  A keyed student's row holds its last appearance's
+# values; it was created by the run of its first appearance and last updated by
+# the latest run in which its values differed from its previous appearance (an
+# insert after the first run counts as an update unless inserts leave the
+# updated stamp empty).  Each distinct NULL-key line is inserted once.
+def audited_replay_cte(runs_sql: str, inserts_stamp_updated: bool = True) -> str:
+    """CTEs ending in ``audited_target`` and ``audited_log`` for the given runs."""
+    insert_flag = "n_seen = 1 OR differs" if inserts_stamp_updated else "n_seen > 1 AND differs"
+    null_updated = (
+        "CASE WHEN min(r.run_no) > 1 THEN arg_min(r.run_ts, r.run_no) END"
+        if inserts_stamp_updated
+        else "NULL::TIMESTAMPTZ"
+    )
+    return TYPED_LINES_CTE + f""",
+runs AS (SELECT file_day, run_ts, row_number() OVER (ORDER BY run_ts, file_day) AS run_no FROM ({runs_sql})),
+replay_typed AS (SELECT t.*, r.run_no, r.run_ts FROM typed t JOIN runs r USING (file_day)),
 appearances AS (
   SELECT t.*,
          row_number() OVER w AS n_seen,
@@ -53,38 +63,165 @@ appearances AS (
           OR lag(birth_date) OVER w IS DISTINCT FROM birth_date
           OR lag(department) OVER w IS DISTINCT FROM department
           OR lag(salary) OVER w IS DISTINCT FROM salary) AS differs
-  FROM typed t WHERE id IS NOT NULL
-  WINDOW w AS (PARTITION BY id ORDER BY file_day)
+  FROM replay_typed t WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY run_no)
 ),
 keyed_final AS (
   SELECT id,
-         arg_max({'v': first_name}, file_day).v AS first_name,
-         arg_max({'v': last_name}, file_day).v AS last_name,
-         arg_max({'v': birth_date}, file_day).v AS birth_date,
-         arg_max({'v': department}, file_day).v AS department,
-         arg_max({'v': salary}, file_day).v AS salary,
-         CASE WHEN min(file_day) = (SELECT d FROM first_run) THEN arg_min(ingestion_date, file_day) END AS ingestion_date,
-         timezone('UTC', min(file_day) + INTERVAL 30 HOUR) AS created_date,
-         timezone('UTC', max(CASE WHEN (n_seen = 1 OR differs) AND file_day <> (SELECT d FROM first_run)
-                                  THEN file_day END) + INTERVAL 30 HOUR) AS updated_date
+         arg_max({{'v': first_name}}, run_no).v AS first_name,
+         arg_max({{'v': last_name}}, run_no).v AS last_name,
+         arg_max({{'v': birth_date}}, run_no).v AS birth_date,
+         arg_max({{'v': department}}, run_no).v AS department,
+         arg_max({{'v': salary}}, run_no).v AS salary,
+         CASE WHEN min(run_no) = 1 THEN arg_min(ingestion_date, run_no) END AS ingestion_date,
+         arg_min(run_ts, run_no) AS created_date,
+         max(CASE WHEN ({insert_flag}) AND run_no > 1 THEN run_ts END) AS updated_date
   FROM appearances GROUP BY id
 ),
 nullkey_final AS (
-  SELECT NULL::BIGINT AS id, first_name, last_name, birth_date, department, salary,
-         CASE WHEN min(file_day) = (SELECT d FROM first_run) THEN arg_min(ingestion_date, file_day) END AS ingestion_date,
-         timezone('UTC', min(file_day) + INTERVAL 30 HOUR) AS created_date,
-         CASE WHEN min(file_day) <> (SELECT d FROM first_run)
-              THEN timezone('UTC', min(file_day) + INTERVAL 30 HOUR) END AS updated_date
-  FROM typed WHERE id IS NULL
-  GROUP BY first_name, last_name, birth_date, department, salary
+  SELECT NULL::BIGINT AS id, r.first_name, r.last_name, r.birth_date, r.department, r.salary,
+         CASE WHEN min(r.run_no) = 1 THEN arg_min(r.ingestion_date, r.run_no) END AS ingestion_date,
+         arg_min(r.run_ts, r.run_no) AS created_date,
+         {null_updated} AS updated_date
+  FROM replay_typed r WHERE r.id IS NULL
+  GROUP BY r.first_name, r.last_name, r.birth_date, r.department, r.salary
 ),
-audited_target AS (SELECT * FROM keyed_final UNION ALL SELECT * FROM nullkey_final)"""
+audited_target AS (SELECT * FROM keyed_final UNION ALL SELECT * FROM nullkey_final),
+run_counts AS (
+  SELECT r.run_no, r.file_day, r.run_ts,
+         (SELECT count(*) FROM replay_typed t WHERE t.run_no = r.run_no) AS n_source,
+         (SELECT count(*) FROM appearances a WHERE a.run_no = r.run_no AND a.n_seen = 1)
+         + (SELECT count(*) FROM (SELECT first_name, last_name, birth_date, department, salary, min(run_no) AS first_no
+                                  FROM replay_typed WHERE id IS NULL GROUP BY ALL) z WHERE z.first_no = r.run_no) AS n_new,
+         (SELECT count(*) FROM appearances a WHERE a.run_no = r.run_no AND a.n_seen > 1 AND a.differs) AS n_changed
+  FROM runs r
+),
+audited_log AS (
+  SELECT 'student_record' AS table_name, file_day,
+         CAST(sum(CASE WHEN run_no = 1 OR n_new + n_changed > 0 THEN 1 ELSE 0 END) OVER (ORDER BY run_no) AS INTEGER) AS batch_id,
+         run_ts AS batch_ts,
+         CASE WHEN run_no = 1 THEN 'write' WHEN n_new + n_changed > 0 THEN 'merge' ELSE 'noop' END AS operation,
+         n_source, n_new AS n_inserted, CASE WHEN run_no = 1 THEN 0 ELSE n_changed END AS n_updated,
+         sum(n_new) OVER (ORDER BY run_no) AS n_rows, run_no
+  FROM run_counts
+)"""
+
+
+# Daily loads: one run per file day, at 06:00 UTC the next day.
+DAILY_RUNS = "SELECT DISTINCT file_day, timezone('UTC', file_day + INTERVAL 30 HOUR) AS run_ts FROM student_days"
+TARGET_COLUMNS = "id, first_name, last_name, birth_date, department, salary, ingestion_date, created_date, updated_date"
+LOG_COLUMNS = "table_name, file_day, batch_id, batch_ts, operation, n_source, n_inserted, n_updated, n_rows"
+
+SYNC_STUDENTS_AUDITED = "WITH " + audited_replay_cte(DAILY_RUNS) + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+"""
+
+SYNC_STUDENTS_RUN_LOG = "WITH " + audited_replay_cte(DAILY_RUNS) + f"""
+SELECT {LOG_COLUMNS} FROM audited_log
+"""
+
+RESUME_SYNC_AFTER_STOP = SYNC_STUDENTS_RUN_LOG
+
+SYNC_STUDENTS_TWO_DAYS = "WITH " + audited_replay_cte(
+    "SELECT * FROM (" + DAILY_RUNS + ") ORDER BY file_day LIMIT 2"
+) + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+"""
+
+SYNC_STUDENTS_CREATED_ONLY = "WITH " + audited_replay_cte(DAILY_RUNS, inserts_stamp_updated=False) + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+"""
+
+PUBLISH_STUDENT_RECORD = SYNC_STUDENTS_AUDITED
+QUERY_TARGET_BY_PATH = SYNC_STUDENTS_AUDITED
+
+# The target as it stood at 2024-03-12 00:00 UTC: the runs at or before that time.
+TARGET_AS_OF = "WITH " + audited_replay_cte(
+    "SELECT * FROM (" + DAILY_RUNS + ") WHERE run_ts <= TIMESTAMPTZ '2024-03-12 00:00:00+00'"
+) + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+"""
+
+# The daily entry point after the load of 2024-03-15 and every earlier day.
+RUN_DAILY_STUDENT_LOAD = "WITH " + audited_replay_cte(
+    "SELECT * FROM (" + DAILY_RUNS + ") WHERE file_day <= DATE '2024-03-15'"
+) + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+"""
+
+# Files applied as they arrive, at their landing time, skipping any file whose day
+# is earlier than a day already applied.
+STREAM_RUNS = """
+SELECT file_day, landed_at AS run_ts FROM (
+  SELECT file_day, landed_at,
+         max(file_day) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM (SELECT DISTINCT file_day, landed_at FROM student_days)
+) WHERE newest_before IS NULL OR file_day > newest_before
+"""
+STREAM_SYNC_STUDENTS = "WITH " + audited_replay_cte(STREAM_RUNS) + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+"""
 
-SYNC_STUDENTS_AUDITED = "WITH " + AUDITED_REPLAY_CTE + """
-SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date, created_date, updated_date
-FROM audited_target
+_AUDITED = "WITH " + audited_replay_cte(DAILY_RUNS)
+
+STUDENTS_MISSING_FROM_FEED = _AUDITED + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target a
+WHERE a.id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.file_day = (SELECT max(file_day) FROM typed) AND t.id = a.id)
+"""
+
+CHANGED_IN_RUN = _AUDITED + f"""
+SELECT {TARGET_COLUMNS} FROM audited_target
+WHERE updated_date = TIMESTAMPTZ '2024-03-21 06:00:00+00'
+"""
+
+RECONCILE_TARGET_WITH_LATEST = _AUDITED + r""",
+tgt AS (SELECT * FROM audited_target WHERE id IS NOT NULL),
+src AS (SELECT * FROM typed WHERE file_day = (SELECT max(file_day) FROM typed) AND id IS NOT NULL),
+per_id AS (
+  SELECT coalesce(t.id, s.id) AS id,
+         min(CASE WHEN t.id IS NOT NULL AND s.id IS NOT NULL
+                   AND t.first_name IS NOT DISTINCT FROM s.first_name AND t.last_name IS NOT DISTINCT FROM s.last_name
+                   AND t.birth_date IS NOT DISTINCT FROM s.birth_date AND t.department IS NOT DISTINCT FROM s.department
+                   AND t.salary IS NOT DISTINCT FROM s.salary THEN 0
+                  WHEN t.id IS NOT NULL AND s.id IS NOT NULL THEN 1
+                  WHEN t.id IS NOT NULL THEN 2 ELSE 3 END) AS r
+  FROM tgt t FULL OUTER JOIN src s ON t.id = s.id
+  GROUP BY 1
+),
+statuses AS (SELECT * FROM (VALUES (0, 'same'), (1, 'differs'), (2, 'target_only'), (3, 'source_only')) v(r, status))
+SELECT st.status, (SELECT count(*) FROM per_id p WHERE p.r = st.r) AS n_ids FROM statuses st
+"""
+
+LOAD_HISTORY = "WITH " + audited_replay_cte(DAILY_RUNS) + """
+SELECT batch_id, batch_ts, operation, n_rows FROM audited_log WHERE operation <> 'noop'
+"""
+
+LOADS_SINCE = "WITH " + audited_replay_cte(DAILY_RUNS) + rf""",
+wm AS (
+  SELECT CASE WHEN regexp_full_match(last_run_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
+              THEN TRY_CAST(last_run_timestamp || '+00:00' AS TIMESTAMPTZ) END AS t
+  FROM run_state WHERE job_name = 'student_sync'
+)
+SELECT {LOG_COLUMNS} FROM audited_log
+WHERE (SELECT t FROM wm) IS NULL OR batch_ts > (SELECT t FROM wm)
 """
 
+# The last file loaded once more a day later: nothing changes, one no-op log row.
+RESYNC_UNCHANGED_DAY = "WITH " + audited_replay_cte(DAILY_RUNS) + """
+SELECT table_name, file_day, batch_id, batch_ts + INTERVAL 1 DAY AS batch_ts, 'noop' AS operation,
+       n_source, 0::BIGINT AS n_inserted, 0::BIGINT AS n_updated, n_rows
+FROM audited_log WHERE run_no = (SELECT max(run_no) FROM audited_log)
+"""
+
+# After a drop, the last file reloaded a day later becomes the whole target.
+DROP_AND_RELOAD = "WITH " + TYPED_LINES_CTE + """
+SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date,
+       timezone('UTC', file_day + INTERVAL 54 HOUR) AS created_date, NULL::TIMESTAMPTZ AS updated_date
+FROM typed WHERE file_day = (SELECT max(file_day) FROM typed)
+"""
+
+
 # Raw lines that are rejected or lose a value while being typed.
 STUDENT_LINE_ISSUES = "WITH " + TYPED_LINES_CTE + r""",
 raw_lines AS (
@@ -266,3 +403,158 @@ FROM changed c WHERE NOT EXISTS (SELECT 1 FROM student_record_legacy t WHERE t.i
 """
 UPSERT_AUDITED = _AUDITED_STEP.replace("{inserted_updated}", "(SELECT ts FROM run)")
 UPSERT_CREATED_ONLY = _AUDITED_STEP.replace("{inserted_updated}", "NULL::TIMESTAMPTZ")
+
+SYNC_STUDENT_COLUMNS = _AUDITED + """
+SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date FROM audited_target
+"""
+
+# Only unseen keys are loaded: a keyed student keeps its first appearance; every
+# NULL-key line of every run is inserted.
+SYNC_STUDENT_NEW_KEYS = "WITH " + audited_replay_cte(DAILY_RUNS) + f"""
+SELECT id,
+       arg_min({{'v': first_name}}, run_no).v AS first_name, arg_min({{'v': last_name}}, run_no).v AS last_name,
+       arg_min({{'v': birth_date}}, run_no).v AS birth_date, arg_min({{'v': department}}, run_no).v AS department,
+       arg_min({{'v': salary}}, run_no).v AS salary, arg_min(ingestion_date, run_no) AS ingestion_date,
+       arg_min(run_ts, run_no) AS created_date, NULL::TIMESTAMPTZ AS updated_date
+FROM replay_typed WHERE id IS NOT NULL GROUP BY id
+UNION ALL
+SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date, run_ts, NULL::TIMESTAMPTZ
+FROM replay_typed WHERE id IS NULL
+"""
+
+# The snapshot archive: files numbered in landing order.
+ARCHIVE_CTE = TYPED_LINES_CTE + """,
+arrivals AS (
+  SELECT file_day, landed_at AS batch_ts, CAST(row_number() OVER (ORDER BY landed_at, file_day) AS INTEGER) AS batch_id
+  FROM (SELECT DISTINCT file_day, landed_at FROM student_days)
+),
+archive AS (
+  SELECT a.batch_id, a.batch_ts, t.file_day, t.id, t.first_name, t.last_name, t.birth_date, t.department,
+         t.salary, t.ingestion_date
+  FROM typed t JOIN arrivals a USING (file_day)
+)"""
+
+ARCHIVE_STUDENT_FILES = "WITH " + ARCHIVE_CTE + """
+SELECT * FROM archive
+"""
+STREAM_LAND_STUDENT_FILES = ARCHIVE_STUDENT_FILES
+
+SNAPSHOT_COLS = "file_day, id, first_name, last_name, birth_date, department, salary, ingestion_date"
+
+SNAPSHOT_LATEST = "WITH " + ARCHIVE_CTE + f"""
+SELECT {SNAPSHOT_COLS} FROM archive WHERE batch_id = (SELECT max(batch_id) FROM arrivals)
+"""
+
+SNAPSHOT_AS_OF = "WITH " + ARCHIVE_CTE + f"""
+SELECT {SNAPSHOT_COLS} FROM archive
+WHERE batch_id = (SELECT max(batch_id) FROM arrivals WHERE batch_ts <= TIMESTAMPTZ '2024-03-12 00:00:00+00')
+"""
+
+_NULL_SAFE_SAME = """p.id IS NOT DISTINCT FROM c.id AND p.first_name IS NOT DISTINCT FROM c.first_name
+  AND p.last_name IS NOT DISTINCT FROM c.last_name AND p.birth_date IS NOT DISTINCT FROM c.birth_date
+  AND p.department IS NOT DISTINCT FROM c.department AND p.salary IS NOT DISTINCT FROM c.salary"""
+
+CHANGES_SINCE_LAST_RUN = "WITH " + ARCHIVE_CTE + rf""",
+wm AS (
+  SELECT CASE WHEN regexp_full_match(last_run_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
+              THEN TRY_CAST(last_run_timestamp || '+00:00' AS TIMESTAMPTZ) END AS t
+  FROM run_state WHERE job_name = 'student_changes'
+),
+cur AS (
+  SELECT DISTINCT batch_id, file_day, id, first_name, last_name, birth_date, department, salary FROM archive
+  WHERE (SELECT t FROM wm) IS NULL OR batch_ts > (SELECT t FROM wm)
+)
+SELECT * FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM archive p WHERE p.batch_id = c.batch_id - 1 AND {_NULL_SAFE_SAME})
+"""
+
+EXTRACT_STUDENT_CHANGES = "WITH " + TYPED_LINES_CTE + f""",
+numbered AS (
+  SELECT t.*, CAST(d.n AS INTEGER) AS batch_id FROM typed t
+  JOIN (SELECT file_day, row_number() OVER (ORDER BY file_day) AS n FROM (SELECT DISTINCT file_day FROM student_days)) d USING (file_day)
+),
+cur AS (SELECT DISTINCT batch_id, file_day, id, first_name, last_name, birth_date, department, salary FROM numbered)
+SELECT * FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM numbered p WHERE p.batch_id = c.batch_id - 1 AND {_NULL_SAFE_SAME})
+"""
+
+# Watermarked syncs: run k (one hour after the k-th landing) reads the archive as
+# of the previous run's time (the first run: its own time).
+AS_OF_READS_CTE = ARCHIVE_CTE + """,
+as_of_runs AS (
+  SELECT batch_id AS k, batch_ts + INTERVAL 1 HOUR AS run_ts,
+         lag(batch_ts + INTERVAL 1 HOUR) OVER (ORDER BY batch_id) AS prev_run_ts
+  FROM arrivals
+),
+as_of_reads AS (
+  SELECT r.k, (SELECT max(a.batch_id) FROM arrivals a WHERE a.batch_ts <= coalesce(r.prev_run_ts, r.run_ts)) AS b
+  FROM as_of_runs r
+),
+read_rows AS (SELECT x.* FROM archive x WHERE x.batch_id IN (SELECT b FROM as_of_reads)),
+as_of_keyed AS (
+  SELECT id, arg_max({'r': {'first_name': first_name, 'last_name': last_name, 'birth_date': birth_date,
+                            'department': department, 'salary': salary, 'ingestion_date': ingestion_date}}, batch_id).r AS r
+  FROM read_rows WHERE id IS NOT NULL GROUP BY id
+)"""
+
+AS_OF_COLUMNS = "id, first_name, last_name, birth_date, department, salary, ingestion_date"
+
+SYNC_STUDENTS_AS_OF = "WITH " + AS_OF_READS_CTE + f"""
+SELECT id, r.first_name, r.last_name, r.birth_date, r.department, r.salary, r.ingestion_date FROM as_of_keyed
+UNION ALL
+SELECT DISTINCT {AS_OF_COLUMNS} FROM read_rows WHERE id IS NULL
+"""
+
+SYNC_STUDENTS_PARTITIONED = "WITH " + AS_OF_READS_CTE + f"""
+SELECT id, r.first_name, r.last_name, r.birth_date, r.department, r.salary, r.ingestion_date FROM as_of_keyed
+UNION ALL
+SELECT {AS_OF_COLUMNS} FROM as_of_reads JOIN archive x ON x.batch_id = as_of_reads.b WHERE x.id IS NULL
+"""
+
+BACKFILL_UPDATED_COLUMN = """
+SELECT *, timezone('UTC', (SELECT min(file_day) FROM student_days) + INTERVAL 30 HOUR) AS updated_date
+FROM student_record_legacy
+"""
+
+OVERWRITE_KEEP_COLUMNS = "WITH " + TYPED_LINES_CTE + """
+SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date,
+       NULL::TIMESTAMPTZ AS created_date, file_day
+FROM typed WHERE file_day = (SELECT max(file_day) FROM typed)
+"""
+
+PROVISION_STUDENT_TABLE = "WITH " + TYPED_LINES_CTE + """
+SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date,
+       NULL::TIMESTAMPTZ AS created_date, NULL::TIMESTAMPTZ AS updated_date
+FROM typed WHERE file_day = (SELECT min(file_day) FROM typed)
+"""
+
+DEPARTMENT_PARTITIONED_ARCHIVE = TYPED_STUDENT_DAYS
+
+LAND_STUDENT_FILE = "WITH " + TYPED_LINES_CTE + """
+SELECT id, first_name, last_name, birth_date, department, salary, ingestion_date
+FROM typed WHERE file_day = DATE '2024-03-10'
+"""
+
+# Per-file inferred types of the six text columns, values taken exactly as written.
+STUDENT_FILE_SCHEMA_DRIFT = r"""
+WITH cells AS (
+  SELECT file_name,
+         unnest(['id', 'first_name', 'last_name', 'birth_date', 'department', 'salary']) AS column_name,
+         unnest([CAST(id AS VARCHAR), first_name, last_name, birth_date, department, salary]) AS value
+  FROM student_days
+),
+fits AS (
+  SELECT file_name, column_name,
+         bool_and(regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL) AS is_int,
+         bool_and(regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL) AS is_bigint,
+         bool_and(regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(value AS DOUBLE) IS NOT NULL) AS is_double,
+         bool_and(regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(value, '%Y-%m-%d') IS NOT NULL) AS is_date
+  FROM cells WHERE value IS NOT NULL AND value <> ''
+  GROUP BY ALL
+),
+pairs AS (SELECT DISTINCT file_name, column_name FROM cells)
+SELECT p.file_name, p.column_name,
+       CASE WHEN f.is_int THEN 'int' WHEN f.is_bigint THEN 'bigint' WHEN f.is_double THEN 'double'
+            WHEN f.is_date THEN 'date' ELSE 'string' END AS inferred_type
+FROM pairs p LEFT JOIN fits f USING (file_name, column_name)
+"""
