@@ -5,11 +5,14 @@ dates and whole numbers; ``type_lines`` applies the cleaning rules column by
 column, and ``quarantine_conflicts`` removes every line of a key that, within
 one file, says two different things about that key.
 
-Plan shape: typing is a projection.  The distinct over typed lines hashes on
-every column, so neither a hot key nor many NULL keys concentrate in one task;
-the conflict check aggregates (file, key) pairs map-side first and the anti
-join against the conflicting pairs is broadcast by adaptive execution when
-that set turns out small.
+Plan shape: typing is a projection.  Keyed lines are then reduced by one
+aggregation per (file, key) that keeps the smallest and the largest typed
+line: when they are equal the key has exactly one distinct line, which is
+the output; when they differ the key conflicts and is dropped.  Min and max
+combine map-side, so a key repeated a million times leaves each task as one
+partial row, and deduplication and the conflict check share a single shuffle.
+Lines with a NULL key conflict with nothing; they take a plain distinct,
+hashed on every column so that a flood of NULL keys still spreads out.
 """
 
 from __future__ import annotations
@@ -80,15 +83,27 @@ def _not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def conflicting_keys(distinct_lines: DataFrame, spec: LineSpec) -> DataFrame:
-    """(file, key) pairs whose non-NULL key has two or more distinct lines in that file."""
-    group = [spec.file_col, *spec.key]
+def _line(spec: LineSpec, cols: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in cols])
+
+
+def _extremes(typed: DataFrame, spec: LineSpec) -> DataFrame:
+    """Per (file, non-NULL key): the smallest and largest typed line."""
+    rest = [c for c in typed.columns if c not in (spec.file_col, *spec.key)]
+    line = _line(spec, rest)
     return (
-        distinct_lines.where(_not_null(spec.key))
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_versions") > 1)
-        .select(*group)
+        typed.where(_not_null(spec.key))
+        .groupBy(spec.file_col, *spec.key)
+        .agg(F.min(line).alias("__lo"), F.max(line).alias("__hi"))
+    )
+
+
+def conflicting_keys(typed: DataFrame, spec: LineSpec) -> DataFrame:
+    """(file, key) pairs whose non-NULL key has two or more distinct typed lines in that file."""
+    return (
+        _extremes(typed, spec)
+        .where(~F.col("__lo").eqNullSafe(F.col("__hi")))
+        .select(spec.file_col, *spec.key)
     )
 
 
@@ -97,9 +112,14 @@ def quarantine_conflicts(typed: DataFrame, spec: LineSpec) -> DataFrame:
 
     Lines with a NULL key are kept: they conflict with nothing.
     """
-    distinct = typed.distinct()
-    bad = conflicting_keys(distinct, spec)
-    return distinct.join(bad, [spec.file_col, *spec.key], "left_anti")
+    rest = [c for c in typed.columns if c not in (spec.file_col, *spec.key)]
+    keyed = (
+        _extremes(typed, spec)
+        .where(F.col("__lo").eqNullSafe(F.col("__hi")))
+        .select(spec.file_col, *spec.key, *[F.col(f"__lo.{c}").alias(c) for c in rest])
+    )
+    unkeyed = typed.where(~_not_null(spec.key)).distinct()
+    return keyed.unionByName(unkeyed).select(*typed.columns)
 
 
 def typed_lines(raw: DataFrame, spec: LineSpec) -> DataFrame:
@@ -124,10 +144,8 @@ def line_issues(raw: DataFrame, spec: LineSpec) -> DataFrame:
     typed = lines.select(
         "*", *[typed_column(spec, c, F.col(c)).alias(f"__typed_{c}") for c in spec.columns]
     )
-    typed_distinct = typed.select(
-        F.col(spec.file_col), *[F.col(f"__typed_{c}").alias(c) for c in spec.columns]
-    ).distinct()
-    bad = conflicting_keys(typed_distinct, spec).withColumn("__conflict", F.lit(True))
+    typed_lines_only = typed.select(F.col(spec.file_col), *[F.col(f"__typed_{c}").alias(c) for c in spec.columns])
+    bad = conflicting_keys(typed_lines_only, spec).withColumn("__conflict", F.lit(True))
     flagged = typed.join(bad, [spec.file_col, *spec.key], "left")
 
     checks = [F.when(~_not_null(spec.key), F.lit("null_id"))]

@@ -558,3 +558,59 @@ SELECT p.file_name, p.column_name,
             WHEN f.is_date THEN 'date' ELSE 'string' END AS inferred_type
 FROM pairs p LEFT JOIN fits f USING (file_name, column_name)
 """
+
+# Continuing the legacy target: its rows get updated = the first run's time, then
+# every run (the first included) applies the later-run rules.  A legacy key is
+# first changed by the earliest appearance whose values none of its legacy rows
+# hold; after that, by every appearance that differs from the one before.  Then
+# all its rows carry the last appearance's values.  New keys and new NULL-key
+# lines are inserted with created = updated = the run time and no ingestion date.
+_SAME_AS_LEGACY = """l.first_name IS NOT DISTINCT FROM {a}.first_name AND l.last_name IS NOT DISTINCT FROM {a}.last_name
+     AND l.birth_date IS NOT DISTINCT FROM {a}.birth_date AND l.department IS NOT DISTINCT FROM {a}.department
+     AND l.salary IS NOT DISTINCT FROM {a}.salary"""
+
+SYNC_STUDENTS_FROM_LEGACY = "WITH " + audited_replay_cte(DAILY_RUNS) + f""",
+first_run AS (SELECT run_ts AS ts FROM runs WHERE run_no = 1),
+legacy_seen AS (
+  SELECT a.*,
+         EXISTS (SELECT 1 FROM student_record_legacy l WHERE l.id = a.id) AS known,
+         EXISTS (SELECT 1 FROM student_record_legacy l WHERE l.id = a.id AND {_SAME_AS_LEGACY.format(a="a")}) AS held
+  FROM appearances a
+),
+first_change AS (SELECT id, min(run_no) AS f FROM legacy_seen WHERE known AND NOT held GROUP BY id),
+changes AS (
+  SELECT s.*, CASE WHEN s.known THEN fc.f IS NOT NULL AND (s.run_no = fc.f OR (s.run_no > fc.f AND s.differs))
+                   ELSE s.n_seen = 1 OR s.differs END AS is_change
+  FROM legacy_seen s LEFT JOIN first_change fc USING (id)
+),
+per_id AS (
+  SELECT id, bool_or(is_change) AS any_change, max(CASE WHEN is_change THEN run_ts END) AS last_change,
+         min(run_ts) AS first_ts,
+         arg_max({{'first_name': first_name, 'last_name': last_name, 'birth_date': birth_date,
+                   'department': department, 'salary': salary}}, run_no) AS v
+  FROM changes GROUP BY id
+)
+SELECT l.id,
+       CASE WHEN p.any_change THEN p.v.first_name ELSE l.first_name END AS first_name,
+       CASE WHEN p.any_change THEN p.v.last_name ELSE l.last_name END AS last_name,
+       CASE WHEN p.any_change THEN p.v.birth_date ELSE l.birth_date END AS birth_date,
+       CASE WHEN p.any_change THEN p.v.department ELSE l.department END AS department,
+       CASE WHEN p.any_change THEN p.v.salary ELSE l.salary END AS salary,
+       l.ingestion_date, l.created_date,
+       coalesce(p.last_change, (SELECT ts FROM first_run)) AS updated_date
+FROM student_record_legacy l LEFT JOIN per_id p ON p.id = l.id
+WHERE l.id IS NOT NULL
+UNION ALL
+SELECT p.id, p.v.first_name, p.v.last_name, p.v.birth_date, p.v.department, p.v.salary,
+       NULL::TIMESTAMPTZ, p.first_ts, p.last_change
+FROM per_id p WHERE NOT EXISTS (SELECT 1 FROM student_record_legacy l WHERE l.id = p.id)
+UNION ALL
+SELECT l.*, (SELECT ts FROM first_run) FROM student_record_legacy l WHERE l.id IS NULL
+UNION ALL
+SELECT NULL::BIGINT, r.first_name, r.last_name, r.birth_date, r.department, r.salary, NULL::TIMESTAMPTZ,
+       min(r.run_ts), min(r.run_ts)
+FROM replay_typed r
+WHERE r.id IS NULL
+  AND NOT EXISTS (SELECT 1 FROM student_record_legacy l WHERE l.id IS NULL AND {_SAME_AS_LEGACY.format(a="r")})
+GROUP BY r.first_name, r.last_name, r.birth_date, r.department, r.salary
+"""
