@@ -18,5 +18,8 @@ def stage_by_day(spark: SparkSession, df: DataFrame, path: str, day_col: str = "
     its type and its position.
     """
     schema: StructType = df.schema
-    df.write.mode("overwrite").partitionBy(day_col).parquet(path)
+    # Rebalance on the day: adaptive execution groups each day's rows into
+    # few, evenly sized files and splits a day that is much larger than the
+    # others, instead of every task writing a small file for every day.
+    df.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -44,7 +44,7 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def append_run_output(df: DataFrame, path: str, partition_by: Sequence[str] = ("batch_id",)) -> None:
     """Append rows under per-run folders; folders of earlier runs are untouched."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def external_table_overwrite(df: DataFrame, table: str, path: str) -> None:
@@ -53,8 +53,12 @@ def external_table_overwrite(df: DataFrame, table: str, path: str) -> None:
 
 
 def partitioned_table_append(df: DataFrame, table: str, path: str, partition_by: Sequence[str]) -> None:
-    """Append to an external table stored partitioned by ``partition_by``."""
-    df.write.mode("append").format("parquet").partitionBy(*partition_by).option("path", path).saveAsTable(table)
+    """Append to an external table stored partitioned by ``partition_by``.
+
+    Rows are rebalanced on the partition columns first, so each value gets a
+    few evenly sized files and a hot value is split across tasks.
+    """
+    df.hint("rebalance", *partition_by).write.mode("append").format("parquet").partitionBy(*partition_by).option("path", path).saveAsTable(table)
 
 
 def merged_schema(old: StructType, new: StructType) -> StructType:

@@ -32,10 +32,12 @@ def batch_path(root: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write (or rewrite) one batch folder."""
     path = batch_path(root, batch_id)
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        # One well-sized group of files per partition value; a hot value is split.
+        df = df.hint("rebalance", *partition_by)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
