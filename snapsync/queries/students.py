@@ -15,7 +15,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapsync.functions.time import day_start_plus_hours
 from snapsync.operators.validate import line_issues, typed_lines
+from snapsync.plans.backfill import backfill_audited
 from snapsync.plans.staging import stage_by_day
 from snapsync.plans.sync import (
     SyncRules,
@@ -34,6 +36,7 @@ from snapsync.queries.common import (
     STUDENT_FEED,
     TARGET_TABLE,
     TYPED_DAY,
+    VALUES,
     daily_run_ts,
     read_table,
 )
@@ -291,3 +294,10 @@ def sync_student_new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay loading only unseen students, stamped created; existing rows never change."""
     sync = replay_students(spark, tables_dir, "newkeys", SyncRules(mode="new_keys"))
     return final_target(spark, sync)
+
+
+def backfill_students_audited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship target rebuilt from every daily file in one pass (equal to the replay)."""
+    typed = typed_lines(read_table(spark, tables_dir, "student_days"), STUDENT_FEED)
+    out = backfill_audited(typed, ["id"], VALUES, lambda d: day_start_plus_hours(d, 30))
+    return out.select(*AUDITED_STUDENT.fieldNames())

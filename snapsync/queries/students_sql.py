@@ -614,3 +614,5 @@ WHERE r.id IS NULL
   AND NOT EXISTS (SELECT 1 FROM student_record_legacy l WHERE l.id IS NULL AND {_SAME_AS_LEGACY.format(a="r")})
 GROUP BY r.first_name, r.last_name, r.birth_date, r.department, r.salary
 """
+
+BACKFILL_STUDENTS_AUDITED = SYNC_STUDENTS_AUDITED
