@@ -52,7 +52,7 @@ def backfill_audited(
     maps the day column to the run time of that day's load.
     """
     keys, values = list(keys), list(values)
-    cal = F.broadcast(run_calendar(snapshots, run_ts, day_col))
+    cal = run_calendar(snapshots, run_ts, day_col)
     lines = snapshots.join(cal, day_col)
     keyed_cond = F.lit(True)
     for k in keys:

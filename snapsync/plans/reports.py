@@ -47,7 +47,7 @@ def daily_changes(
     New keys are in no earlier day; dropped keys were in the previous day
     but not this one; changed keys are in both with different values.
     """
-    cal = F.broadcast(day_calendar(raw.select(day_col), day_col))
+    cal = day_calendar(raw.select(day_col), day_col)
     n_lines = raw.groupBy(day_col).agg(F.count(F.lit(1)).alias("n_lines"))
     n_rows = typed.groupBy(day_col).agg(F.count(F.lit(1)).alias("n_rows"))
     keyed = typed.where(F.col(key).isNotNull()).select(day_col, key, *values)

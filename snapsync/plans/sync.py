@@ -52,7 +52,7 @@ from snapsync.operators.upsert import (
     upsert_columns,
     without_action,
 )
-from snapsync.sinks.tables import drop_table, publish_table
+from snapsync.sinks.tables import drop_table, point_table_at, publish_table
 from snapsync.state.archive import batch_path, read_batch, write_batch
 from snapsync.state.loadlog import LogEntry, append_entry, init_log, latest_entry, logged_file_days
 
@@ -66,7 +66,10 @@ class SyncTarget:
 
     ``root`` holds one folder per written batch; ``log_path`` is the load log
     (shared by many tables, told apart by ``table_name``); ``publish_as`` is
-    the catalog table that gets a full copy after every load.  A target
+    the catalog table published after every load: by default a managed
+    table that gets a full copy (``publish_mode="copy"``); with
+    ``publish_mode="pointer"`` an external table re-pointed at the new batch
+    folder, which costs no rewrite however large the target is.  A target
     stored partitioned (``partition_by``) needs its ``schema`` to read
     partition values back with their declared types.
     """
@@ -78,6 +81,7 @@ class SyncTarget:
     publish_as: str | None = None
     partition_by: tuple[str, ...] = ()
     schema: StructType | None = None
+    publish_mode: str = "copy"
 
 
 @dataclass(frozen=True)
@@ -189,7 +193,11 @@ def _count_written(spark: SparkSession, target: SyncTarget, batch_id: int) -> in
 
 
 def _publish(spark: SparkSession, target: SyncTarget, batch_id: int) -> None:
-    if target.publish_as:
+    if not target.publish_as:
+        return
+    if target.publish_mode == "pointer" and not target.partition_by:
+        point_table_at(spark, target.publish_as, batch_path(target.root, batch_id))
+    else:
         publish_table(spark, read_target(spark, target, batch_id), target.publish_as)
 
 

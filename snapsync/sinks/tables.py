@@ -90,6 +90,20 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     overwrite_merge_schema(spark, df, table)
 
 
+def point_table_at(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
+    """Make external table ``table`` read the files at ``path`` (created if missing).
+
+    Publishing a new batch this way rewrites nothing: the catalog entry is
+    re-pointed in one metadata operation, and the batch folder it leaves
+    stays intact as history.
+    """
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source=fmt)
+
+
 def provision_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database stored at ``location`` if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")

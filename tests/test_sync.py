@@ -134,3 +134,15 @@ def test_publish_keeps_old_columns(spark):
     out = spark.table(f"{db}.t")
     assert out.columns == ["id", "extra", "name", "more"]
     assert [tuple(r) for r in out.collect()] == [(2, None, "b", 7)]
+
+
+def test_pointer_publish_rewrites_nothing(spark, target):
+    from dataclasses import replace
+
+    t = replace(target, publish_mode="pointer")
+    sync_run(spark, src(spark, [(1, "a", "x")]), t, AUDITED, day(1))
+    sync_run(spark, src(spark, [(1, "b", "x"), (2, "c", None)]), t, AUDITED, day(2))
+    published = spark.table(t.publish_as)
+    assert sorted(r.name for r in published.collect()) == ["b", "c"]
+    location = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {t.publish_as}").collect() if r.col_name == "Location"][0]
+    assert location.rstrip("/").endswith("batch_id=2")
