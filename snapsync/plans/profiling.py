@@ -48,3 +48,20 @@ def infer_column_types(df: DataFrame, file_col: str, columns: Sequence[str]) ->
     return pairs.join(fits.select(file_col, "column_name", chosen.alias("inferred_type")), [file_col, "column_name"], "left").select(
         file_col, "column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type")
     )
+
+
+def spark_inferred_types(spark, paths_by_file: dict[str, str]) -> "DataFrame":
+    """What Spark's own CSV schema inference makes of each file, one file at a time.
+
+    One inference pass per file (the number of files, not rows, drives the
+    loop); the result is one row per (file_name, column_name) with Spark's
+    type name, for comparing daily deliveries that drift.
+    """
+    from snapsync.session import literal_rows
+    from snapsync.sources.files import read_csv_inferred
+
+    rows = []
+    for name, path in sorted(paths_by_file.items()):
+        for field in read_csv_inferred(spark, path).schema.fields:
+            rows.append((name, field.name, field.dataType.simpleString()))
+    return literal_rows(spark, "file_name string, column_name string, spark_type string", rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +68,6 @@ def daily_run_ts(day: date) -> datetime:
     return day_plus_hours(day, 30)
 
 
-@dataclass(frozen=True)
-class FileInfo:
-    file_day: date
-    file_name: str
-    landed_at: datetime
-
-
 def file_catalog(raw: DataFrame) -> DataFrame:
     """One row per daily file: file_day, file_name, landed_at (bounded by the number of files)."""
     return raw.select("file_day", "file_name", "landed_at").distinct()

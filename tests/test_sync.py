@@ -146,3 +146,26 @@ def test_pointer_publish_rewrites_nothing(spark, target):
     assert sorted(r.name for r in published.collect()) == ["b", "c"]
     location = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {t.publish_as}").collect() if r.col_name == "Location"][0]
     assert location.rstrip("/").endswith("batch_id=2")
+
+
+def test_run_by_run_extraction_equals_one_pass(spark, small_dir):
+    from snapsync.plans.changes import changes_vs_previous, extract_changes_run
+    from snapsync.queries.common import BUSINESS, STUDENT_FEED, read_table, sorted_file_days, typed_day
+    from snapsync.operators.validate import typed_lines
+
+    raw = read_table(spark, small_dir, "student_days")
+    typed = typed_lines(raw, STUDENT_FEED)
+    days = sorted_file_days(raw)[:3]
+    out = f"{new_workspace(spark, 'test')}/changes"
+    previous = None
+    for n, d in enumerate(days, start=1):
+        source = typed_day(typed, d).select(*BUSINESS)
+        extract_changes_run(source, previous, out, n)
+        previous = source
+    by_run = spark.read.parquet(out).select("batch_id", *BUSINESS)
+    numbered = typed.where(F.col("file_day").isin(days)).withColumn(
+        "batch_id", F.when(F.col("file_day") == days[0], 1).when(F.col("file_day") == days[1], 2).otherwise(3)
+    )
+    one_pass = changes_vs_previous(numbered, "batch_id", BUSINESS).select("batch_id", *BUSINESS)
+    assert by_run.count() > 0
+    assert by_run.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(by_run).count() == 0
