@@ -53,7 +53,7 @@ from snapsync.operators.upsert import (
     without_action,
 )
 from snapsync.sinks.tables import drop_table, point_table_at, publish_table
-from snapsync.state.archive import batch_path, read_batch, write_batch
+from snapsync.state.archive import batch_path, read_batch, rebalanced, write_batch
 from snapsync.state.loadlog import LogEntry, append_entry, init_log, latest_entry, logged_file_days
 
 DROPPED = "drop"
@@ -230,7 +230,7 @@ def sync_run(
     if last is None or last.operation == DROPPED:
         # First load, or first load after a drop: the source becomes the target.
         batch_id = 1 if last is None else last.batch_id + 1
-        first = initial_target(source, rules, run_ts)
+        first = rebalanced(initial_target(source, rules, run_ts), target.partition_by)
         obs = Observation()
         write_batch(first.observe(obs, F.count(F.lit(1)).alias("n")), target.root, batch_id, target.partition_by)
         if stop_after_batch:
@@ -266,7 +266,8 @@ def sync_run(
         merged = apply_changes(current, changes, target, rules, run_ts, small=n_changes <= rules.broadcast_rows)
         counts = Observation()
         batch_id = last.batch_id + 1
-        write_batch(without_action(merged.observe(counts, *action_counts(merged))), target.root, batch_id, target.partition_by)
+        observed = rebalanced(merged, target.partition_by).observe(counts, *action_counts(merged))
+        write_batch(without_action(observed), target.root, batch_id, target.partition_by)
         if stop_after_batch:
             return None
         m = _observed(counts)
@@ -287,7 +288,7 @@ def _write_logged(
 ) -> LogEntry:
     batch_id = 1 if last is None else last.batch_id + 1
     obs = Observation()
-    write_batch(df.observe(obs, F.count(F.lit(1)).alias("n")), target.root, batch_id, target.partition_by)
+    write_batch(rebalanced(df, target.partition_by).observe(obs, F.count(F.lit(1)).alias("n")), target.root, batch_id, target.partition_by)
     m = _observed(obs)
     n = m["n"] if m else _count_written(spark, target, batch_id)
     _publish(spark, target, batch_id)

@@ -29,15 +29,24 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COL}={batch_id}"
 
 
+def rebalanced(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` redistributed for a write partitioned by ``partition_by`` (unchanged if none).
+
+    Adaptive execution then writes a few well-sized files per partition value
+    and splits a hot value across tasks.  Apply it *before* observing metrics
+    on the rows, so the metrics are collected in the final write stage, where
+    a retried task cannot count twice.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
-    """Write (or rewrite) one batch folder."""
+    """Write (or rewrite) one batch folder; partitioned writes expect ``rebalanced`` input."""
     path = batch_path(root, batch_id)
+    w = df.write.mode("overwrite")
     if partition_by:
-        # One well-sized group of files per partition value; a hot value is split.
-        df = df.hint("rebalance", *partition_by)
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
     return path
 
 
