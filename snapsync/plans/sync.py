@@ -95,6 +95,9 @@ class SyncRules:
     # Change sets up to this many rows are broadcast to the upsert join, so
     # the target is scanned but not shuffled; larger ones take a shuffle join.
     broadcast_rows: int = 2_000_000
+    # True when every source already has at most one row per non-NULL key
+    # (typed lines guarantee it); the repeated-key check is then skipped.
+    source_keys_unique: bool = False
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -107,10 +110,14 @@ class SyncRules:
 
 
 def read_target(spark: SparkSession, target: SyncTarget, batch_id: int) -> DataFrame:
-    """One batch of the target (partitioned targets come back in their declared column order)."""
+    """One batch of the target (partitioned targets come back in their declared column order).
+
+    With a declared schema no file footer is read to infer one.
+    """
     if target.partition_by:
         return read_batch(spark, target.root, batch_id, target.schema, target.partition_by)
-    return spark.read.parquet(batch_path(target.root, batch_id))
+    reader = spark.read if target.schema is None else spark.read.schema(target.schema)
+    return reader.parquet(batch_path(target.root, batch_id))
 
 
 def current_target(spark: SparkSession, target: SyncTarget) -> DataFrame | None:
@@ -211,6 +218,7 @@ def sync_run(
     file_day: date | None = None,
     stop_after_batch: bool = False,
     last: LogEntry | None | bool = True,
+    n_source: int | None = None,
 ) -> LogEntry | None:
     """Apply one snapshot to the target, publish it, and log the load.
 
@@ -220,7 +228,8 @@ def sync_run(
     before publishing and logging, as an interrupted run would; the next
     run then redoes it.  ``last`` is the target's newest log entry when the
     caller already holds it (a replay loop); by default it is read from the
-    log.  Returns the appended log entry (None if stopped).
+    log.  ``n_source`` is the source's row count when the caller already
+    knows it.  Returns the appended log entry (None if stopped).
     """
     if last is True:
         last = latest_entry(spark, target.log_path, target.table_name)
@@ -245,11 +254,15 @@ def sync_run(
         )
 
     current = read_target(spark, target, last.batch_id)
-    n_source = source.count()
+    if n_source is None:
+        n_source = source.count()
     changes = change_set(source, current, target, rules)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_changes, max_repeat = count_and_max_key_repeat(changes, target.keys)
+        if rules.source_keys_unique:
+            n_changes, max_repeat = changes.count(), 1
+        else:
+            n_changes, max_repeat = count_and_max_key_repeat(changes, target.keys)
         if n_changes == 0:
             if stop_after_batch:
                 return None
@@ -345,8 +358,10 @@ def replay(
     again after an interrupted replay finishes the work without running any
     day twice.
     """
+    # One small aggregate gives every day's row count (one row per day).
+    sizes = {r[0]: r[1] for r in snapshots.groupBy(day_col).count().collect()}
     if days is None:
-        days = [r[0] for r in snapshots.select(day_col).distinct().collect()]
+        days = list(sizes)
     done = logged_file_days(spark, target.log_path, target.table_name)
     last = latest_entry(spark, target.log_path, target.table_name)
     entries = []
@@ -354,6 +369,8 @@ def replay(
         if day in done:
             continue
         source = snapshots.where(F.col(day_col) == F.lit(day)).drop(day_col)
-        last = sync_run(spark, source, target, rules, run_ts_of(day), file_day=day, last=last)
+        last = sync_run(
+            spark, source, target, rules, run_ts_of(day), file_day=day, last=last, n_source=sizes.get(day, 0)
+        )
         entries.append(last)
     return entries

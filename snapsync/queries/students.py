@@ -36,6 +36,7 @@ from snapsync.queries.common import (
     STUDENT_FEED,
     TARGET_TABLE,
     TYPED_DAY,
+    TYPED_STUDENT,
     VALUES,
     daily_run_ts,
     read_table,
@@ -48,8 +49,10 @@ from snapsync.state.loadlog import load_history as history_of
 from snapsync.state.loadlog import loads_since as log_since
 from snapsync.state.watermark import parse_run_state
 
-AUDITED = SyncRules(mode="audited", compare=BUSINESS)
-CREATED_ONLY = SyncRules(mode="created_only", compare=BUSINESS)
+# Typed lines carry at most one row per student and day, so the sources of
+# these loads never repeat a key.
+AUDITED = SyncRules(mode="audited", compare=BUSINESS, source_keys_unique=True)
+CREATED_ONLY = SyncRules(mode="created_only", compare=BUSINESS, source_keys_unique=True)
 
 
 def typed_student_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +108,10 @@ def open_student_sync(
     return StudentSync(ws, db, days, target, rules)
 
 
-def replay_students(spark: SparkSession, tables_dir: str, label: str, rules: SyncRules = AUDITED, days=None) -> StudentSync:
-    sync = open_student_sync(spark, tables_dir, label, rules)
+def replay_students(
+    spark: SparkSession, tables_dir: str, label: str, rules: SyncRules = AUDITED, days=None, target_schema=AUDITED_STUDENT
+) -> StudentSync:
+    sync = open_student_sync(spark, tables_dir, label, rules, target_schema)
     replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=days)
     return sync
 
@@ -235,7 +240,7 @@ def loads_since(spark: SparkSession, tables_dir: str, job_name: str = "student_s
 
 def sync_students_from_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continue the legacy target: add its missing updated column, then replay every file."""
-    sync = open_student_sync(spark, tables_dir, "fromlegacy")
+    sync = open_student_sync(spark, tables_dir, "fromlegacy", target_schema=None)
     first_ts = daily_run_ts(sync.file_days()[0])
     adopt_table(spark, read_table(spark, tables_dir, "student_record_legacy"), sync.target, first_ts)
     backfill_target_column(spark, sync.target, "updated_date", F.lit(first_ts).cast("timestamp"), first_ts)
@@ -286,7 +291,10 @@ def drop_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_student_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay upserting the business columns only, without audit stamps."""
-    sync = replay_students(spark, tables_dir, "columns", SyncRules(mode="columns", compare=BUSINESS))
+    sync = replay_students(
+        spark, tables_dir, "columns", SyncRules(mode="columns", compare=BUSINESS, source_keys_unique=True),
+        target_schema=TYPED_STUDENT,
+    )
     return final_target(spark, sync)
 
 
