@@ -97,3 +97,36 @@ def late_files(files: DataFrame, day_col: str = "file_day", landed_col: str = "l
     later = F.broadcast(files.select(F.col(day_col).alias("o_day"), F.col(landed_col).alias("o_landed")))
     pairs = files.join(later, (F.col("o_day") > F.col(day_col)) & (F.col("o_landed") < F.col(landed_col)), "inner")
     return pairs.groupBy(*files.columns).agg(F.count(F.lit(1)).alias("overtaken_by"))
+
+
+def field_changes(typed: DataFrame, key: str, values: Sequence[str], day_col: str = "file_day") -> DataFrame:
+    """Per day and key present on that day and the day before: one row per changed column.
+
+    Columns: day, key, column_name, old_value, new_value (values as text,
+    NULL kept).  A type 1 target keeps only the newest values; this is the
+    column-level record of what each load overwrote.  One join on
+    (day, key) with the previous day shifted forward through the day
+    calendar; a key has at most one row per day, so no group can grow.
+    """
+    cal = day_calendar(typed.select(day_col), day_col)
+    keyed = typed.where(F.col(key).isNotNull())
+    cur = keyed.select(day_col, key, *[F.col(c).alias(f"cur_{c}") for c in values])
+    prev = keyed.join(cal, day_col).where(F.col("next_day").isNotNull()).select(
+        F.col("next_day").alias(day_col), key, *[F.col(c).alias(f"prev_{c}") for c in values]
+    )
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"prev_{c}").cast("string").alias("old_value"),
+                F.col(f"cur_{c}").cast("string").alias("new_value"),
+                (~F.col(f"cur_{c}").eqNullSafe(F.col(f"prev_{c}"))).alias("changed"),
+            )
+            for c in values
+        ]
+    )
+    return (
+        cur.join(prev, [day_col, key])
+        .select(day_col, key, F.explode(F.filter(cells, lambda x: x["changed"])).alias("cell"))
+        .select(day_col, key, "cell.column_name", "cell.old_value", "cell.new_value")
+    )

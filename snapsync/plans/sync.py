@@ -31,7 +31,7 @@ Rules (``SyncRules.mode``):
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark import StorageLevel
@@ -54,7 +54,7 @@ from snapsync.operators.upsert import (
 )
 from snapsync.sinks.tables import drop_table, point_table_at, publish_table
 from snapsync.state.archive import batch_path, read_batch, rebalanced, write_batch
-from snapsync.state.loadlog import LogEntry, append_entry, init_log, latest_entry, logged_file_days
+from snapsync.state.loadlog import LogEntry, append_entry, latest_entry, logged_file_days
 
 DROPPED = "drop"
 MODES = ("audited", "created_only", "columns", "whole_rows", "all_rows", "new_keys")
@@ -98,7 +98,6 @@ class SyncRules:
     # True when every source already has at most one row per non-NULL key
     # (typed lines guarantee it); the repeated-key check is then skipped.
     source_keys_unique: bool = False
-    extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
         if self.mode not in MODES:

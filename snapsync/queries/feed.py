@@ -88,3 +88,9 @@ def students_in_three_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_run_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each job's stored last-run time as a typed UTC timestamp (NULL when absent or malformed)."""
     return parse_run_state(read_table(spark, tables_dir, "run_state"))
+
+
+def student_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily file and student: each business column whose value differs from the day before."""
+    raw, typed = _typed(spark, tables_dir)
+    return reports.field_changes(typed, "id", VALUES)

@@ -35,7 +35,6 @@ from snapsync.queries.common import (
     BUSINESS,
     STUDENT_FEED,
     TARGET_TABLE,
-    TYPED_DAY,
     TYPED_STUDENT,
     VALUES,
     daily_run_ts,

@@ -616,3 +616,18 @@ GROUP BY r.first_name, r.last_name, r.birth_date, r.department, r.salary
 """
 
 BACKFILL_STUDENTS_AUDITED = SYNC_STUDENTS_AUDITED
+
+STUDENT_FIELD_CHANGES = "WITH " + TYPED_LINES_CTE + r""",
+cal AS (SELECT file_day, lead(file_day) OVER (ORDER BY file_day) AS next_day FROM (SELECT DISTINCT file_day FROM typed)),
+pairs AS (
+  SELECT c.file_day, c.id,
+         unnest(['first_name', 'last_name', 'birth_date', 'department', 'salary']) AS column_name,
+         unnest([p.first_name, p.last_name, CAST(p.birth_date AS VARCHAR), p.department, CAST(p.salary AS VARCHAR)]) AS old_value,
+         unnest([c.first_name, c.last_name, CAST(c.birth_date AS VARCHAR), c.department, CAST(c.salary AS VARCHAR)]) AS new_value
+  FROM typed c
+  JOIN cal ON cal.next_day = c.file_day
+  JOIN typed p ON p.file_day = cal.file_day AND p.id = c.id
+  WHERE c.id IS NOT NULL
+)
+SELECT file_day, id, column_name, old_value, new_value FROM pairs WHERE old_value IS DISTINCT FROM new_value
+"""
