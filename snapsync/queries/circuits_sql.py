@@ -1,10 +1,5 @@
 """Reference SQL (DuckDB dialect) for the circuits jobs, over the raw ``circuits`` table."""
 
-INGEST_CIRCUITS = """
-SELECT circuit_id, circuit_ref, name, location, country, lat AS latitude, lng AS longitude, alt AS altitude,
-       TIMESTAMPTZ '2024-03-25 06:00:00+00' AS ingestion_date
-FROM circuits
-"""
 
 CIRCUITS_QUARANTINE = """
 WITH rows AS (SELECT *, count(*) AS n_copies FROM circuits GROUP BY ALL),
