@@ -172,7 +172,14 @@ STATUSES = ("same", "differs", "target_only", "source_only")
 
 
 def reconcile_target_with_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count keys that agree, differ, or exist on one side only, target vs latest file."""
+    """Count keys that agree, differ, or exist on one side only, target vs latest file.
+
+    Target rows are left-joined to the latest lines (at most one per key), so
+    a key repeated many times in the target sits on the side adaptive
+    execution can split; keys only the file has come from an anti join
+    against the target's distinct keys.  A key repeated in the target counts
+    once, as "same" if any of its rows agrees.
+    """
     sync = audited_replay(spark, tables_dir)
     values = [c for c in BUSINESS if c != "id"]
     t = final_target(spark, sync).where(F.col("id").isNotNull()).select("id", *[F.col(c).alias(f"t_{c}") for c in values])
@@ -180,24 +187,19 @@ def reconcile_target_with_latest(spark: SparkSession, tables_dir: str) -> DataFr
     same = F.lit(True)
     for c in values:
         same = same & F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}"))
-    t = t.withColumn("in_t", F.lit(True))
-    s = s.withColumn("in_s", F.lit(True))
-    per_pair = t.join(s, "id", "full_outer").select(
-        "id",
-        F.when(F.col("in_t") & F.col("in_s") & same, 0)
-        .when(F.col("in_t") & F.col("in_s"), 1)
-        .when(F.col("in_t"), 2)
-        .otherwise(3)
-        .alias("rank"),
+    in_source = s.withColumn("in_s", F.lit(True))
+    per_target_key = (
+        t.join(in_source, "id", "left")
+        .select("id", F.when(F.col("in_s") & same, 0).when(F.col("in_s"), 1).otherwise(2).alias("rank"))
+        .groupBy("id")
+        .agg(F.min("rank").alias("rank"))
     )
-    # A key repeated in the target counts once, as "same" if any of its rows agrees.
-    per_key = per_pair.groupBy("id").agg(F.min("rank").alias("rank"))
-    counts = per_key.groupBy("rank").agg(F.count(F.lit(1)).alias("n_ids"))
+    source_only = s.select("id").join(t.select("id").distinct(), "id", "left_anti").select("id", F.lit(3).alias("rank"))
+    counts = per_target_key.unionByName(source_only).groupBy("rank").agg(F.count(F.lit(1)).alias("n_ids"))
     names = F.array(*[F.lit(x) for x in STATUSES])
     all_statuses = spark.range(len(STATUSES)).select(F.col("id").cast("int").alias("rank"))
-    return (
-        all_statuses.join(counts, "rank", "left")
-        .select(F.element_at(names, F.col("rank") + 1).alias("status"), F.coalesce("n_ids", F.lit(0)).cast("long").alias("n_ids"))
+    return all_statuses.join(counts, "rank", "left").select(
+        F.element_at(names, F.col("rank") + 1).alias("status"), F.coalesce("n_ids", F.lit(0)).cast("long").alias("n_ids")
     )
 
 
