@@ -150,9 +150,26 @@ def initial_target(source: DataFrame, rules: SyncRules, run_ts: datetime) -> Dat
     return source
 
 
+def conform_to_target(source: DataFrame, current: DataFrame) -> DataFrame:
+    """Cast source columns to the target's types where they differ (matched by name).
+
+    Daily files read with inference can drift (a number column read as text);
+    comparing them as they are would report false changes.  The cast follows
+    the session's ANSI setting, so with ANSI on a value that does not fit
+    fails the load before anything is written.
+    """
+    types = {f.name: f.dataType for f in current.schema.fields}
+    if all(f.name not in types or f.dataType == types[f.name] for f in source.schema.fields):
+        return source
+    return source.select(
+        *[F.col(f.name).cast(types[f.name]).alias(f.name) if f.name in types else F.col(f.name) for f in source.schema.fields]
+    )
+
+
 def change_set(source: DataFrame, current: DataFrame, target: SyncTarget, rules: SyncRules) -> DataFrame:
     """The source rows this load has to apply."""
     keys = list(target.keys)
+    source = conform_to_target(source, current)
     if rules.mode in ("audited", "created_only", "columns"):
         cols = list(rules.compare) if rules.compare else [c for c in source.columns if c in current.columns]
         return diff_columns(source, current, cols)
@@ -168,6 +185,7 @@ def apply_changes(
 ) -> DataFrame:
     """The new target with the upsert action column."""
     keys = list(target.keys)
+    changes = conform_to_target(changes, current)
     if rules.mode in ("audited", "created_only"):
         values = [c for c in changes.columns if c not in keys]
         return upsert_audited(

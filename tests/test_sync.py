@@ -169,3 +169,16 @@ def test_run_by_run_extraction_equals_one_pass(spark, small_dir):
     one_pass = changes_vs_previous(numbered, "batch_id", BUSINESS).select("batch_id", *BUSINESS)
     assert by_run.count() > 0
     assert by_run.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(by_run).count() == 0
+
+
+def test_drifted_source_types_are_cast_or_fail(spark, target):
+    sync_run(spark, src(spark, [(1, "a", "x")]), target, AUDITED, day(1))
+    # The same row with the key read as text compares equal after the cast.
+    as_text = spark.createDataFrame([("1", "a", "x")], "id string, name string, dept string")
+    assert sync_run(spark, as_text, target, AUDITED, day(2)).operation == "noop"
+    # A key that is not a number cannot be cast: the load fails and writes nothing.
+    bad = spark.createDataFrame([("one", "a", "x")], "id string, name string, dept string")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    with pytest.raises(Exception):
+        sync_run(spark, bad, target, AUDITED, day(3))
+    assert latest_entry(spark, target.log_path, "t").operation == "noop"
