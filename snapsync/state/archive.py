@@ -45,7 +45,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
     path = batch_path(root, batch_id)
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        # Replace the whole batch folder even where the session overwrites
+        # partitions dynamically: a retried load must not keep partitions
+        # that only its failed attempt wrote.
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     w.parquet(path)
     return path
 
