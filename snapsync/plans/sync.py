@@ -30,12 +30,12 @@ Rules (``SyncRules.mode``):
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,11 @@ from snapsync.operators.columns import backfill_column, init_audit_columns
 from snapsync.operators.diff import diff_columns, diff_rows
 from snapsync.operators.joins import new_keys
 from snapsync.operators.upsert import (
+    ACTION,
+    INSERT,
+    KEEP,
+    SOURCE_PREFIX,
+    UPDATE,
     DuplicateKeyError,
     action_counts,
     count_and_max_key_repeat,
@@ -58,6 +63,7 @@ from snapsync.state.loadlog import LogEntry, append_entry, latest_entry, logged_
 
 DROPPED = "drop"
 MODES = ("audited", "created_only", "columns", "whole_rows", "all_rows", "new_keys")
+STRATEGIES = ("diff_then_upsert", "one_pass")
 
 
 @dataclass(frozen=True)
@@ -98,10 +104,19 @@ class SyncRules:
     # True when every source already has at most one row per non-NULL key
     # (typed lines guarantee it); the repeated-key check is then skipped.
     source_keys_unique: bool = False
+    # "diff_then_upsert" (default): difference first, then upsert the change
+    # set.  "one_pass": one full outer join of target and snapshot on the key
+    # decides every row (see ``one_pass_merge``); it reads and shuffles the
+    # target once per load, and requires a target whose non-NULL keys are unique.
+    strategy: str = "diff_then_upsert"
 
     def __post_init__(self):
         if self.mode not in MODES:
             raise ValueError(f"unknown sync mode {self.mode!r}; expected one of {MODES}")
+        if self.strategy not in STRATEGIES:
+            raise ValueError(f"unknown strategy {self.strategy!r}; expected one of {STRATEGIES}")
+        if self.strategy == "one_pass" and self.mode not in ("audited", "created_only", "columns"):
+            raise ValueError("the one-pass strategy applies to the audited, created_only and columns modes")
 
     @property
     def stamped(self) -> bool:
@@ -200,6 +215,99 @@ def apply_changes(
     return insert_new_only(current, changes, keys, broadcast_source=small)
 
 
+def _null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    cond = F.lit(True)
+    for a, b in zip(left, right):
+        cond = cond & a.eqNullSafe(b)
+    return cond
+
+
+def one_pass_merge(
+    current: DataFrame, source: DataFrame, target: SyncTarget, rules: SyncRules, run_ts: datetime
+) -> DataFrame:
+    """The new target with the upsert action column, from one join of target and snapshot.
+
+    Keyed target rows and keyed snapshot rows meet in a single full outer
+    join on the key: a pair whose compared values differ (NULLs equal) is an
+    update, a target row alone is kept, a snapshot row alone is inserted.
+    NULL-key snapshot lines are inserted unless an identical NULL-key target
+    row exists (an anti join hashed on all compared columns); NULL-key target
+    rows pass through.  This equals the difference-then-upsert result when
+    the target's non-NULL keys are unique, which loads that only insert
+    absent keys preserve.
+    """
+    keys = list(target.keys)
+    compare = list(rules.compare) if rules.compare else [c for c in source.columns if c in current.columns]
+    values = [c for c in compare if c not in keys]
+    tcols = current.columns
+    types = {f.name: f.dataType for f in current.schema.fields}
+    ts = F.lit(run_ts).cast("timestamp")
+    src = conform_to_target(source.select(*compare), current)
+    s = src.select(*[F.col(c).alias(f"{SOURCE_PREFIX}{c}") for c in compare])
+    t_keys = [F.col(k) for k in keys]
+    s_keys = [F.col(f"{SOURCE_PREFIX}{k}") for k in keys]
+    keyed_t = _null_safe_keys(t_keys)
+    keyed_s = _null_safe_keys(s_keys)
+
+    t = current.where(keyed_t).withColumn("__in_t", F.lit(True))
+    sk = s.where(keyed_s).withColumn("__in_s", F.lit(True))
+    cond = None
+    for a, b in zip(keys, keys):
+        e = t[a] == sk[f"{SOURCE_PREFIX}{b}"]
+        cond = e if cond is None else cond & e
+    joined = t.join(sk, cond, "full_outer")
+    same = _null_safe_equal([F.col(c) for c in values], [F.col(f"{SOURCE_PREFIX}{c}") for c in values])
+    action = (
+        F.when(F.col("__in_t") & F.col("__in_s") & ~same, F.lit(UPDATE))
+        .when(F.col("__in_t"), F.lit(KEEP))
+        .otherwise(F.lit(INSERT))
+    )
+
+    def inserted(c: str) -> Column:
+        if c in compare:
+            return F.col(f"{SOURCE_PREFIX}{c}")
+        if rules.mode != "columns" and c == rules.created_col:
+            return ts
+        if rules.mode == "audited" and c == rules.updated_col:
+            return ts
+        return F.lit(None)
+
+    def updated(c: str) -> Column:
+        if c in values:
+            return F.col(f"{SOURCE_PREFIX}{c}")
+        if rules.mode != "columns" and c == rules.updated_col:
+            return ts
+        return F.col(c)
+
+    keyed_out = joined.select(
+        *[
+            F.when(action == INSERT, inserted(c).cast(types[c]))
+            .when(action == UPDATE, updated(c).cast(types[c]))
+            .otherwise(F.col(c))
+            .alias(c)
+            for c in tcols
+        ],
+        action.alias(ACTION),
+    )
+    t_null = current.where(~keyed_t).withColumn(ACTION, F.lit(KEEP))
+    s_null = s.where(~keyed_s).distinct()
+    t_null_values = current.where(~keyed_t).select(*[F.col(c).alias(f"__t_{c}") for c in compare])
+    new_null = s_null.join(
+        t_null_values,
+        _null_safe_equal([F.col(f"{SOURCE_PREFIX}{c}") for c in compare], [F.col(f"__t_{c}") for c in compare]),
+        "left_anti",
+    )
+    null_out = new_null.select(*[inserted(c).cast(types[c]).alias(c) for c in tcols], F.lit(INSERT).alias(ACTION))
+    return keyed_out.unionByName(t_null).unionByName(null_out)
+
+
+def _null_safe_keys(cols: Sequence[Column]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & c.isNotNull()
+    return cond
+
+
 def _observed(obs: Observation) -> dict | None:
     """Metrics of an observation, or None when the plan that carried it was cut short.
 
@@ -273,6 +381,8 @@ def sync_run(
     current = read_target(spark, target, last.batch_id)
     if n_source is None:
         n_source = source.count()
+    if rules.strategy == "one_pass":
+        return _one_pass_run(spark, source, current, target, rules, run_ts, file_day, stop_after_batch, last, n_source)
     changes = change_set(source, current, target, rules)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -357,6 +467,50 @@ def backfill_target_column(
     return _write_logged(spark, widened, target, run_ts, "backfill", last)
 
 
+def _one_pass_run(
+    spark: SparkSession,
+    source: DataFrame,
+    current: DataFrame,
+    target: SyncTarget,
+    rules: SyncRules,
+    run_ts: datetime,
+    file_day: date | None,
+    stop_after_batch: bool,
+    last: LogEntry,
+    n_source: int,
+) -> LogEntry | None:
+    """``sync_run`` with ``one_pass_merge``: the merged table is persisted, counted, then written."""
+    if not rules.source_keys_unique:
+        _, max_repeat = count_and_max_key_repeat(source, target.keys)
+        if max_repeat > 1:
+            raise DuplicateKeyError(f"{max_repeat} source rows share one key of {target.table_name}; nothing was written")
+    merged = rebalanced(one_pass_merge(current, source, target, rules, run_ts), target.partition_by)
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = merged.agg(*action_counts(merged)).first().asDict()
+        if m["n_inserted"] + m["n_updated"] == 0:
+            if stop_after_batch:
+                return None
+            _publish(spark, target, last.batch_id)
+            return append_entry(
+                spark, target.log_path, table_name=target.table_name, batch_id=last.batch_id,
+                batch_ts=run_ts, operation="noop", file_day=file_day, n_source=n_source,
+                n_inserted=0, n_updated=0, n_rows=last.n_rows, previous=last,
+            )
+        batch_id = last.batch_id + 1
+        write_batch(without_action(merged), target.root, batch_id, target.partition_by)
+    finally:
+        merged.unpersist()
+    if stop_after_batch:
+        return None
+    _publish(spark, target, batch_id)
+    return append_entry(
+        spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
+        operation="merge", file_day=file_day, n_source=n_source, n_inserted=m["n_inserted"],
+        n_updated=m["n_updated"], n_rows=m["n_rows"], previous=last,
+    )
+
+
 def replay(
     spark: SparkSession,
     snapshots: DataFrame,

@@ -182,3 +182,52 @@ def test_drifted_source_types_are_cast_or_fail(spark, target):
     with pytest.raises(Exception):
         sync_run(spark, bad, target, AUDITED, day(3))
     assert latest_entry(spark, target.log_path, "t").operation == "noop"
+
+
+def _replay_both(spark, rules_kwargs, days_of_rows):
+    from dataclasses import replace
+
+    out = []
+    for strategy in ("diff_then_upsert", "one_pass"):
+        ws = new_workspace(spark, "test")
+        t = SyncTarget(root=f"{ws}/t", log_path=f"{ws}/log", table_name="t")
+        init_log(spark, t.log_path)
+        rules = SyncRules(**rules_kwargs, strategy=strategy)
+        for n, rows in enumerate(days_of_rows, start=1):
+            sync_run(spark, rows(spark) if callable(rows) else src(spark, rows), t, rules, day(n))
+        target_rows = sorted(map(repr, current_target(spark, t).collect()))
+        log_rows = sorted(map(repr, table_log(spark, t.log_path, "t").collect()))
+        out.append((target_rows, log_rows))
+    return out
+
+
+
+@pytest.mark.parametrize("mode", ["audited", "created_only", "columns"])
+def test_one_pass_equals_diff_then_upsert(spark, mode):
+    days = [
+        [(1, "a", "x"), (2, "b", None), (None, "n", "z")],
+        [(1, "a", None), (2, "b", None), (3, "c", "y"), (None, "n", "z"), (None, "m", None)],
+        [(1, "a", None), (3, "C", "y")],
+        [(1, "a", None), (3, "C", "y")],
+    ]
+    kwargs = {"mode": mode, "compare": ("id", "name", "dept")}
+    default, one_pass = _replay_both(spark, kwargs, days)
+    assert default == one_pass
+
+
+def test_one_pass_replay_of_the_feed(spark, small_dir):
+    from snapsync.queries.common import BUSINESS
+    from snapsync.queries.students import open_student_sync
+
+    sync = open_student_sync(spark, small_dir, "test")
+    days = sync.file_days()[:6]
+    result = []
+    for strategy in ("diff_then_upsert", "one_pass"):
+        ws = new_workspace(spark, "test")
+        t = SyncTarget(root=f"{ws}/t", log_path=f"{ws}/log", table_name="t")
+        init_log(spark, t.log_path)
+        rules = SyncRules(mode="audited", compare=BUSINESS, source_keys_unique=True, strategy=strategy)
+        for d in days:
+            sync_run(spark, sync.source_of(d), t, rules, day(d.day), file_day=d)
+        result.append((sorted(map(repr, current_target(spark, t).collect())), sorted(map(repr, table_log(spark, t.log_path, "t").collect()))))
+    assert result[0] == result[1]
