@@ -64,6 +64,7 @@ from snapsync.state.loadlog import LogEntry, append_entry, latest_entry, logged_
 DROPPED = "drop"
 MODES = ("audited", "created_only", "columns", "whole_rows", "all_rows", "new_keys")
 STRATEGIES = ("diff_then_upsert", "one_pass")
+ONE_PASS_MODES = ("audited", "created_only", "columns", "whole_rows")
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,8 @@ class SyncRules:
             raise ValueError(f"unknown sync mode {self.mode!r}; expected one of {MODES}")
         if self.strategy not in STRATEGIES:
             raise ValueError(f"unknown strategy {self.strategy!r}; expected one of {STRATEGIES}")
-        if self.strategy == "one_pass" and self.mode not in ("audited", "created_only", "columns"):
-            raise ValueError("the one-pass strategy applies to the audited, created_only and columns modes")
+        if self.strategy == "one_pass" and self.mode not in ONE_PASS_MODES:
+            raise ValueError(f"the one-pass strategy applies to the modes {ONE_PASS_MODES}")
 
     @property
     def stamped(self) -> bool:
@@ -237,7 +238,10 @@ def one_pass_merge(
     absent keys preserve.
     """
     keys = list(target.keys)
-    compare = list(rules.compare) if rules.compare else [c for c in source.columns if c in current.columns]
+    if rules.mode == "whole_rows" or not rules.compare:
+        compare = [c for c in source.columns if c in current.columns]
+    else:
+        compare = list(rules.compare)
     values = [c for c in compare if c not in keys]
     tcols = current.columns
     types = {f.name: f.dataType for f in current.schema.fields}
@@ -263,10 +267,12 @@ def one_pass_merge(
         .otherwise(F.lit(INSERT))
     )
 
+    stamped = rules.mode in ("audited", "created_only")
+
     def inserted(c: str) -> Column:
         if c in compare:
             return F.col(f"{SOURCE_PREFIX}{c}")
-        if rules.mode != "columns" and c == rules.created_col:
+        if stamped and c == rules.created_col:
             return ts
         if rules.mode == "audited" and c == rules.updated_col:
             return ts
@@ -275,7 +281,7 @@ def one_pass_merge(
     def updated(c: str) -> Column:
         if c in values:
             return F.col(f"{SOURCE_PREFIX}{c}")
-        if rules.mode != "columns" and c == rules.updated_col:
+        if stamped and c == rules.updated_col:
             return ts
         return F.col(c)
 

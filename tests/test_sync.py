@@ -202,7 +202,7 @@ def _replay_both(spark, rules_kwargs, days_of_rows):
 
 
 
-@pytest.mark.parametrize("mode", ["audited", "created_only", "columns"])
+@pytest.mark.parametrize("mode", ["audited", "created_only", "columns", "whole_rows"])
 def test_one_pass_equals_diff_then_upsert(spark, mode):
     days = [
         [(1, "a", "x"), (2, "b", None), (None, "n", "z")],
@@ -210,7 +210,7 @@ def test_one_pass_equals_diff_then_upsert(spark, mode):
         [(1, "a", None), (3, "C", "y")],
         [(1, "a", None), (3, "C", "y")],
     ]
-    kwargs = {"mode": mode, "compare": ("id", "name", "dept")}
+    kwargs = {"mode": mode, "compare": None if mode == "whole_rows" else ("id", "name", "dept")}
     default, one_pass = _replay_both(spark, kwargs, days)
     assert default == one_pass
 
