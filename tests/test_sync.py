@@ -231,3 +231,14 @@ def test_one_pass_replay_of_the_feed(spark, small_dir):
             sync_run(spark, sync.source_of(d), t, rules, day(d.day), file_day=d)
         result.append((sorted(map(repr, current_target(spark, t).collect())), sorted(map(repr, table_log(spark, t.log_path, "t").collect()))))
     assert result[0] == result[1]
+
+
+def test_one_pass_guardrails(spark, target):
+    with pytest.raises(ValueError):
+        SyncRules(mode="all_rows", strategy="one_pass")
+    rules = SyncRules(mode="audited", compare=("id", "name", "dept"), strategy="one_pass")
+    sync_run(spark, src(spark, [(1, "a", "x")]), target, rules, day(1))
+    with pytest.raises(DuplicateKeyError):
+        sync_run(spark, src(spark, [(1, "b", "x"), (1, "c", "x")]), target, rules, day(2))
+    assert latest_entry(spark, target.log_path, "t").batch_id == 1
+    assert state(spark, target) == [(1, "a", "x")]
