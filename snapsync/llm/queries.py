@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.llm import exact_duplicates as exact
-from snapsync.llm import languages, sharding
+from snapsync.llm import contamination, languages, licenses, mixing, sharding
+from snapsync.llm import near_duplicates as near
+from snapsync.llm import personal_data as pii
+from snapsync.llm import repeated_passages as passages
 from snapsync.llm import token_counts as tokens
 
 
@@ -35,3 +38,53 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents outside the held-out fifth."""
     docs = _documents(spark, tables_dir)
     return languages.identify_languages(docs, languages.learn_languages(docs))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, also with changed numbers, names or units."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return contamination.find_leaks(_documents(spark, tables_dir), items)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight and keep probability of every document for a mixture less dominated by large sources."""
+    return mixing.mix_to_targets(_documents(spark, tables_dir))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = _documents(spark, tables_dir)
+    return licenses.find_licences(docs, licenses.learn_notices(docs))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their runs of three words."""
+    return near.near_duplicates(_documents(spark, tables_dir), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that also start elsewhere."""
+    cut = passages.repeated_passages(_documents(spark, tables_dir))
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the well-formed spans, and the list of all."""
+    docs = _documents(spark, tables_dir)
+    found = pii.find_personal_data(docs, pii.learn_personal_data(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    sure = F.filter("spans", lambda s: s["pattern"])
+    count = lambda kind: F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(listed(sure), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

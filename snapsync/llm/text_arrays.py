@@ -84,10 +84,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each text's first word (one more at the end)."""
+def outside_of(separators) -> np.ndarray:
+    """For each byte, whether it belongs to words that the given bytes separate."""
     inside = np.ones(256, bool)
-    inside[list(WHITE_SPACE)] = False
+    inside[list(separators)] = False
+    return inside
+
+
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = outside_of(WHITE_SPACE)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each text's first word (one more at the end)."""
     word = inside[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True  # a text's first byte never continues a word of the text before
