@@ -139,12 +139,11 @@ def upsert(
         tk_names = [f"__tk_{k}" for k in keys]
         target_keys = t_keyed.select(*[F.col(k).alias(n) for k, n in zip(keys, tk_names)])
         if broadcast_source:
-            # Only target keys that some source row carries: at most one row per
-            # target row of a source key, so bounded by the source when target
-            # keys are unique.  Repeats do not change an anti join's result.
+            # Only the distinct target keys that some source row carries, so no
+            # more of them than source rows.
             small = F.broadcast(s_keyed.select(*s_keys))
             target_keys = target_keys.join(small, _key_cond([F.col(n) for n in tk_names], s_keys), "left_semi")
-            target_keys = F.broadcast(target_keys)
+            target_keys = F.broadcast(target_keys.distinct())
         else:
             target_keys = target_keys.distinct()
         new_rows = s.join(target_keys, _key_cond(s_keys, [F.col(n) for n in tk_names]), "left_anti")

@@ -40,6 +40,7 @@ def backfill_audited(
     values: Sequence[str],
     run_ts: Callable[[Column], Column],
     *,
+    days: DataFrame | None = None,
     day_col: str = "file_day",
     loaded_col: str = "ingestion_date",
     created_col: str = "created_date",
@@ -49,11 +50,13 @@ def backfill_audited(
 
     ``snapshots`` holds typed lines (at most one per day and non-NULL key)
     with ``day_col``, ``keys``, ``values`` and ``loaded_col``; ``run_ts``
-    maps the day column to the run time of that day's load.
+    maps the day column to the run time of that day's load.  ``days`` has the
+    days of all runs, from a source that is cheaper to read than the lines; its
+    calendar has one row per day and is broadcast.
     """
     keys, values = list(keys), list(values)
-    cal = run_calendar(snapshots, run_ts, day_col)
-    lines = snapshots.join(cal, day_col)
+    cal = run_calendar(snapshots if days is None else days, run_ts, day_col)
+    lines = snapshots.join(F.broadcast(cal), day_col)
     keyed_cond = F.lit(True)
     for k in keys:
         keyed_cond = keyed_cond & F.col(k).isNotNull()

@@ -46,12 +46,12 @@ class Rule:
     broken: Column
 
 
-def quarantine(df: DataFrame, key: Sequence[str], rules: Sequence[Rule], conflict_reason: str = "conflicting_id") -> DataFrame:
-    """Distinct rows that break a rule, one row per (row, reason), with ``n_copies``.
+def checked(df: DataFrame, key: Sequence[str], rules: Sequence[Rule], conflict_reason: str = "conflicting_id") -> DataFrame:
+    """Distinct rows with ``n_copies`` and the ``reasons`` for which they are refused (none: an empty array).
 
     Rows are compared with NULLs equal.  Besides ``rules``, a row breaks
     ``conflict_reason`` when its non-NULL key occurs in two or more distinct
-    rows; all such rows are listed.  Rows breaking nothing do not appear.
+    rows.
     """
     cols = df.columns
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -66,4 +66,34 @@ def quarantine(df: DataFrame, key: Sequence[str], rules: Sequence[Rule], conflic
     checks = [F.when(r.broken, F.lit(r.reason)) for r in rules]
     checks.append(F.when(F.col("__conflict"), F.lit(conflict_reason)))
     reasons = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return flagged.select(*cols, F.explode(reasons).alias("reason"), "n_copies")
+    return flagged.select(*cols, "n_copies", reasons.alias("reasons"))
+
+
+def quarantine(df: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """The refused rows of ``checked``, one row per (row, reason); rows breaking nothing do not appear."""
+    return checked(df, key, rules).select(*df.columns, F.explode("reasons").alias("reason"), "n_copies")
+
+
+def ingest_validated(
+    df: DataFrame,
+    key: Sequence[str],
+    rules: Sequence[Rule],
+    columns: Sequence[str],
+    renames: Mapping[str, str],
+    out_path: str,
+    refused_path: str,
+    run_ts: datetime,
+) -> tuple[int, int, int]:
+    """Replace the curated dataset by the rows that pass, and the refused dataset by the others.
+
+    Returns the numbers of lines read, written and refused, every copy of a
+    repeated line counted.
+    """
+    rows = checked(df, key, rules)
+    parquet_overwrite(rows.where(F.size("reasons") > 0), refused_path)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_copies"))).alias("copy")
+    good = rows.where(F.size("reasons") == 0).select(*columns, copies).drop("copy")
+    parquet_overwrite(stamp_ingestion(rename_columns(good, renames), run_ts, "ingestion_date"), out_path)
+    spark = df.sparkSession
+    refused = spark.read.parquet(refused_path).agg(F.coalesce(F.sum("n_copies"), F.lit(0))).first()[0]
+    return df.count(), spark.read.parquet(out_path).count(), int(refused)

@@ -45,60 +45,73 @@ def daily_changes(
     """Per day: raw lines, typed rows, and keys that are new, dropped or changed.
 
     New keys are in no earlier day; dropped keys were in the previous day
-    but not this one; changed keys are in both with different values.
+    but not this one; changed keys are in both with different values.  One
+    window over each key's days finds all three.
     """
-    cal = day_calendar(raw.select(day_col), day_col)
-    n_lines = raw.groupBy(day_col).agg(F.count(F.lit(1)).alias("n_lines"))
-    n_rows = typed.groupBy(day_col).agg(F.count(F.lit(1)).alias("n_rows"))
-    keyed = typed.where(F.col(key).isNotNull()).select(day_col, key, *values)
-    first_seen = (
-        keyed.groupBy(key).agg(F.min(day_col).alias(day_col)).groupBy(day_col).agg(F.count(F.lit(1)).alias("n_new_ids"))
+    files = raw.groupBy(day_col).agg(F.count(F.lit(1)).alias("n_lines"))
+    calendar = files.select(day_col, "n_lines", F.row_number().over(Window.orderBy(day_col)).alias("at"))  # one row per day
+    # Lines without a key have no history; their hash keeps them from meeting in one task.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(day_col, *values))
+    w = Window.partitionBy(key, spread).orderBy("at")
+    row, keyed = F.struct(*values), F.col(key).isNotNull()
+    seen = typed.join(F.broadcast(calendar.select(day_col, "at")), day_col).select(
+        "at",
+        keyed.alias("keyed"),
+        F.lag("at").over(w).alias("before"),
+        F.lead("at").over(w).alias("after"),
+        (~row.eqNullSafe(F.lag(row).over(w))).alias("differs"),
     )
-    cur = keyed.select(F.col(day_col).alias("cur_day"), F.col(key).alias("k"), *[F.col(c).alias(f"cur_{c}") for c in values])
-    prev = (
-        keyed.join(cal, day_col)
-        .where(F.col("next_day").isNotNull())
-        .select(F.col("next_day").alias("cur_day"), F.col(key).alias("k"), F.lit(True).alias("in_prev"), *[F.col(c).alias(f"prev_{c}") for c in values])
+    event = lambda at, **counts: F.struct(
+        at.alias("at"), *[counts.get(n, F.lit(0)).cast("long").alias(n) for n in ("n_rows", "n_new_ids", "n_dropped_ids", "n_changed_ids")]
     )
-    pairs = cur.withColumn("in_cur", F.lit(True)).join(prev, ["cur_day", "k"], "full_outer")
-    moves = pairs.groupBy(F.col("cur_day").alias(day_col)).agg(
-        F.count_if(F.col("in_prev") & F.col("in_cur").isNull()).alias("n_dropped_ids"),
-        F.count_if(F.col("in_prev") & F.col("in_cur") & values_differ(values)).alias("n_changed_ids"),
+    here = event(
+        F.col("at"),
+        n_rows=F.lit(1),
+        n_new_ids=F.col("keyed") & F.col("before").isNull(),
+        n_changed_ids=F.coalesce(F.col("keyed") & (F.col("before") == F.col("at") - 1) & F.col("differs"), F.lit(False)),
     )
-    return (
-        n_lines.join(n_rows, day_col, "left")
-        .join(first_seen, day_col, "left")
-        .join(moves, day_col, "left")
-        .select(
-            day_col,
-            "n_lines",
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-            F.coalesce("n_new_ids", F.lit(0)).cast("long").alias("n_new_ids"),
-            F.coalesce("n_dropped_ids", F.lit(0)).cast("long").alias("n_dropped_ids"),
-            F.coalesce("n_changed_ids", F.lit(0)).cast("long").alias("n_changed_ids"),
-        )
+    gone = F.col("keyed") & (F.coalesce("after", F.lit(0)) != F.col("at") + 1)
+    events = F.when(gone, F.array(here, event(F.col("at") + 1, n_dropped_ids=F.lit(1)))).otherwise(F.array(here))
+    counts = ("n_rows", "n_new_ids", "n_dropped_ids", "n_changed_ids")
+    sums = seen.select(F.inline(events)).groupBy("at").agg(*[F.sum(c).alias(c) for c in counts])
+    return calendar.join(sums, "at", "left").select(
+        day_col, "n_lines", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 
-# A late-file check pairs files with files; refuse catalogs beyond this size.
-MAX_FILES_FOR_PAIRING = 200_000
-
-
 def late_files(files: DataFrame, day_col: str = "file_day", landed_col: str = "landed_at") -> DataFrame:
     """Files that landed after a file for a later day, with how many such files overtook them.
 
-    ``files`` has one row per file.  The check compares files pairwise, so
-    the catalog (not the data) is counted first and must stay within
-    ``MAX_FILES_FOR_PAIRING`` rows before it is broadcast.
+    ``files`` has one row per file.  The earliest landing among all later days
+    tells which files are late; only those are then compared with the others.
     """
-    n = files.count()
-    if n > MAX_FILES_FOR_PAIRING:
-        raise ValueError(f"{n} files exceed the pairing bound {MAX_FILES_FOR_PAIRING}")
-    later = F.broadcast(files.select(F.col(day_col).alias("o_day"), F.col(landed_col).alias("o_landed")))
-    pairs = files.join(later, (F.col("o_day") > F.col(day_col)) & (F.col("o_landed") < F.col(landed_col)), "inner")
+    later = Window.orderBy(F.unix_date(day_col).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    late = files.withColumn("first_later", F.min(landed_col).over(later)).where(F.col("first_later") < F.col(landed_col))
+    others = files.select(F.col(day_col).alias("o_day"), F.col(landed_col).alias("o_landed"))
+    pairs = late.join(others, (F.col("o_day") > F.col(day_col)) & (F.col("o_landed") < F.col(landed_col)))
     return pairs.groupBy(*files.columns).agg(F.count(F.lit(1)).alias("overtaken_by"))
 
 
+def record_history(typed: DataFrame, key: str, values: Sequence[str], day_col: str = "file_day") -> DataFrame:
+    """Every version of each keyed record, with the days it was valid.
+
+    A version starts with a key's first line and with every line that differs
+    from the key's line before it; days without a line change nothing.
+    """
+    w = Window.partitionBy(key).orderBy(day_col)
+    row = F.struct(*values)
+    starts = (
+        typed.where(F.col(key).isNotNull())
+        .select(key, day_col, *values, F.lag(day_col).over(w).alias("before"), (~row.eqNullSafe(F.lag(row).over(w))).alias("differs"))
+        .where(F.col("before").isNull() | F.col("differs"))
+    )
+    end = F.lead(day_col).over(w)
+    return starts.select(
+        key, F.row_number().over(w).alias("version_no"), *values,
+        F.col(day_col).alias("valid_from"), end.alias("valid_to"), end.isNull().alias("is_current"),
+    )
+
+
 def field_changes(typed: DataFrame, key: str, values: Sequence[str], day_col: str = "file_day") -> DataFrame:
     """Per day and key present on that day and the day before: one row per changed column.
 

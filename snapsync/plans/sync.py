@@ -33,9 +33,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,17 +53,15 @@ from snapsync.operators.upsert import (
     DuplicateKeyError,
     action_counts,
     count_and_max_key_repeat,
-    insert_new_only,
     upsert_all,
     upsert_audited,
     upsert_columns,
     without_action,
 )
-from snapsync.sinks.tables import drop_table, point_table_at, publish_table
+from snapsync.sinks.tables import drop_table, merged_schema, point_table_at, publish_table
 from snapsync.state.archive import batch_path, read_batch, rebalanced, write_batch
-from snapsync.state.loadlog import LogEntry, append_entry, latest_entry, logged_file_days
+from snapsync.state.loadlog import DROP, LogEntry, append_entry, latest_entry, logged_file_days
 
-DROPPED = "drop"
 MODES = ("audited", "created_only", "columns", "whole_rows", "all_rows", "new_keys")
 STRATEGIES = ("diff_then_upsert", "one_pass")
 ONE_PASS_MODES = ("audited", "created_only", "columns", "whole_rows")
@@ -90,6 +90,10 @@ class SyncTarget:
     schema: StructType | None = None
     publish_mode: str = "copy"
 
+    def __post_init__(self):
+        if self.publish_mode == "pointer" and self.partition_by:
+            raise ValueError("a partitioned target can only be published as a copy")
+
 
 @dataclass(frozen=True)
 class SyncRules:
@@ -99,16 +103,12 @@ class SyncRules:
     compare: tuple[str, ...] | None = None
     created_col: str = "created_date"
     updated_col: str = "updated_date"
-    # Change sets up to this many rows are broadcast to the upsert join, so
-    # the target is scanned but not shuffled; larger ones take a shuffle join.
-    broadcast_rows: int = 2_000_000
     # True when every source already has at most one row per non-NULL key
     # (typed lines guarantee it); the repeated-key check is then skipped.
     source_keys_unique: bool = False
     # "diff_then_upsert" (default): difference first, then upsert the change
-    # set.  "one_pass": one full outer join of target and snapshot on the key
-    # decides every row (see ``one_pass_merge``); it reads and shuffles the
-    # target once per load, and requires a target whose non-NULL keys are unique.
+    # set.  "one_pass": one join of snapshot and target on the key finds the
+    # changed rows (see ``one_pass_changes``); both give the same target.
     strategy: str = "diff_then_upsert"
 
     def __post_init__(self):
@@ -127,18 +127,18 @@ class SyncRules:
 def read_target(spark: SparkSession, target: SyncTarget, batch_id: int) -> DataFrame:
     """One batch of the target (partitioned targets come back in their declared column order).
 
-    With a declared schema no file footer is read to infer one.
+    Columns that the target has gained since its schema was declared come last.
     """
+    stored = spark.read.parquet(batch_path(target.root, batch_id))
     if target.partition_by:
-        return read_batch(spark, target.root, batch_id, target.schema, target.partition_by)
-    reader = spark.read if target.schema is None else spark.read.schema(target.schema)
-    return reader.parquet(batch_path(target.root, batch_id))
+        return read_batch(spark, target.root, batch_id, merged_schema(target.schema, stored.schema), target.partition_by)
+    return stored
 
 
 def current_target(spark: SparkSession, target: SyncTarget) -> DataFrame | None:
     """The target as of its newest log row, or None before its first load or after a drop."""
     last = latest_entry(spark, target.log_path, target.table_name)
-    return None if last is None or last.operation == DROPPED else read_target(spark, target, last.batch_id)
+    return None if last is None or last.operation == DROP else read_target(spark, target, last.batch_id)
 
 
 def drop_target(spark: SparkSession, target: SyncTarget, run_ts: datetime) -> LogEntry:
@@ -153,7 +153,7 @@ def drop_target(spark: SparkSession, target: SyncTarget, run_ts: datetime) -> Lo
     last = latest_entry(spark, target.log_path, target.table_name)
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=0 if last is None else last.batch_id,
-        batch_ts=run_ts, operation=DROPPED, n_rows=0, previous=last,
+        batch_ts=run_ts, operation=DROP, n_rows=0, previous=last,
     )
 
 
@@ -187,7 +187,7 @@ def change_set(source: DataFrame, current: DataFrame, target: SyncTarget, rules:
     keys = list(target.keys)
     source = conform_to_target(source, current)
     if rules.mode in ("audited", "created_only", "columns"):
-        cols = list(rules.compare) if rules.compare else [c for c in source.columns if c in current.columns]
+        cols = compared(source, rules)
         return diff_columns(source, current, cols)
     if rules.mode == "whole_rows":
         return diff_rows(source, current)
@@ -197,7 +197,7 @@ def change_set(source: DataFrame, current: DataFrame, target: SyncTarget, rules:
 
 
 def apply_changes(
-    current: DataFrame, changes: DataFrame, target: SyncTarget, rules: SyncRules, run_ts: datetime, small: bool
+    current: DataFrame, changes: DataFrame, target: SyncTarget, rules: SyncRules, run_ts: datetime
 ) -> DataFrame:
     """The new target with the upsert action column."""
     keys = list(target.keys)
@@ -206,14 +206,15 @@ def apply_changes(
         values = [c for c in changes.columns if c not in keys]
         return upsert_audited(
             current, changes, keys, values, run_ts, rules.created_col, rules.updated_col,
-            stamp_inserts_updated=(rules.mode == "audited"), broadcast_source=small,
+            stamp_inserts_updated=(rules.mode == "audited"),
         )
     if rules.mode == "columns":
         values = [c for c in changes.columns if c not in keys]
-        return upsert_columns(current, changes, keys, values, broadcast_source=small)
+        return upsert_columns(current, changes, keys, values)
     if rules.mode in ("whole_rows", "all_rows"):
-        return upsert_all(current, changes, keys, broadcast_source=small)
-    return insert_new_only(current, changes, keys, broadcast_source=small)
+        return upsert_all(current, changes, keys)
+    known = changes.select(*[c for c in changes.columns if c in current.columns]).withColumn(ACTION, F.lit(INSERT))
+    return current.withColumn(ACTION, F.lit(KEEP)).unionByName(known, allowMissingColumns=True)
 
 
 def _null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
@@ -223,88 +224,67 @@ def _null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return cond
 
 
-def one_pass_merge(
+def compared(source: DataFrame, rules: SyncRules) -> list[str]:
+    """The source columns that decide whether a row has changed."""
+    return [c for c in rules.compare if c in source.columns] if rules.compare else source.columns
+
+
+def grown(current: DataFrame, source: DataFrame, rules: SyncRules) -> DataFrame:
+    """The target with the source's new columns, NULL in all rows it already has."""
+    types = {f.name: f.dataType for f in source.schema.fields}
+    new = [c for c in compared(source, rules) if c not in current.columns]
+    return current.withColumns({c: F.lit(None).cast(types[c]) for c in new}) if new else current
+
+
+def one_pass_changes(
     current: DataFrame, source: DataFrame, target: SyncTarget, rules: SyncRules, run_ts: datetime
 ) -> DataFrame:
-    """The new target with the upsert action column, from one join of target and snapshot.
+    """The target rows that this load replaces or adds, with the upsert action column.
 
-    Keyed target rows and keyed snapshot rows meet in a single full outer
-    join on the key: a pair whose compared values differ (NULLs equal) is an
-    update, a target row alone is kept, a snapshot row alone is inserted.
+    Snapshot rows meet the target rows of their key in one join.  Those that
+    equal one of them (NULLs equal) change nothing; otherwise every target row
+    of the key is an update, and a snapshot row without one is an insert.
     NULL-key snapshot lines are inserted unless an identical NULL-key target
-    row exists (an anti join hashed on all compared columns); NULL-key target
-    rows pass through.  This equals the difference-then-upsert result when
-    the target's non-NULL keys are unique, which loads that only insert
-    absent keys preserve.
+    row exists.
     """
     keys = list(target.keys)
-    if rules.mode == "whole_rows" or not rules.compare:
-        compare = [c for c in source.columns if c in current.columns]
-    else:
-        compare = list(rules.compare)
+    compare = compared(source, rules)
     values = [c for c in compare if c not in keys]
-    tcols = current.columns
     types = {f.name: f.dataType for f in current.schema.fields}
     ts = F.lit(run_ts).cast("timestamp")
     src = conform_to_target(source.select(*compare), current)
     s = src.select(*[F.col(c).alias(f"{SOURCE_PREFIX}{c}") for c in compare])
-    t_keys = [F.col(k) for k in keys]
     s_keys = [F.col(f"{SOURCE_PREFIX}{k}") for k in keys]
-    keyed_t = _null_safe_keys(t_keys)
-    keyed_s = _null_safe_keys(s_keys)
+    keyed_s, keyed_t = _null_safe_keys(s_keys), _null_safe_keys([F.col(k) for k in keys])
+    stamped = rules.mode in ("audited", "created_only")
 
     t = current.where(keyed_t).withColumn("__in_t", F.lit(True))
-    sk = s.where(keyed_s).withColumn("__in_s", F.lit(True))
-    cond = None
-    for a, b in zip(keys, keys):
-        e = t[a] == sk[f"{SOURCE_PREFIX}{b}"]
-        cond = e if cond is None else cond & e
-    joined = t.join(sk, cond, "full_outer")
-    same = _null_safe_equal([F.col(c) for c in values], [F.col(f"{SOURCE_PREFIX}{c}") for c in values])
-    action = (
-        F.when(F.col("__in_t") & F.col("__in_s") & ~same, F.lit(UPDATE))
-        .when(F.col("__in_t"), F.lit(KEEP))
-        .otherwise(F.lit(INSERT))
-    )
+    match = reduce(and_, [s[f"{SOURCE_PREFIX}{k}"] == t[k] for k in keys])
+    same = F.col("__in_t") & _null_safe_equal([F.col(c) for c in values], [F.col(f"{SOURCE_PREFIX}{c}") for c in values])
+    unchanged = F.max(F.coalesce(same, F.lit(False))).over(Window.partitionBy(*s_keys))
+    changed = s.where(keyed_s).join(t, match, "left").withColumn("__unchanged", unchanged).where(~F.col("__unchanged"))
 
-    stamped = rules.mode in ("audited", "created_only")
-
-    def inserted(c: str) -> Column:
+    def value(c: str, insert: Column) -> Column:
         if c in compare:
             return F.col(f"{SOURCE_PREFIX}{c}")
         if stamped and c == rules.created_col:
-            return ts
-        if rules.mode == "audited" and c == rules.updated_col:
-            return ts
-        return F.lit(None)
-
-    def updated(c: str) -> Column:
-        if c in values:
-            return F.col(f"{SOURCE_PREFIX}{c}")
+            return F.when(insert, ts).otherwise(F.col(c))
         if stamped and c == rules.updated_col:
-            return ts
+            return F.when(~insert, ts) if rules.mode == "created_only" else ts
         return F.col(c)
 
-    keyed_out = joined.select(
-        *[
-            F.when(action == INSERT, inserted(c).cast(types[c]))
-            .when(action == UPDATE, updated(c).cast(types[c]))
-            .otherwise(F.col(c))
-            .alias(c)
-            for c in tcols
-        ],
-        action.alias(ACTION),
+    new = F.col("__in_t").isNull()
+    keyed = changed.select(
+        *[value(c, new).cast(types[c]).alias(c) for c in current.columns],
+        F.when(new, F.lit(INSERT)).otherwise(F.lit(UPDATE)).alias(ACTION),
     )
-    t_null = current.where(~keyed_t).withColumn(ACTION, F.lit(KEEP))
-    s_null = s.where(~keyed_s).distinct()
-    t_null_values = current.where(~keyed_t).select(*[F.col(c).alias(f"__t_{c}") for c in compare])
-    new_null = s_null.join(
-        t_null_values,
-        _null_safe_equal([F.col(f"{SOURCE_PREFIX}{c}") for c in compare], [F.col(f"__t_{c}") for c in compare]),
-        "left_anti",
+    t_null = current.where(~keyed_t).select(*[F.col(c).alias(f"__t_{c}") for c in compare])
+    known = _null_safe_equal([F.col(f"{SOURCE_PREFIX}{c}") for c in compare], [F.col(f"__t_{c}") for c in compare])
+    blank = {c: F.lit(None).cast(types[c]) for c in current.columns if c not in compare}
+    unkeyed = s.where(~keyed_s).distinct().join(t_null, known, "left_anti").withColumns(blank)
+    return keyed.unionByName(
+        unkeyed.select(*[value(c, F.lit(True)).cast(types[c]).alias(c) for c in current.columns], F.lit(INSERT).alias(ACTION))
     )
-    null_out = new_null.select(*[inserted(c).cast(types[c]).alias(c) for c in tcols], F.lit(INSERT).alias(ACTION))
-    return keyed_out.unionByName(t_null).unionByName(null_out)
 
 
 def _null_safe_keys(cols: Sequence[Column]) -> Column:
@@ -333,7 +313,7 @@ def _count_written(spark: SparkSession, target: SyncTarget, batch_id: int) -> in
 def _publish(spark: SparkSession, target: SyncTarget, batch_id: int) -> None:
     if not target.publish_as:
         return
-    if target.publish_mode == "pointer" and not target.partition_by:
+    if target.publish_mode == "pointer":
         point_table_at(spark, target.publish_as, batch_path(target.root, batch_id))
     else:
         publish_table(spark, read_target(spark, target, batch_id), target.publish_as)
@@ -350,6 +330,7 @@ def sync_run(
     stop_after_batch: bool = False,
     last: LogEntry | None | bool = True,
     n_source: int | None = None,
+    file_name: str | None = None,
 ) -> LogEntry | None:
     """Apply one snapshot to the target, publish it, and log the load.
 
@@ -367,7 +348,7 @@ def sync_run(
     if rules.mode == "new_keys":
         source = init_audit_columns(source, run_ts, rules.created_col, rules.updated_col)
 
-    if last is None or last.operation == DROPPED:
+    if last is None or last.operation == DROP:
         # First load, or first load after a drop: the source becomes the target.
         batch_id = 1 if last is None else last.batch_id + 1
         first = rebalanced(initial_target(source, rules, run_ts), target.partition_by)
@@ -380,15 +361,15 @@ def sync_run(
         _publish(spark, target, batch_id)
         return append_entry(
             spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
-            operation="write", file_day=file_day, n_source=n, n_inserted=n, n_updated=0, n_rows=n,
+            operation="write", file_day=file_day, file_name=file_name, n_source=n, n_inserted=n, n_updated=0, n_rows=n,
             previous=last,
         )
 
-    current = read_target(spark, target, last.batch_id)
+    current = grown(read_target(spark, target, last.batch_id), source, rules)
     if n_source is None:
         n_source = source.count()
     if rules.strategy == "one_pass":
-        return _one_pass_run(spark, source, current, target, rules, run_ts, file_day, stop_after_batch, last, n_source)
+        return _one_pass_run(spark, source, current, target, rules, run_ts, file_day, stop_after_batch, last, n_source, file_name)
     changes = change_set(source, current, target, rules)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -402,14 +383,14 @@ def sync_run(
             _publish(spark, target, last.batch_id)
             return append_entry(
                 spark, target.log_path, table_name=target.table_name, batch_id=last.batch_id,
-                batch_ts=run_ts, operation="noop", file_day=file_day, n_source=n_source,
+                batch_ts=run_ts, operation="noop", file_day=file_day, file_name=file_name, n_source=n_source,
                 n_inserted=0, n_updated=0, n_rows=last.n_rows, previous=last,
             )
         if max_repeat > 1 and rules.mode != "new_keys":
             raise DuplicateKeyError(
                 f"{max_repeat} source rows share one key of {target.table_name}; nothing was written"
             )
-        merged = apply_changes(current, changes, target, rules, run_ts, small=n_changes <= rules.broadcast_rows)
+        merged = apply_changes(current, changes, target, rules, run_ts)
         counts = Observation()
         batch_id = last.batch_id + 1
         observed = rebalanced(merged, target.partition_by).observe(counts, *action_counts(merged))
@@ -424,7 +405,7 @@ def sync_run(
     _publish(spark, target, batch_id)
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
-        operation="merge", file_day=file_day, n_source=n_source, n_inserted=m["n_inserted"],
+        operation="merge", file_day=file_day, file_name=file_name, n_source=n_source, n_inserted=m["n_inserted"],
         n_updated=m["n_updated"], n_rows=m["n_rows"], previous=last,
     )
 
@@ -465,7 +446,7 @@ def backfill_target_column(
     logged as a ``backfill``.
     """
     last = latest_entry(spark, target.log_path, target.table_name)
-    if last is None or last.operation == DROPPED:
+    if last is None or last.operation == DROP:
         raise ValueError(f"{target.table_name} has no current batch to backfill")
     widened, added = backfill_column(read_target(spark, target, last.batch_id), name, value)
     if not added:
@@ -484,35 +465,39 @@ def _one_pass_run(
     stop_after_batch: bool,
     last: LogEntry,
     n_source: int,
+    file_name: str | None,
 ) -> LogEntry | None:
-    """``sync_run`` with ``one_pass_merge``: the merged table is persisted, counted, then written."""
+    """``sync_run`` with ``one_pass_changes``: only the changed rows are kept and counted before the write."""
     if not rules.source_keys_unique:
+        source = source.select(*compared(source, rules)).distinct()
         _, max_repeat = count_and_max_key_repeat(source, target.keys)
         if max_repeat > 1:
             raise DuplicateKeyError(f"{max_repeat} source rows share one key of {target.table_name}; nothing was written")
-    merged = rebalanced(one_pass_merge(current, source, target, rules, run_ts), target.partition_by)
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    changes = one_pass_changes(current, source, target, rules, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        m = merged.agg(*action_counts(merged)).first().asDict()
-        if m["n_inserted"] + m["n_updated"] == 0:
+        m = {k: v or 0 for k, v in changes.agg(*action_counts(changes)).first().asDict().items()}
+        if m["n_rows"] == 0:
             if stop_after_batch:
                 return None
             _publish(spark, target, last.batch_id)
             return append_entry(
                 spark, target.log_path, table_name=target.table_name, batch_id=last.batch_id,
-                batch_ts=run_ts, operation="noop", file_day=file_day, n_source=n_source,
+                batch_ts=run_ts, operation="noop", file_day=file_day, file_name=file_name, n_source=n_source,
                 n_inserted=0, n_updated=0, n_rows=last.n_rows, previous=last,
             )
         batch_id = last.batch_id + 1
-        write_batch(without_action(merged), target.root, batch_id, target.partition_by)
+        replaced = changes.where(F.col(ACTION) == UPDATE).select(*target.keys).distinct()
+        merged = current.join(replaced, list(target.keys), "left_anti").select(*current.columns).unionByName(without_action(changes))
+        write_batch(rebalanced(merged, target.partition_by), target.root, batch_id, target.partition_by)
+        m["n_rows"] = last.n_rows + m["n_inserted"]  # no row is ever deleted
     finally:
-        merged.unpersist()
+        changes.unpersist()
     if stop_after_batch:
         return None
     _publish(spark, target, batch_id)
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
-        operation="merge", file_day=file_day, n_source=n_source, n_inserted=m["n_inserted"],
+        operation="merge", file_day=file_day, file_name=file_name, n_source=n_source, n_inserted=m["n_inserted"],
         n_updated=m["n_updated"], n_rows=m["n_rows"], previous=last,
     )
 
@@ -551,3 +536,10 @@ def replay(
         )
         entries.append(last)
     return entries
+
+
+def replace_target(
+    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str
+) -> LogEntry:
+    """Make ``df`` the target's next batch, publish it, and log it as ``operation``."""
+    return _write_logged(spark, df, target, run_ts, operation, latest_entry(spark, target.log_path, target.table_name))

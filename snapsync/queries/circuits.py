@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from snapsync.plans.ingest import Rule, ingest_typed_file, quarantine
+from snapsync.plans.ingest import Rule, ingest_typed_file, ingest_validated, quarantine
 from snapsync.queries.common import read_table
-from snapsync.session import new_workspace
+from snapsync.session import literal_rows, new_workspace, utc
 from snapsync.sinks.tables import parquet_overwrite
 
 # Declared schema of the raw circuits file, bound by position.
@@ -56,3 +56,21 @@ def circuits_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{new_workspace(spark, 'quarantine')}/circuits_quarantine"
     parquet_overwrite(rows, out)
     return spark.read.parquet(out)
+
+
+RUN_LOG = (
+    "table_name string, batch_id int, batch_ts timestamp, operation string, n_read bigint, n_written bigint, n_quarantined bigint"
+)
+
+
+def circuits_ingest_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load log after ingesting the circuits file on two days: lines read, written and quarantined."""
+    ws = new_workspace(spark, "circuits-log")
+    raw = read_table(spark, tables_dir, "circuits")
+    for batch_id, run_ts in enumerate((utc(2024, 3, 25, 6), utc(2024, 3, 26, 6)), 1):
+        counts = ingest_validated(
+            raw, ["circuit_id"], circuit_rules(), CIRCUITS_KEEP, CIRCUITS_RENAMES, f"{ws}/circuits", f"{ws}/refused", run_ts
+        )
+        entry = literal_rows(spark, RUN_LOG, [("circuits", batch_id, run_ts, "write", *counts)])
+        entry.coalesce(1).write.mode("append").parquet(f"{ws}/log")
+    return spark.read.schema(RUN_LOG).parquet(f"{ws}/log")

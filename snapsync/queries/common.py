@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -78,8 +79,11 @@ def sorted_file_days(raw: DataFrame) -> list[date]:
     return sorted(r[0] for r in raw.select("file_day").distinct().collect())
 
 
+def table_version(df: DataFrame) -> str:
+    """What changes when a stored table does: its newest file's time and its number of rows."""
+    return str(df.agg(F.unix_micros(F.max("_metadata.file_modification_time")), F.count(F.lit(1))).first())
+
+
 def typed_day(typed: DataFrame, day: date) -> DataFrame:
     """One file day's typed lines without the day column."""
-    from pyspark.sql import functions as F
-
     return typed.where(F.col("file_day") == F.lit(day)).drop("file_day")

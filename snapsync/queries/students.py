@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from snapsync.functions.time import day_start_plus_hours
 from snapsync.operators.validate import line_issues, typed_lines
 from snapsync.plans.backfill import backfill_audited
+from snapsync.plans.reports import record_history
 from snapsync.plans.staging import stage_by_day
 from snapsync.plans.sync import (
     SyncRules,
@@ -27,6 +28,7 @@ from snapsync.plans.sync import (
     current_target,
     drop_target,
     read_target,
+    replace_target,
     replay,
     sync_run,
 )
@@ -39,6 +41,8 @@ from snapsync.queries.common import (
     VALUES,
     daily_run_ts,
     read_table,
+    sorted_file_days,
+    table_version,
 )
 from snapsync.session import from_micros, new_database_name, new_workspace, utc
 from snapsync.sinks.tables import provision_database
@@ -83,22 +87,29 @@ class StudentSync:
     days: DataFrame
     target: SyncTarget
     rules: SyncRules
+    calendar: list[date]
 
     def file_days(self) -> list[date]:
-        return sorted(r[0] for r in self.days.select("file_day").distinct().collect())
+        """The days of all files, also of those without any usable line."""
+        return self.calendar
 
     def source_of(self, day: date) -> DataFrame:
         return self.days.where(F.col("file_day") == F.lit(day)).drop("file_day")
 
 
 def open_student_sync(
-    spark: SparkSession, tables_dir: str, label: str, rules: SyncRules = AUDITED, target_schema=AUDITED_STUDENT
+    spark: SparkSession, tables_dir: str, label: str, rules: SyncRules = AUDITED, target_schema=AUDITED_STUDENT,
+    first_days: int | None = None,
 ) -> StudentSync:
-    """Stage the typed feed and lay out a fresh target, log and catalog database."""
+    """Stage the typed feed (or its first days) and lay out a fresh target, log and catalog database."""
+    raw = read_table(spark, tables_dir, "student_days")
+    calendar = sorted_file_days(raw)[:first_days]
+    if first_days is not None:
+        raw = raw.where(F.col("file_day").isin(calendar))
     ws = new_workspace(spark, label)
     db = new_database_name(label)
     provision_database(spark, db, f"{ws}/catalog")
-    days = stage_by_day(spark, typed_student_days(spark, tables_dir), f"{ws}/typed_days")
+    days = stage_by_day(spark, typed_lines(raw, STUDENT_FEED), f"{ws}/typed_days")
     target = SyncTarget(
         root=f"{ws}/{TARGET_TABLE}",
         log_path=f"{ws}/load_log",
@@ -108,14 +119,14 @@ def open_student_sync(
         schema=target_schema,
     )
     init_log(spark, target.log_path)
-    return StudentSync(ws, db, days, target, rules)
+    return StudentSync(ws, db, days, target, rules, calendar)
 
 
 def replay_students(
     spark: SparkSession, tables_dir: str, label: str, rules: SyncRules = AUDITED, days=None, target_schema=AUDITED_STUDENT
 ) -> StudentSync:
     sync = open_student_sync(spark, tables_dir, label, rules, target_schema)
-    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=days)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=sync.file_days() if days is None else days)
     return sync
 
 
@@ -135,8 +146,8 @@ def sync_students_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_students_two_days(spark: SparkSession, tables_dir: str, n_days: int = 2) -> DataFrame:
     """The target after only the first ``n_days`` daily loads."""
-    sync = open_student_sync(spark, tables_dir, "twodays")
-    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=sync.file_days()[:n_days])
+    sync = open_student_sync(spark, tables_dir, "twodays", first_days=n_days)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=sync.file_days())
     return final_target(spark, sync)
 
 
@@ -147,13 +158,13 @@ def sync_students_created_only(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Read-only reports over the flagship target reuse one materialised replay per
-# session and input folder, as they would read the live target in production.
+# session and input, as they would read the live target in production.
 _REPLAYS: dict[tuple[str, str, str], StudentSync] = {}
 
 
 def audited_replay(spark: SparkSession, tables_dir: str) -> StudentSync:
     """The flagship replay of this feed in this session, run once and then reused."""
-    key = (spark.sparkContext.applicationId, tables_dir, "audited")
+    key = (spark.sparkContext.applicationId, tables_dir, table_version(read_table(spark, tables_dir, "student_days")))
     sync = _REPLAYS.get(key)
     if sync is None:
         sync = replay_students(spark, tables_dir, "audited")
@@ -249,7 +260,7 @@ def sync_students_from_legacy(spark: SparkSession, tables_dir: str) -> DataFrame
     first_ts = daily_run_ts(sync.file_days()[0])
     adopt_table(spark, read_table(spark, tables_dir, "student_record_legacy"), sync.target, first_ts)
     backfill_target_column(spark, sync.target, "updated_date", F.lit(first_ts).cast("timestamp"), first_ts)
-    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=sync.file_days())
     return final_target(spark, sync)
 
 
@@ -280,7 +291,7 @@ def resume_sync_after_stop(spark: SparkSession, tables_dir: str, stop_day: date
     stop_day = days[len(days) // 2] if stop_day is None else stop_day
     replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=[d for d in days if d < stop_day])
     sync_run(spark, sync.source_of(stop_day), sync.target, sync.rules, daily_run_ts(stop_day), file_day=stop_day, stop_after_batch=True)
-    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=sync.file_days())
     return table_log(spark, sync.target.log_path, TARGET_TABLE)
 
 
@@ -311,6 +322,26 @@ def sync_student_new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_students_audited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship target rebuilt from every daily file in one pass (equal to the replay)."""
-    typed = typed_lines(read_table(spark, tables_dir, "student_days"), STUDENT_FEED)
-    out = backfill_audited(typed, ["id"], VALUES, lambda d: day_start_plus_hours(d, 30))
+    raw = read_table(spark, tables_dir, "student_days")
+    out = backfill_audited(typed_lines(raw, STUDENT_FEED), ["id"], VALUES, lambda d: day_start_plus_hours(d, 30), days=raw)
     return out.select(*AUDITED_STUDENT.fieldNames())
+
+
+def student_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each student record with the days it was valid."""
+    return record_history(typed_student_days(spark, tables_dir), "id", VALUES)
+
+
+def undo_student_load(spark: SparkSession, tables_dir: str, faulty_day: date = date(2024, 3, 20)) -> DataFrame:
+    """Take one faulty day's load back out of the target, as if its file had never come.
+
+    The target is rebuilt from the other days in one pass, published, and
+    logged as an ``undo``.
+    """
+    sync = replay_students(spark, tables_dir, "undo")
+    others = sync.days.where(F.col("file_day") != F.lit(faulty_day))
+    kept = read_table(spark, tables_dir, "student_days").where(F.col("file_day") != F.lit(faulty_day))
+    target = backfill_audited(others, ["id"], VALUES, lambda d: day_start_plus_hours(d, 30), days=kept)
+    undone_at = daily_run_ts(sync.file_days()[-1]) + timedelta(hours=1)
+    replace_target(spark, target.select(*AUDITED_STUDENT.fieldNames()), sync.target, undone_at, "undo")
+    return final_target(spark, sync)

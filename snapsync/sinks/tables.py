@@ -98,6 +98,11 @@ def point_table_at(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     stays intact as history.
     """
     if spark.catalog.tableExists(table):
+        known = spark.table(table).columns
+        new = [f for f in spark.read.format(fmt).load(path).schema.fields if f.name not in known]
+        if new:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:

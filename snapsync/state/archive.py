@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from snapsync.state.loadlog import read_log
+from snapsync.state.loadlog import DROP, read_log, since_drop
 from snapsync.session import from_micros
 
 BATCH_COL = "batch_id"
@@ -82,15 +82,18 @@ def batch_as_of(spark: SparkSession, log_path: str, table_name: str, as_of: date
     """The batch of the newest load at or before ``as_of`` (inclusive).
 
     A time after the last load gives the latest batch; a time before the
-    first load is an error, as there was no table then.
+    first load is an error, as there was no table then.  A drop ends a table:
+    its earlier batches can't be reached any more.
     """
-    log = read_log(spark, log_path).where(F.col("table_name") == table_name)
+    log = since_drop(read_log(spark, log_path).where(F.col("table_name") == table_name))
     row = (
         log.where(F.col("batch_ts") <= F.lit(as_of).cast("timestamp"))
         .orderBy(F.col("batch_ts").desc(), F.col("seq").desc())
-        .select(BATCH_COL)
+        .select(BATCH_COL, "operation")
         .first()
     )
+    if row is not None and row.operation == DROP:
+        raise AsOfError(f"{table_name} was dropped before {as_of}")
     if row is None:
         first = log.agg(F.unix_micros(F.min("batch_ts")).alias("us")).first()
         when = "never loaded" if first is None or first.us is None else f"first loaded at {from_micros(first.us)}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from snapsync.session import from_micros, literal_rows
 
+DROP = "drop"  # the operation of a row that ends a table
 LOG_COLUMNS = (
     "table_name",
     "file_day",
@@ -32,7 +33,7 @@ LOG_COLUMNS = (
 # orders entries even when two runs carry the same batch_ts.
 LOG_SCHEMA = (
     "table_name string, file_day date, batch_id int, batch_ts timestamp, operation string, "
-    "n_source bigint, n_inserted bigint, n_updated bigint, n_rows bigint, seq bigint"
+    "n_source bigint, n_inserted bigint, n_updated bigint, n_rows bigint, seq bigint, file_name string"
 )
 
 
@@ -48,6 +49,7 @@ class LogEntry:
     n_updated: int | None
     n_rows: int | None
     seq: int
+    file_name: str | None = None
 
 
 def init_log(spark: SparkSession, log_path: str) -> None:
@@ -79,11 +81,19 @@ def entries_by_seq(spark: SparkSession, log_path: str, table_name: str, seqs) ->
     )
 
 
-def latest_entry(spark: SparkSession, log_path: str, table_name: str) -> LogEntry | None:
-    """The newest log row of a table, or None if it was never loaded."""
+def latest_entry(
+    spark: SparkSession, log_path: str, table_name: str, file_name: str | None = None, batch_ts: datetime | None = None
+) -> LogEntry | None:
+    """The newest log row of a table, or None if it was never loaded.
+
+    With ``file_name`` and ``batch_ts``, the row of that file's own load: what
+    tells a retried load from a new file of the same name or day.
+    """
+    rows = read_log(spark, log_path).where(F.col("table_name") == table_name)
+    if file_name is not None:
+        rows = rows.where((F.col("file_name") == file_name) & (F.col("batch_ts") == F.lit(batch_ts).cast("timestamp")))
     rows = (
-        read_log(spark, log_path)
-        .where(F.col("table_name") == table_name)
+        rows
         .orderBy(F.col("seq").desc())
         .limit(1)
         .withColumn("batch_ts", F.unix_micros("batch_ts"))
@@ -97,10 +107,10 @@ def latest_entry(spark: SparkSession, log_path: str, table_name: str) -> LogEntr
 
 
 def logged_file_days(spark: SparkSession, log_path: str, table_name: str) -> set[date]:
-    """File days that already have a log row (bounded by the number of runs)."""
+    """File days loaded since the table was last dropped (bounded by the number of runs)."""
     rows = (
-        read_log(spark, log_path)
-        .where((F.col("table_name") == table_name) & F.col("file_day").isNotNull())
+        since_drop(read_log(spark, log_path).where(F.col("table_name") == table_name))
+        .where(F.col("file_day").isNotNull() & (F.col("operation") != DROP))
         .select("file_day")
         .distinct()
         .collect()
@@ -108,6 +118,12 @@ def logged_file_days(spark: SparkSession, log_path: str, table_name: str) -> set
     return {r.file_day for r in rows}
 
 
+def since_drop(log: DataFrame) -> DataFrame:
+    """One table's log rows from its newest drop on; what came before belongs to a table that is gone."""
+    dropped = log.where(F.col("operation") == DROP).agg(F.max("seq")).first()[0]
+    return log if dropped is None else log.where(F.col("seq") >= dropped)
+
+
 def append_entry(
     spark: SparkSession,
     log_path: str,
@@ -122,16 +138,18 @@ def append_entry(
     n_updated: int | None = None,
     n_rows: int | None = None,
     previous: LogEntry | None = None,
+    file_name: str | None = None,
 ) -> LogEntry:
     """Append one log row; this is the last step of a successful load."""
     entry = LogEntry(
         table_name, file_day, batch_id, batch_ts, operation,
         n_source, n_inserted, n_updated, n_rows,
         (previous.seq + 1) if previous else _next_seq(spark, log_path, table_name),
+        file_name,
     )
     row = (
         entry.table_name, entry.file_day, entry.batch_id, entry.batch_ts, entry.operation,
-        entry.n_source, entry.n_inserted, entry.n_updated, entry.n_rows, entry.seq,
+        entry.n_source, entry.n_inserted, entry.n_updated, entry.n_rows, entry.seq, entry.file_name,
     )
     literal_rows(spark, LOG_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(log_path)
     return entry
@@ -146,7 +164,7 @@ def load_history(spark: SparkSession, log_path: str, table_name: str) -> DataFra
     """One row per write to the table (runs that found nothing to change are left out)."""
     return (
         read_log(spark, log_path)
-        .where((F.col("table_name") == table_name) & (F.col("operation") != "noop"))
+        .where((F.col("table_name") == table_name) & ~F.col("operation").isin("noop", DROP))
         .select("batch_id", "batch_ts", "operation", "n_rows")
     )
 
