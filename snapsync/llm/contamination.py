@@ -42,7 +42,7 @@ _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 class Templates:
     """Template words of many texts, the words they stand for, and each text's first word."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, names: bool = True):
         data, offsets = ta.text_bytes(texts)
         starts, ends, first = ta.word_spans(data, offsets, _IN_WORD)
         lowered = ta.text_bytes(pc.utf8_lower(texts))  # the same words, perhaps of other lengths
@@ -56,7 +56,8 @@ class Templates:
             number = (initial >= ord("0")) & (initial <= ord("9"))
             small = np.concatenate([[0], np.cumsum((data >= ord("a")) & (data <= ord("z")))])
             capitalised = (initial >= ord("A")) & (initial <= ord("Z")) & (small[ends] > small[starts])
-            kinds[inner & capitalised] = NAME
+            if names:
+                kinds[inner & capitalised] = NAME
             kinds[inner & np.r_[False, number[:-1]] & np.isin(self.words, _unit_values())] = UNIT
             kinds[number] = NUMBER
         self.slots = kinds > 0
@@ -86,10 +87,13 @@ class Benchmark:
     def __init__(self, ids: list, texts: list[str | None]):
         self.ids = ids
         self.items = Templates(pa.array(texts, pa.string()))
-        values, at, item = self.items.windows()
-        order = np.argsort(values, kind="stable")
-        self.values, self.at, self.item = values[order], at[order], item[order]
-        self.sizes = np.bincount(item, minlength=len(ids))
+        template = self.items.windows()
+        self.sizes = np.bincount(template[2], minlength=len(ids))
+        # In a document all in capitals no name can be told, so names also count as the words they are.
+        plain = Templates(pa.array(texts, pa.string()), names=False).windows()
+        windows = {w for part in (template, plain) for w in zip(*(a.tolist() for a in part))}
+        values, at, item = zip(*sorted(windows)) if windows else ((), (), ())
+        self.values, self.at, self.item = np.array(values, np.uint64), np.array(at, np.int64), np.array(item, np.int64)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str]]:
         """Text, item, number of shared windows and kind of every leak."""
