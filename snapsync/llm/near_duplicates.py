@@ -26,7 +26,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapsync.llm import text_arrays as ta
@@ -38,6 +38,7 @@ SPARE_SEGMENTS = 1.25
 TILE_DOCS = 1000
 TILE_ELEMENTS = 1_000_000
 BITS = 1024
+KEY_BITS = np.uint64((1 << 48) - 1)  # a chance match of keys costs one more comparison, no link
 
 
 @lru_cache
@@ -58,6 +59,8 @@ def segment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     smaller one of a pair on the next level has keys there too.
     """
     keys = []
+    if not len(elements):
+        return np.zeros(0, np.uint64)
     levels = _levels(percent)
     level = next(i for i, (size, _, _) in enumerate(levels) if len(elements) <= size)
     last = level + (len(elements) * 100 / percent > levels[level][0])
@@ -160,23 +163,35 @@ def _pairs(group: pa.RecordBatch, pairs: list[tuple[int, int]]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([ids.take(pa.array([p[k] for p in pairs], pa.int64())) for k in (0, 1)], ["a", "b"])
 
 
-def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, digest, bitmap and segment keys of every document's set."""
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """Size, digest and bitmap of every document's set."""
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for batch in batches for p in ta.pieces(batch, "text")):
             sets = ta.shingle_sets(piece.column("text"), words)
             digests = [[int(ta.mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
-            keys = [segment_keys(s, percent).view(np.int64) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64())]
                 + [pa.array(d, pa.int64()) for d in digests]
-                + [pa.array(list(bitmaps(sets).view(np.int64)), pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n", "d1", "d2", "bits", "keys"],
+                + [pa.array(list(bitmaps(sets).view(np.int64)), pa.list_(pa.int64()))],
+                ["doc_id", "n", "d1", "d2", "bits"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(keyed, f"doc_id {kind}, n long, d1 long, d2 long, bits array<long>, keys array<long>")
+    return docs.mapInArrow(described, f"doc_id {kind}, n long, d1 long, d2 long, bits array<long>")
+
+
+def _keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row (doc_id, key) per segment key of every document's set; they are never stored as a whole."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (p for batch in batches for p in ta.pieces(batch, "text")):
+            keys = [segment_keys(s, percent) for s in ta.shingle_sets(piece.column("text"), words)]
+            owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            short = (np.concatenate(keys) & KEY_BITS).view(np.int64)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(owner)), pa.array(short)], ["doc_id", "key"])
+
+    return docs.mapInArrow(keyed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long")
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -219,7 +234,7 @@ def _links(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return keyed.repartition("tile").sortWithinPartitions("tile").mapInArrow(compared, f"a {kind}, b {kind}")
 
 
-def _families(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> DataFrame:
     """Smallest id (``component``) of each family with more than one set.
 
     First, every set is paired with one other set of each segment it shares.
@@ -227,18 +242,16 @@ def _families(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     families are then looked at pair by pair.
     """
     spark = sets.sparkSession
-    keys = sets.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
-    shared.where("a <> b").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    keys.join(shared.where("n > 2").select("key", "a"), "key").write.parquet(f"{folder}/members")
+    same = Window.partitionBy("key")
+    ends = keys.select("key", "doc_id", F.min("doc_id").over(same).alias("a"), F.max("doc_id").over(same).alias("b"))
+    ends.where("a <> b").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "n", "bits")])
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, k: t + k)
     common = F.floor((F.col("n_a") + F.col("n_b") - differ) / 2)
     first = (
-        shared.select("a", "b").unionByName(members.select("a", F.col("doc_id").alias("b"))).where("a <> b").distinct()
+        members.select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
         .join(side("a"), F.col("a") == F.col("doc_id_a")).join(side("b"), F.col("b") == F.col("doc_id_b"))
         .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
         .select("a", "b")
@@ -270,13 +283,15 @@ def near_duplicates(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     folder = new_workspace(spark, "near-duplicates")
-    _sets(texts, words, percent).write.parquet(f"{folder}/sets")
+    _sets(texts, words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     full = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("rep"))
-    distinct = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    families = _families(distinct, percent, folder)
+    reps = classes.select(F.col("rep").alias("doc_id"))
+    distinct = full.join(reps, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keys = _keys(texts.join(reps, "doc_id", "left_semi"), words, percent)
+    families = _families(distinct, keys, percent, folder)
 
     members = full.select("doc_id", "n").distinct().join(families.withColumnsRenamed({"id": "doc_id", "component": "family"}), "doc_id")
     _tiles(members, percent).write.parquet(f"{folder}/tiles")
