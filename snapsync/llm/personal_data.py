@@ -174,12 +174,18 @@ def _plausible(kind: str, found: str) -> bool:
 
 
 def learn_personal_data(docs: DataFrame, training_docs: int = 500, text_col: str = "text") -> Tagger | None:
-    """Train on the documents with digits or @ whose hash is smallest, at most ``training_docs`` of them."""
-    sample = (
-        docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9]{2}") & (F.length("text") < 20_000))
-        .orderBy(F.xxhash64("text")).limit(training_docs).collect()
+    """Train on the different texts with digits or @ whose hash is smallest, at most ``training_docs`` of them.
+
+    The hashes are chosen first, so that no more than these texts reach the driver.
+    """
+    texts = (
+        docs.select(F.col(text_col).alias("text"))
+        .where(F.col("text").rlike("@|[0-9]{2}") & (F.length("text") < 20_000))
+        .withColumn("hash", F.xxhash64("text"))
     )
-    return train_tagger([r[0] for r in sample])
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(training_docs).agg(F.max("hash")).first()[0]
+    sample = texts.where(F.col("hash") <= chosen).groupBy("hash").agg(F.min("text").alias("text")) if chosen is not None else None
+    return train_tagger([r["text"] for r in sample.orderBy("hash").collect()] if sample else [])
 
 
 def find_personal_data(
