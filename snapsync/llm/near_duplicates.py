@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, log
+from math import ceil, log, log2
 
 import numpy as np
 import pyarrow as pa
@@ -78,23 +78,51 @@ def segment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, which hash values modulo the number of bits its elements have."""
-    bits = np.zeros((len(sets), BITS), bool)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    if len(owner):
-        bits[owner, (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def signature_bits(sizes: np.ndarray) -> np.ndarray:
+    """Number of bits of the bitmap of a set: a power of two that grows with the set, so that none fills up."""
+    return np.maximum(BITS, np.left_shift(1, np.frexp(sizes * 3 // 4)[1].astype(np.int64)))
 
 
-def may_link(a: int, others: np.ndarray, bitmap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Those of the other sets whose largest possible overlap with set ``a`` is enough.
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """Which hash values modulo the number of bits an odd number of elements has."""
+    bits = int(signature_bits(np.array(len(elements))))
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool)).view(np.uint64)
 
-    Each bit that differs stands for at least one element that only one of two sets has.
+
+class Signatures:
+    """Bitmaps of sets in order of size.
+
+    Each bit that differs stands for at least one element that only one of two
+    sets has.  A bitmap twice as long as another is folded in half first, which
+    gives the bitmap that the set would have with half the bits.
     """
-    differ = np.bitwise_count(bitmap[others] ^ bitmap[a]).sum(1, dtype=np.int64)
-    common = (sizes[a] + sizes[others] - differ) // 2
-    return others[100 * common >= percent * (sizes[a] + sizes[others] - common)]
+
+    def __init__(self, sizes: np.ndarray, words: np.ndarray, percent: int):
+        self.sizes, self.percent = sizes, percent
+        self.last = np.searchsorted(sizes, sizes * 100 // percent, "right")  # larger sets can't be similar
+        self.width = signature_bits(sizes) // 64
+        start = np.r_[0, np.cumsum(self.width)]
+        self.folded: dict[int, tuple[int, np.ndarray]] = {}
+        classes = np.r_[np.flatnonzero(np.r_[True, np.diff(self.width) > 0]), len(sizes)]
+        for k, first in enumerate(classes[:-1]):
+            width, end, parts = self.width[first], self.last[classes[k + 1] - 1], []
+            for a, b in zip(classes[k:-1], np.minimum(classes[k + 1 :], end)):
+                if a < b:
+                    part = words[start[a] : start[b]].reshape(b - a, -1, width)
+                    parts.append(np.bitwise_xor.reduce(part, axis=1))
+            self.folded[int(width)] = int(first), np.concatenate(parts)
+
+    def may_link(self, i: int, component: np.ndarray) -> np.ndarray:
+        """Later sets of other components whose largest possible overlap with set ``i`` is enough."""
+        others = i + 1 + np.flatnonzero(component[i + 1 : self.last[i]] != component[i])
+        if not len(others):
+            return others
+        first, rows = self.folded[int(self.width[i])]
+        differ = np.bitwise_count(rows[others - first] ^ rows[i - first]).sum(1, dtype=np.int64)
+        both = self.sizes[i] + self.sizes[others]
+        common = (both - differ) // 2
+        return others[100 * common >= self.percent * (both - common)]
 
 
 def link_tile(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -104,13 +132,11 @@ def link_tile(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     sizes = sizes[order]
     bounds = np.r_[0, np.cumsum(sizes)]
     flat, number = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    bitmap = bitmaps([sets[i] for i in order])
+    signatures = Signatures(sizes, np.concatenate([bitmap(sets[i]) for i in order]), percent)
     component, marked, links = np.arange(len(sets)), np.zeros(len(flat), bool), []
     enough = lambda common, i, j: 100 * common >= percent * (sizes[i] + sizes[j] - common)
     for i in range(len(sets) - 1):
-        last = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-        others = i + 1 + np.flatnonzero(component[i + 1 : last] != component[i])
-        others = may_link(i, others, bitmap, sizes, percent)
+        others = signatures.may_link(i, component)
         if not len(others):
             continue
         mine = number[bounds[i] : bounds[i + 1]]
@@ -126,18 +152,18 @@ def link_tile(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def gather(sizes: np.ndarray, bitmap: np.ndarray, family: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs that join all sets between which the bitmaps allow a link, and which aren't in one family yet."""
-    order = np.argsort(sizes, kind="stable")
-    sizes, bitmap = sizes[order], bitmap[order]
-    family, pairs = np.unique(family[order], return_inverse=True)[1], []
+def gather(sizes: np.ndarray, words: np.ndarray, family: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that join all sets between which the bitmaps allow a link, and which aren't in one family yet.
+
+    Sets come in order of size, with all their bitmaps in one array.
+    """
+    signatures, pairs = Signatures(sizes, words, percent), []
+    family = np.unique(family, return_inverse=True)[1]
     for i in range(len(sizes) - 1):
-        last = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-        others = i + 1 + np.flatnonzero(family[i + 1 : last] != family[i])
-        for j in may_link(i, others, bitmap, sizes, percent).tolist() if len(others) else ():
+        for j in signatures.may_link(i, family).tolist():
             if family[i] != family[j]:
                 family[family == family[j]] = family[i]
-                pairs.append((int(order[i]), int(order[j])))
+                pairs.append((i, j))
     return pairs
 
 
@@ -173,7 +199,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64())]
                 + [pa.array(d, pa.int64()) for d in digests]
-                + [pa.array(list(bitmaps(sets).view(np.int64)), pa.list_(pa.int64()))],
+                + [pa.array([bitmap(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n", "d1", "d2", "bits"],
             )
 
@@ -248,11 +274,18 @@ def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> Da
     members = spark.read.parquet(f"{folder}/members")
 
     side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "n", "bits")])
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, k: t + k)
+    a_shorter = F.size("bits_a") <= F.size("bits_b")
+    short, long = F.when(a_shorter, F.col("bits_a")).otherwise(F.col("bits_b")), F.when(a_shorter, F.col("bits_b")).otherwise(F.col("bits_a"))
+    for _ in range(ceil(log2(100 / percent))):
+        half = (F.size(long) / 2).cast("int")
+        folded = F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        long = F.when(F.size(long) > F.size(short), folded).otherwise(long)
+    differ = F.aggregate(F.zip_with(short, long, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, k: t + k)
     common = F.floor((F.col("n_a") + F.col("n_b") - differ) / 2)
     first = (
         members.select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
         .join(side("a"), F.col("a") == F.col("doc_id_a")).join(side("b"), F.col("b") == F.col("doc_id_b"))
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
         .select("a", "b")
     )
@@ -265,14 +298,14 @@ def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> Da
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "key"):
-            bitmap = group.column("bits").flatten().to_numpy().view(np.uint64).reshape(group.num_rows, -1)
+            words = group.column("bits").flatten().to_numpy().view(np.uint64)
             family = group.column("family").dictionary_encode().indices.to_numpy()
-            pairs = gather(group.column("n").to_numpy(), bitmap, family, percent)
+            pairs = gather(group.column("n").to_numpy(), words, family, percent)
             if pairs:
                 yield _pairs(group, pairs)
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    second = rows.repartition("key").sortWithinPartitions("key").mapInArrow(gathered, f"a {kind}, b {kind}")
+    second = rows.repartition("key").sortWithinPartitions("key", "n").mapInArrow(gathered, f"a {kind}, b {kind}")
     return connected_components(first.unionByName(second))
 
 
