@@ -97,6 +97,32 @@ def test_segments_miss_no_pair():
                     assert keys[0] & keys[1]
 
 
+def test_links_of_long_sets(spark):
+    """Sets whose bitmaps differ in length, and unrelated ones, against brute force; texts are made up for the test."""
+    random, sets = np.random.default_rng(1), []
+    for size in (3, 50, 1360, 1400, 2800):
+        base = random.integers(0, 2**63, size).astype(np.uint64)
+        sets += [np.unique(base[random.random(size) < share]) for share in (1, 0.97, 0.9, 0.8, 0.6)]
+    sets = sorted((s for s in sets if len(s)), key=len)
+    similar = lambda a, b: 100 * (k := len(np.intersect1d(a, b))) >= 80 * (len(a) + len(b) - k)
+    wanted = {i: i for i in range(len(sets))}
+    for i in range(len(sets)):
+        for j in range(i):
+            if similar(sets[i], sets[j]) and wanted[i] != wanted[j]:
+                low, high = sorted((wanted[i], wanted[j]))
+                wanted.update({k: low for k, v in wanted.items() if v == high})
+    found = {i: i for i in range(len(sets))}
+    for i, j in near_duplicates.link_tile(sets, 80):
+        low, high = sorted((found[i], found[j]))
+        found.update({k: low for k, v in found.items() if v == high})
+    assert found == wanted
+
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(1, " ".join(words[:1340])), (2, " ".join(words[:1400])), (3, " ".join(words[1400:2900])), (4, " ".join(words[1400:2700]))]
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
