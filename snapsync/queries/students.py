@@ -9,7 +9,7 @@ published as a catalog table after every load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from snapsync.functions.time import day_start_plus_hours
 from snapsync.operators.validate import line_issues, typed_lines
 from snapsync.plans.backfill import backfill_audited
+from snapsync.plans.deliveries import current_lines
 from snapsync.plans.reports import record_history
 from snapsync.plans.staging import stage_by_day
 from snapsync.plans.sync import (
@@ -106,10 +107,17 @@ def open_student_sync(
     calendar = sorted_file_days(raw)[:first_days]
     if first_days is not None:
         raw = raw.where(F.col("file_day").isin(calendar))
+    return stage_student_sync(spark, typed_lines(raw, STUDENT_FEED), calendar, label, rules, target_schema)
+
+
+def stage_student_sync(
+    spark: SparkSession, typed: DataFrame, calendar: list[date], label: str, rules: SyncRules, target_schema=AUDITED_STUDENT
+) -> StudentSync:
+    """Stage typed days and lay out a fresh target, log and catalog database."""
     ws = new_workspace(spark, label)
     db = new_database_name(label)
     provision_database(spark, db, f"{ws}/catalog")
-    days = stage_by_day(spark, typed_lines(raw, STUDENT_FEED), f"{ws}/typed_days")
+    days = stage_by_day(spark, typed, f"{ws}/typed_days")
     target = SyncTarget(
         root=f"{ws}/{TARGET_TABLE}",
         log_path=f"{ws}/load_log",
@@ -151,6 +159,24 @@ def sync_students_two_days(spark: SparkSession, tables_dir: str, n_days: int = 2
     return final_target(spark, sync)
 
 
+def sync_student_deliveries(spark: SparkSession, tables_dir: str, campus_since: date = date(2024, 4, 4)) -> DataFrame:
+    """The audited target of a feed delivered in parts, with corrections and, from one day on, a new column.
+
+    Of several files for one part of a day only the newest counts.  Files from
+    ``campus_since`` on have the column campus, which the target then gains.
+    """
+    lines = current_lines(read_table(spark, tables_dir, "student_deliveries"))
+    feed = replace(STUDENT_FEED, columns=(*BUSINESS, "campus"), text=(*STUDENT_FEED.text, "campus"))
+    has_campus = F.col("file_day") >= F.lit(campus_since)
+    typed = typed_lines(lines.withColumn("campus", F.when(has_campus, F.col("campus"))), feed)
+    calendar = sorted_file_days(lines)
+    sync = stage_student_sync(spark, typed, calendar, "deliveries", replace(AUDITED, compare=feed.columns))
+    before = [d for d in calendar if d < campus_since]
+    replay(spark, sync.days.drop("campus"), sync.target, sync.rules, daily_run_ts, days=before)
+    replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=calendar)
+    return final_target(spark, sync)
+
+
 def sync_students_created_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay where inserted rows get only a created stamp; updated stays NULL until a change."""
     sync = replay_students(spark, tables_dir, "createdonly", CREATED_ONLY)

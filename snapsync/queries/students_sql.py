@@ -7,6 +7,8 @@ with Spark; the tests run both and compare.  Replays are stated in closed
 form: a student's final row follows from the sequence of its appearances.
 """
 
+import re
+
 # Typed lines: trimmed text, strict dates and integers, distinct lines per
 # file day, keys with conflicting lines in a file left out.
 TYPED_LINES_CTE = r"""
@@ -132,6 +134,26 @@ SYNC_STUDENTS_CREATED_ONLY = "WITH " + audited_replay_cte(DAILY_RUNS, inserts_st
 SELECT {TARGET_COLUMNS} FROM audited_target
 """
 
+
+
+def _with_campus(sql: str) -> str:
+    """The same statement for a feed with one more text column, treated like department."""
+    lines = r"\n( *(?:NULLIF|OR lag|arg_max)\(.*department.*)"
+    sql = re.sub(lines, lambda m: m[0] + "\n" + m[1].replace("department", "campus"), sql)
+    return sql.replace("r.department,", "r.department, r.campus,")
+
+
+# Of several files for one part of a day, the newest counts; the day landed with the newest of these.
+SYNC_STUDENT_DELIVERIES = """WITH newest AS (
+  SELECT file_day, part_no, max(landed_at) AS landed_at FROM student_deliveries GROUP BY ALL
+),
+student_days AS (
+  SELECT d.* REPLACE ((SELECT max(n.landed_at) FROM newest n WHERE n.file_day = d.file_day) AS landed_at)
+  FROM student_deliveries d SEMI JOIN newest USING (file_day, part_no, landed_at)
+),""" + _with_campus(audited_replay_cte(DAILY_RUNS)) + f"""
+SELECT {TARGET_COLUMNS}, campus FROM audited_target
+"""
+
 PUBLISH_STUDENT_RECORD = SYNC_STUDENTS_AUDITED
 QUERY_TARGET_BY_PATH = SYNC_STUDENTS_AUDITED
 

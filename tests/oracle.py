@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("student_days", "student_record_legacy", "circuits", "run_state", "customer", "nation")
+TABLES = ("student_days", "student_record_legacy", "student_deliveries", "circuits", "run_state", "customer", "nation")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
