@@ -3,7 +3,9 @@
 1.  Documents with the same set are one class; one of them stands for it.
 2.  Two sets within the wanted similarity differ in few elements.  Each set is
     cut into more segments, by hash value, than two such sets can have
-    differences, so at least one segment is the same in both.  Of sets that
+    differences, so some segments are the same in both.  As there are more of
+    these than needed, each set leaves out those of its segments that most
+    other sets have, such as parts of well-known passages.  Of sets that still
     share a segment, those are gathered into families whose bitmaps of hashed
     elements allow a link.  All links lie within families.
 3.  A family is compared in tiles.  Its sets are banded by size, since similar
@@ -52,15 +54,18 @@ def _levels(percent: int) -> list[tuple[float, int, int]]:
     return out
 
 
-def segment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set such that any two different sets within the similarity share one.
+def segment_keys(elements: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a sorted set such that any two different sets within the similarity share one, and each key's spare.
 
     A pair is compared on the level of its larger set, so a set that may be the
-    smaller one of a pair on the next level has keys there too.
+    smaller one of a pair on the next level has keys there too.  A level's spare
+    is how many more keys than one the set shares there with every similar set.
+    If each set leaves out its spare number of keys, the last ones in an order
+    that holds for all sets, similar sets still share the first one in common.
     """
-    keys = []
+    keys, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     if not len(elements):
-        return np.zeros(0, np.uint64)
+        return keys[0], spares[0]
     levels = _levels(percent)
     level = next(i for i, (size, _, _) in enumerate(levels) if len(elements) <= size)
     last = level + (len(elements) * 100 / percent > levels[level][0])
@@ -71,11 +76,13 @@ def segment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
         segment = (elements >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
         content, place = np.add.reduceat(ta.mix(elements), starts), segment[starts]
-        if segments - len(starts) >= segments - differences:  # the segment in common may be an empty one
+        spare = len(starts) - differences - 1
+        if spare < 0:  # the segment in common may be an empty one
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), place)
             content, place = np.r_[content, np.zeros(len(empty), np.uint64)], np.r_[place, empty]
         keys.append(ta.mix(content + ta.mix(place + np.uint64(at << 40))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        spares.append(np.full(len(content), max(spare, 0), np.int32))
+    return np.concatenate(keys), np.concatenate(spares)
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -182,16 +189,28 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row (doc_id, key) per segment key of every document's set; they are never stored as a whole."""
+    """One row (doc_id, key, spare) per segment key of every document's set; they are never stored as a whole."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for batch in batches for p in ta.pieces(batch, "text")):
-            keys = [segment_keys(s, percent) for s in ta.shingle_sets(piece.column("text"), words)]
+            keys, spares = zip(*[segment_keys(s, percent) for s in ta.shingle_sets(piece.column("text"), words)])
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             short = (np.concatenate(keys) & KEY_BITS).view(np.int64)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(owner)), pa.array(short)], ["doc_id", "key"])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id").take(pa.array(owner)), pa.array(short), pa.array(np.concatenate(spares))],
+                ["doc_id", "key", "spare"],
+            )
+
+    return docs.mapInArrow(keyed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, spare int")
+
 
-    return docs.mapInArrow(keyed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long")
+def _telling_keys(keys: DataFrame, folder: str) -> DataFrame:
+    """Keys that several documents share, without each document's most frequent ones as far as it can spare them."""
+    owners = F.count("*").over(Window.partitionBy("key")).alias("owners")
+    keys.select("key", "doc_id", "spare", owners).where("owners > 1").write.parquet(f"{folder}/shared")
+    place = F.row_number().over(Window.partitionBy("doc_id", "spare").orderBy(F.desc("owners"), F.desc("key")))
+    shared = keys.sparkSession.read.parquet(f"{folder}/shared")
+    return shared.withColumn("place", place).where("place > spare").select("key", "doc_id")
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -243,7 +262,7 @@ def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> Da
     """
     spark = sets.sparkSession
     same = Window.partitionBy("key")
-    ends = keys.select("key", "doc_id", F.min("doc_id").over(same).alias("a"), F.max("doc_id").over(same).alias("b"))
+    ends = _telling_keys(keys, folder).select("key", "doc_id", F.min("doc_id").over(same).alias("a"), F.max("doc_id").over(same).alias("b"))
     ends.where("a <> b").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 

@@ -93,8 +93,14 @@ def test_segments_miss_no_pair():
                 drop = rng.integers(0, size * (100 - percent) // 100 + 1)
                 b = a[drop:]
                 if drop and 100 * len(b) >= percent * len(a):
-                    keys = [set(near_duplicates.segment_keys(s, percent).tolist()) for s in (a, b)]
-                    assert keys[0] & keys[1]
+                    left = []
+                    for keys, spares in (near_duplicates.segment_keys(s, percent) for s in (a, b)):
+                        kept = set()
+                        for spare in set(spares.tolist()):
+                            order = sorted((k % 1009, k) for k, s in zip(keys.tolist(), spares.tolist()) if s == spare)
+                            kept |= {k for _, k in order[: len(order) - spare]}
+                        left.append(kept)
+                    assert left[0] & left[1]
 
 
 def test_links_of_long_sets(spark):
