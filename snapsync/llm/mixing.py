@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.session import new_workspace
+
 OTHERS = "(others)"
 NONE = "(none)"
 
@@ -92,13 +94,16 @@ def mix_to_targets(
     topic = F.col(topic_col) if topic_col else text_shape(text_col)
     tokens = F.greatest(F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")), F.lit(1))
     label = lambda c: F.coalesce(c.cast("string"), F.lit(NONE))
-    rows = docs.select(
+    described = docs.select(
         F.col(id_col).alias("doc_id"),
         label(F.col(source_col)).alias("source"),
         label(F.col(lang_col)).alias("lang"),
         label(topic).alias("topic"),
         tokens.cast("long").alias("tokens"),
     )
+    folder = new_workspace(docs.sparkSession, "mixture")
+    described.write.parquet(folder)  # small rows, so that the texts are searched only once
+    rows = docs.sparkSession.read.parquet(folder)
     cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).persist()
     kept_apart = {
         m: [r[0] for r in cells.groupBy(m).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), m).limit(categories).collect()]
