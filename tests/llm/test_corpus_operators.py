@@ -212,10 +212,31 @@ def test_licences(spark):
     text = "Some plain words here.\nReleased under the MIT License.\nThe general idea is free.\nAll rights reserved."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     model = licenses.LicenceModel([f"{a} {b} of the work is here." for a in ("this", "that", "my") for b in ("part", "end", "rest")] * 20)
-    found = licenses.find_licences(docs, model).orderBy("sentence_no").collect()
+    found = licenses.find_licences(docs, model).orderBy("paragraph_no").collect()
     assert [(r.doc_id, r.family) for r in found] == [(1, "mit"), (1, "all rights reserved")]
 
 
+def test_licence_paragraphs(spark):
+    """Standard texts with wrapped lines, a notice inside a paragraph, and a licence without a notice of its own."""
+    mit = (
+        "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, '
+        "copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, subject to the following conditions:\n\n"
+        "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."
+    )
+    texts = [
+        mit,
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+        "It was a part of the work and the rest is here. This file is licensed under the Apache\nLicense, Version 2.0. That is the end of my part.",
+        "You may use this tool under the terms of the Harbour Community Licence.",  # a licence made up for the test
+        "The rest of the work is here, and that is the end of it.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = licenses.LicenceModel([f"{a} {b} of the work is here." for a in ("this", "that", "my") for b in ("part", "end", "rest")] * 20)
+    found = [(r.doc_id, r.family) for r in licenses.find_licences(docs, model).orderBy("doc_id", "paragraph_no").collect()]
+    assert found == [(0, "mit")] * 3 + [(1, "mozilla"), (2, "apache"), (3, "unknown")]
+
+
 def test_personal_data(spark):
     # addresses and numbers made up for this test
     text = "ask bob@mail.example.org, 10.20.30.40 or 300.1.1.1, 4539 1488 0343 6467, +1 (555) 010-9999."
