@@ -6,7 +6,8 @@ placeholders.  Windows of eight template words are looked up by hash.  Where a
 document and an item share enough windows, their placeholders are compared: one
 value of the item must always stand for one value of the document, and the
 other way round.  Equal values throughout make a ``verbatim`` leak, consistent
-other values a ``changed`` one, and anything else is no leak.
+other values a ``changed`` one.  So do inconsistent values, if enough of the
+windows are the same word for word; otherwise they are no leak.
 
 The benchmark is a set of queries: it is applied to all documents in blocks of
 bounded size, so it may be of any length.  Items shorter than a window and NULL
@@ -131,7 +132,15 @@ class Benchmark:
         if (ours == theirs).all():
             return "verbatim"
         pairs = len(np.unique(np.stack([ours, theirs]), axis=1).T)
-        return "changed" if pairs == len(np.unique(ours)) == len(np.unique(theirs)) else None
+        if pairs == len(np.unique(ours)) == len(np.unique(theirs)):
+            return "changed"
+        places = np.arange(WINDOW)
+        same = (docs.words[here[:, None] + places] == self.items.words[there[:, None] + places]).all(1).sum()
+        return "changed" if same >= min(LEAST_WINDOWS, self.sizes[self.item_of(there[0])]) else None
+
+    def item_of(self, word: int) -> int:
+        """The item in which a word stands."""
+        return int(np.searchsorted(self.items.first, word, "right")) - 1
 
 
 def find_leaks(

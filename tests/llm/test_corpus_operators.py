@@ -189,7 +189,8 @@ def test_leaks():
     texts = {
         "x. " + item.upper(): "verbatim",
         item.replace("12", "30").replace("Smith", "Brown"): "changed",
-        item.replace("12", "30", 1): None,  # one number stands for two
+        item.replace("12", "30", 1): "changed",  # one number stands for two, but most is the same word for word
+        item.replace("12", "30", 1).replace("5", "8").replace("Jones", "Brown"): None,
         "nothing of the kind": None,
         None: None,
     }
