@@ -2,7 +2,10 @@
 
 Benchmark items and documents are rewritten as templates: numbers, names
 (capitalised words inside a sentence, but for text all in capitals) and units after a number become typed
-placeholders.  Windows of eight template words are looked up by hash.  Where a
+placeholders.  A number with its separators is one placeholder, and so are
+neighbouring capitalised words, so that other values don't move the words after
+them.  Texts are also compared with names as the words they are, since in a text
+all in capitals no name can be told.  Windows of eight template words are looked up by hash.  Where a
 document and an item share enough windows, their placeholders are compared: one
 value of the item must always stand for one value of the document, and the
 other way round.  Equal values throughout make a ``verbatim`` leak, consistent
@@ -61,6 +64,24 @@ class Templates:
                 kinds[inner & capitalised] = NAME
             kinds[inner & np.r_[False, number[:-1]] & np.isin(self.words, _unit_values())] = UNIT
             kinds[number] = NUMBER
+            parts = np.r_[False, starts[1:] == ends[:-1] + 1]
+            parts[first[:-1][first[:-1] < len(starts)]] = False
+            between, before = data[np.maximum(starts - 1, 0)], np.r_[0, np.arange(len(starts) - 1)]
+            if names:  # a sentence's first word may belong to the name after it
+                of_name = parts & (between == ord(" ")) & (kinds == NAME) & capitalised[before] & (kinds[before] != UNIT)
+                kinds[before[of_name]] = NAME
+                of_number = parts & np.isin(between, list(b".,")) & number & number[before]
+                self._join(of_name | of_number, kinds, first)
+                return
+        self._join(np.zeros(len(starts), bool), kinds, first)
+
+    def _join(self, joined: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> None:
+        """Make one word of each word and the joined ones after it."""
+        heads = np.flatnonzero(~joined)
+        if len(heads) < len(joined):
+            place = (np.arange(len(joined)) - heads[np.cumsum(~joined) - 1]).astype(np.uint64)
+            self.words = np.add.reduceat(np.where(joined, ta.mix(self.words + place), self.words), heads)
+            kinds, first = kinds[heads], np.searchsorted(heads, first)
         self.slots = kinds > 0
         self.template = np.where(self.slots, kinds, self.words)
         self.first = first
@@ -83,28 +104,41 @@ def _unit_values() -> np.ndarray:
 
 
 class Benchmark:
-    """One block of benchmark items, with its windows sorted by value."""
+    """One block of benchmark items, as templates with and without placeholders for names."""
 
     def __init__(self, ids: list, texts: list[str | None]):
         self.ids = ids
-        self.items = Templates(pa.array(texts, pa.string()))
-        template = self.items.windows()
-        self.sizes = np.bincount(template[2], minlength=len(ids))
-        # In a document all in capitals no name can be told, so names also count as the words they are.
-        plain = Templates(pa.array(texts, pa.string()), names=False).windows()
-        windows = {w for part in (template, plain) for w in zip(*(a.tolist() for a in part))}
-        values, at, item = zip(*sorted(windows)) if windows else ((), (), ())
-        self.values, self.at, self.item = np.array(values, np.uint64), np.array(at, np.int64), np.array(item, np.int64)
+        self.views = [View(pa.array(texts, pa.string()), names) for names in (True, False)]
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str]]:
         """Text, item, number of shared windows and kind of every leak."""
-        docs = Templates(texts)
+        found, plain = (view.leaks(texts) for view in self.views)
+        for pair, (shared, kind) in plain.items():
+            if pair not in found or kind == found[pair][1] and shared > found[pair][0]:
+                found[pair] = (shared, kind)
+        for (doc, item), (shared, kind) in found.items():
+            yield doc, item, shared, kind
+
+
+class View:
+    """Templates of benchmark items, with their windows sorted by value."""
+
+    def __init__(self, texts: pa.Array, names: bool):
+        self.names, self.items = names, Templates(texts, names)
+        values, at, item = self.items.windows()
+        self.sizes = np.bincount(item, minlength=len(texts))
+        order = np.lexsort((item, at, values))
+        self.values, self.at, self.item = values[order], at[order], item[order]
+
+    def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, str]]:
+        """Number of shared windows and kind for every text and item it contains."""
+        docs = Templates(texts, self.names)
         values, at, text = docs.windows()
         low = np.searchsorted(self.values, values)
         met = np.flatnonzero(low < len(self.values))
         met = met[self.values[low[met]] == values[met]]
         if not len(met):
-            return
+            return {}
         low, high = low[met], np.searchsorted(self.values, values[met], "right")
         times = high - low
         here = np.repeat(met, times)
@@ -121,8 +155,7 @@ class Benchmark:
             kind = self._compare(docs, here[a:b], there[a:b])
             if kind and (doc, item) not in found or kind and found[doc, item][0] < b - a:
                 found[doc, item] = (int(b - a), kind)
-        for (doc, item), (shared, kind) in found.items():
-            yield doc, item, shared, kind
+        return found
 
     def _compare(self, docs: Templates, here: np.ndarray, there: np.ndarray) -> str | None:
         """Compare what the placeholders of aligned windows stand for."""

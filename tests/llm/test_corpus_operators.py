@@ -198,6 +198,15 @@ def test_leaks():
     assert {doc: kind for doc, _, _, kind in found} == {i: k for i, k in enumerate(texts.values()) if k}
 
 
+def test_leaks_with_longer_values():
+    """Numbers with separators and names of several words in place of short ones."""
+    item = "If a shop sells 950 red pens to Tom for 3 coins each, how many are left?"
+    other = item.replace("950", "1,250").replace("Tom", "Mary Ann").replace("3", "3.50")
+    benchmark = contamination.Benchmark([7], [item])
+    found = benchmark.leaks(pa.array([other, item, item.upper(), "So: " + other, None], pa.string()))
+    assert sorted((doc, kind) for doc, _, _, kind in found) == [(0, "changed"), (1, "verbatim"), (2, "verbatim"), (3, "changed")]
+
+
 def test_mixture(docs, empty, rows):
     amounts, group = np.array([10.0, 30, 40, 20]), (np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]))
     wanted = (np.array([0.5, 0.5]), np.array([0.3, 0.7]))
