@@ -4,6 +4,7 @@ Fixed patterns find the well-formed ones.  A character tagger (bidirectional
 LSTM with a CRF) finds those written in other ways, such as ``name @ host.org``
 or a phone number without its plus sign.  It is trained on spans that the
 patterns find in a bounded sample of the corpus, also rewritten in such ways.
+The sample has texts with each kind and texts with none, however rare they are.
 
 Every one of these kinds has a digit or an @, so the tagger reads the stretches
 around those characters.  Long stretches are read in overlapping windows; each
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.llm.tagger import PADDING, Tagger, character_classes
+from snapsync.session import new_workspace
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE, CONTEXT = 64, 32, 24
@@ -126,7 +128,11 @@ def train_tagger(texts: list[str], most: int = 3000, seed: int = 3) -> Tagger |
     x, y = (np.concatenate(v) if v else np.zeros((0, WINDOW), np.int64) for v in (x, y))
     if not y.any():
         return None
-    chosen = random.permutation(len(x))[:most]
+    # half of the windows hold spans, of each kind as many; rare ones are repeated
+    held = [np.flatnonzero(((y == 1 + 2 * k) | (y == 2 + 2 * k)).any(1)) for k in range(len(KINDS))]
+    held, bare = [h for h in held if len(h)], np.flatnonzero(~y.any(1))
+    shares = [(h, most // 2 // len(held)) for h in held] + [(bare, most // 2)] * (len(bare) > 0)
+    chosen = random.permutation(np.concatenate([np.resize(random.permutation(h), n) for h, n in shares]))
     tagger = Tagger(1 + 2 * len(KINDS))
     tagger.fit(x[chosen], y[chosen])
     return tagger
@@ -174,18 +180,33 @@ def _plausible(kind: str, found: str) -> bool:
 
 
 def learn_personal_data(docs: DataFrame, training_docs: int = 500, text_col: str = "text") -> Tagger | None:
-    """Train on the different texts with digits or @ whose hash is smallest, at most ``training_docs`` of them.
+    """Train on at most ``training_docs`` different texts: equal shares for each kind the patterns find, and for none.
 
-    The hashes are chosen first, so that no more than these texts reach the driver.
+    Of each share, those texts are taken whose hash is smallest.  The hashes are
+    chosen first, so that no more than these texts reach the driver.
     """
+    spark = docs.sparkSession
     texts = (
         docs.select(F.col(text_col).alias("text"))
         .where(F.col("text").rlike("@|[0-9]{2}") & (F.length("text") < 20_000))
         .withColumn("hash", F.xxhash64("text"))
     )
-    chosen = texts.select("hash").distinct().orderBy("hash").limit(training_docs).agg(F.max("hash")).first()[0]
-    sample = texts.where(F.col("hash") <= chosen).groupBy("hash").agg(F.min("text").alias("text")) if chosen is not None else None
-    return train_tagger([r["text"] for r in sample.orderBy("hash").collect()] if sample else [])
+
+    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted({s[0] for s in pattern_spans(t)}) or [""] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(found, pa.list_(pa.string()))], ["hash", "kinds"])
+
+    folder = new_workspace(spark, "personal-data")
+    texts.mapInArrow(kinds, "hash long, kinds array<string>").write.parquet(folder)
+    known, share = spark.read.parquet(folder), max(1, training_docs // (len(KINDS) + 1))
+    chosen = {
+        r["hash"]
+        for kind in (*KINDS, "")
+        for r in known.where(F.array_contains("kinds", kind)).select("hash").distinct().orderBy("hash").limit(share).collect()
+    }
+    sample = texts.where(F.col("hash").isin(sorted(chosen))).groupBy("hash").agg(F.min("text").alias("text"))
+    return train_tagger([r["text"] for r in sample.orderBy("hash").collect()])
 
 
 def find_personal_data(

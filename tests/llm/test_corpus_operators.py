@@ -260,6 +260,16 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(docs, None).count() == 4
 
 
+def test_rare_personal_data_is_learned(spark):
+    """One address, made up for the test, among many texts with years and prices."""
+    texts = [f"In {1500 + i} it cost {i + 10} coins." for i in range(400)] + ["write to ann@mail.example.org today"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    tagger = personal_data.learn_personal_data(docs, training_docs=5)
+    assert tagger is not None
+    seen = personal_data.tagged_spans(["write to bob @ mail.example.org today", texts[7]], tagger)
+    assert [s[0] for s in seen[0]] == ["email"] and not seen[1]
+
+
 def test_tagger_gradients():
     rng = np.random.default_rng(0)
     tagger = Tagger(3, hidden=4)
