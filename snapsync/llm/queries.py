@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from snapsync.llm import exact_duplicates as exact
 from snapsync.llm import contamination, languages, licenses, mixing, sharding
 from snapsync.llm import near_duplicates as near
+from snapsync.llm import nearest_vectors as nearest
 from snapsync.llm import personal_data as pii
 from snapsync.llm import repeated_passages as passages
+from snapsync.llm import token_alignment as alignment
 from snapsync.llm import token_counts as tokens
 
 
@@ -88,3 +90,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(sure), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    aligned = alignment.align_tokens(_documents(spark, tables_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return nearest.nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
