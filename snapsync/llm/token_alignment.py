@@ -16,6 +16,7 @@ byte, have no tokens.  Rows that repeat an id are texts of their own.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,7 +38,12 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-KNOWN_PARTS = 200_000  # parts of texts remembered by a worker before it starts afresh
+NOT_LATIN = re.compile("[^\x00-\u024f]")
+# How the byte-level vocabulary splits texts before it merges bytes.
+BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+MANY_LINKS = 10_000  # within one group: then equal ids are counted before they are paired
+PIECE_BYTES = 1 << 20
+KNOWN_PARTS = 100_000  # parts of texts remembered by a worker before it starts afresh
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -47,8 +53,9 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
-def _tallied(group: np.ndarray, ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tallied(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct ids of each group, in group order, with how often each occurs there."""
+    width = int(ids.max(initial=0)) + 1
     keys, count = np.unique(group * width + ids, return_counts=True)
     return keys // width, keys % width, count
 
@@ -59,6 +66,7 @@ class Aligner:
     def __init__(self, byte_rules: str, piece_model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_str(byte_rules)
@@ -71,6 +79,11 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
             raise ValueError("the piece vocabulary has pieces that go on behind a space")
+        # Merges have the order of their ids, which a faster encoder can use.  It is asked for
+        # Latin text only, as the two know different versions of all other scripts.
+        special = {t["content"] for t in json.loads(byte_rules)["added_tokens"]}
+        ranks = {a_bytes[i]: i for token, i in self.a.get_vocab().items() if token not in special}
+        self.latin = Encoding("latin", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.b_bytes = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
@@ -81,83 +94,108 @@ class Aligner:
                 id_of[piece] = i
         self.same = np.array([id_of.get(t, -1) for t in a_bytes], np.int64)
         self.lone_space = self.b.piece_to_id(SPACE)
-        self._forget()
-
-    def _forget(self) -> None:
+        marked = lambda size, marks: [f"{i}{mark}" for mark in marks for i in range(size)]
+        self.written = marked(len(self.a_size), ",|") + marked(len(self.b_size), ",;")
         self.known: dict[str, int] = {}
         self.listed: list[str] = []
         self.counts = np.zeros((0, 4), np.int64)
         self.whole = np.zeros(0, bool)
+        self.uses = np.zeros(0, np.int64)
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pair, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _forget(self) -> None:
+        """Keep only the parts used most, at most half of what a worker may remember."""
+        kept = np.argsort(-self.uses, kind="stable")[: KNOWN_PARTS // 2]
+        kept = np.sort(kept[self.uses[kept] > 1])
+        place = dict(zip(kept.tolist(), range(len(kept))))
+        self.known = {part: place[row] for part, row in self.known.items() if row in place}
+        self.listed = [self.listed[row] for row in kept.tolist()]
+        links = ragged(self.first[kept], self.size[kept])
+        self.pair, self.times = self.pair[links], self.times[links]
+        self.counts, self.whole, self.uses, self.size = self.counts[kept], self.whole[kept], self.uses[kept] // 2, self.size[kept]
+        self.first = np.cumsum(self.size) - self.size
+
     def parts(self, text: str) -> list[str]:
         """A text's parts, each without the space it begins with."""
         if text[:1] == " " or SPACE_AFTER_SPACE.search(text):
             return [part[1:] for part in CUT.split(" " + text)]
         return text.split(" ")
 
+    def _byte_tokens(self, texts: list[str]) -> list[list[int]]:
+        found = [self.latin(t) if t.isascii() or not NOT_LATIN.search(t) else None for t in texts]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, tokens in zip(others, self.a.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
+            found[i] = tokens.ids
+        return found
+
     def learn(self, parts: list[str]) -> None:
         """Tokenize and align new parts."""
         texts = [" " + p for p in parts]
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b = [ids if p else [self.lone_space] for p, ids in zip(parts, self.b.encode(parts, num_threads=1))]
-        whole = [b"".join(map(self.b_bytes.__getitem__, ids)) == t.encode() for ids, t in zip(b, texts)]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, whole)] for side in (a, b))
+        whole = np.ones(len(parts), bool)
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(b))) != "".join(texts).encode():
+            whole = np.array([b"".join(map(self.b_bytes.__getitem__, ids)) == t.encode() for ids, t in zip(b, texts)])
+        a, b = ([ids if ok else [] for ids, ok in zip(side, whole)] for side in (self._byte_tokens(texts), b))
 
         n_a, n_b = (np.fromiter(map(len, side), np.int64, len(parts)) for side in (a, b))
-        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in ((a, n_a), (b, n_b)))
         end_a, end_b = np.cumsum(self.a_size[ids_a]), np.cumsum(self.b_size[ids_b])
-        ends = np.intersect1d(end_a, end_b)
+        ends = end_b[np.isin(end_b, end_a, assume_unique=True, kind="table")]
         in_a, in_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
         owner = np.zeros(len(ends), np.int64)  # the part of each group
         owner[in_a] = np.repeat(np.arange(len(parts)), n_a)
-
-        group_a, id_a, times_a = _tallied(in_a, ids_a, len(self.a_size))
-        group_b, id_b, times_b = _tallied(in_b, ids_b, len(self.b_size))
-        others = np.bincount(group_b, minlength=len(ends))  # distinct ids of B in each group
-        row_a = np.repeat(np.arange(len(group_a)), others[group_a])
-        row_b = ragged((np.cumsum(others) - others)[group_a], others[group_a])
-        times = times_a[row_a] * times_b[row_b]
-        part = owner[group_a[row_a]]
+        written = self._written(ids_a, ids_b, in_a, in_b, n_a + n_b)
+
+        times_a, times_b = np.ones(len(ids_a), np.int64), np.ones(len(ids_b), np.int64)
+        others = np.bincount(in_b, minlength=len(ends))  # ids of B in each group
+        if len(ends) and (others * np.bincount(in_a, minlength=len(ends))).max() > MANY_LINKS:
+            (in_a, ids_a, times_a), (in_b, ids_b, times_b) = _tallied(in_a, ids_a), _tallied(in_b, ids_b)
+            others = np.bincount(in_b, minlength=len(ends))
+        row_a = np.repeat(np.arange(len(in_a)), others[in_a])
+        row_b = ragged((np.cumsum(others) - others)[in_a], others[in_a])
+        times, part = times_a[row_a] * times_b[row_b], owner[in_a[row_a]]
         links = np.bincount(part, minlength=len(parts))
         n_links = np.zeros(len(parts), np.int64)
         np.add.at(n_links, part, times)
 
         self.known.update(zip(parts, range(len(self.listed), len(self.listed) + len(parts))))
-        self.listed += self._listings(ids_a, ids_b, in_a, in_b, n_a + n_b)
+        self.listed += written
         n_groups = np.bincount(owner, minlength=len(parts))
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links], 1)])
         self.whole = np.concatenate([self.whole, whole])
+        self.uses = np.concatenate([self.uses, np.zeros(len(parts), np.int64)])
         self.first = np.concatenate([self.first, len(self.pair) + np.cumsum(links) - links])
         self.size = np.concatenate([self.size, links])
-        self.pair = np.concatenate([self.pair, id_a[row_a] * len(self.b_size) + id_b[row_b]])
+        self.pair = np.concatenate([self.pair, ids_a[row_a] * len(self.b_size) + ids_b[row_b]])
         self.times = np.concatenate([self.times, times])
 
-    @staticmethod
-    def _listings(ids_a, ids_b, in_a, in_b, sizes) -> list[str]:
+    def _written(self, ids_a, ids_b, in_a, in_b, sizes) -> list[str]:
         """The groups of each part as text: ids of A, a bar, ids of B, a semicolon."""
         side = np.concatenate([2 * in_a, 2 * in_b + 1])
         order = np.argsort(side, kind="stable")
-        side, ids = side[order], np.concatenate([ids_a, ids_b])[order]
+        side = side[order]
         last = np.ones(len(side), bool)
         last[:-1] = side[1:] != side[:-1]
-        mark = np.where(last, 1 + side % 2, 0)
-        tokens = [f"{i}{',|;'[m]}" for i, m in zip(ids.tolist(), mark.tolist())]
+        first_b = 2 * len(self.a_size)
+        text = np.concatenate([ids_a, first_b + ids_b])[order]
+        text += last * np.where(text < first_b, len(self.a_size), len(self.b_size))
+        tokens = list(map(self.written.__getitem__, text.tolist()))
         bounds = [0, *np.cumsum(sizes).tolist()]
         return ["".join(tokens[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """Counts, groups and links of each text."""
         parts = [self.parts(t) if t else [] for t in texts]
-        new = set(chain.from_iterable(parts))
+        new = set(chain.from_iterable(parts)).difference(self.known)
         if len(self.known) + len(new) > KNOWN_PARTS:
             self._forget()
-        new.difference_update(self.known)
+            new = set(chain.from_iterable(parts)).difference(self.known)
         if new:
             self.learn(list(new))
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, sizes.sum())
+        self.uses += np.bincount(rows, minlength=len(self.uses))
         doc = np.repeat(np.arange(len(texts)), sizes)
         broken = np.bincount(doc[~self.whole[rows]], minlength=len(texts)) > 0
         rows, doc = rows[~broken[doc]], doc[~broken[doc]]
@@ -218,7 +256,7 @@ def align_tokens(
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for piece in (p for batch in batches for p in ta.pieces(batch, "text")):
+        for piece in (p for batch in batches for p in ta.pieces(batch, "text", PIECE_BYTES)):
             columns = aligner.align(piece.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns.values()], ["doc_id", *columns])
 
