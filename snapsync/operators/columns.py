@@ -11,6 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, DataType, DoubleType, IntegerType, LongType, ShortType, StructField, StructType
+
+# Number types in the order in which one can take over the values of another.
+WIDENING = (ByteType(), ShortType(), IntegerType(), LongType(), DoubleType())
 
 
 def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
@@ -62,6 +66,26 @@ def backfill_column(df: DataFrame, name: str, value: Column) -> tuple[DataFrame,
     return df.withColumn(name, value), True
 
 
+def wider_type(old: DataType, new: DataType) -> DataType:
+    """The type that holds numbers of both types; other types stay as they are."""
+    both = old in WIDENING and new in WIDENING
+    return max(old, new, key=WIDENING.index) if both else old
+
+
+def widen_columns(df: DataFrame, schema: StructType) -> DataFrame:
+    """Cast the number columns that ``schema`` has with a wider type."""
+    wider = {f.name: wider_type(df.schema[f.name].dataType, f.dataType) for f in schema.fields if f.name in df.columns}
+    casts = {c: F.col(c).cast(t) for c, t in wider.items() if t != df.schema[c].dataType}
+    return df.withColumns(casts) if casts else df
+
+
+def merged_schema(old: StructType, new: StructType) -> StructType:
+    """Old columns in their order, with the wider of two number types, followed by columns only the new data has."""
+    types = {f.name: f.dataType for f in new.fields}
+    kept = [StructField(f.name, wider_type(f.dataType, types.get(f.name, f.dataType)), f.nullable) for f in old.fields]
+    return StructType([*kept, *[f for f in new.fields if f.name not in old.fieldNames()]])
+
+
 def align_to_schema(df: DataFrame, schema) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types; missing ones are NULL."""
     have = set(df.columns)

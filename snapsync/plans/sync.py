@@ -9,6 +9,9 @@ One call of ``sync_run`` is one scheduled load:
 5. publish the current batch over the catalog table, and
 6. append the load-log row, last.
 
+A run whose snapshot has the same fingerprint as the one applied last skips steps
+2 to 4 without reading the target.
+
 Until step 6 the previous batch stays the current one, so a load that stops
 midway is invisible and a retry overwrites its unlogged batch folder.  This
 assumes one writer per target; it is not a transaction protocol, and the
@@ -41,7 +44,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapsync.operators.columns import backfill_column, init_audit_columns
+from snapsync.operators.columns import backfill_column, init_audit_columns, merged_schema, widen_columns
 from snapsync.operators.diff import diff_columns, diff_rows
 from snapsync.operators.joins import new_keys
 from snapsync.operators.upsert import (
@@ -58,7 +61,7 @@ from snapsync.operators.upsert import (
     upsert_columns,
     without_action,
 )
-from snapsync.sinks.tables import drop_table, merged_schema, point_table_at, publish_table
+from snapsync.sinks.tables import drop_table, point_table_at, publish_table
 from snapsync.state.archive import batch_path, read_batch, rebalanced, write_batch
 from snapsync.state.loadlog import DROP, LogEntry, append_entry, latest_entry, logged_file_days
 
@@ -229,8 +232,22 @@ def compared(source: DataFrame, rules: SyncRules) -> list[str]:
     return [c for c in rules.compare if c in source.columns] if rules.compare else source.columns
 
 
+def fingerprint(source: DataFrame, rules: SyncRules) -> Column:
+    """An aggregate that tells whether two snapshots hold the same lines, in whatever order.
+
+    NULL for rules under which a second application of a snapshot could change the target.
+    """
+    if rules.mode in ("all_rows", "new_keys"):
+        return F.lit(None).cast("string")
+    columns = [F.col(c) for c in compared(source, rules)]
+    total = F.sum(F.xxhash64(F.lit(1), *columns).cast("decimal(38,0)"))
+    types = ",".join(f"{c} {source.schema[c].dataType.simpleString()}" for c in compared(source, rules))
+    return F.concat_ws("/", F.lit(f"{rules.mode}({types})"), F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns)), total)
+
+
 def grown(current: DataFrame, source: DataFrame, rules: SyncRules) -> DataFrame:
-    """The target with the source's new columns, NULL in all rows it already has."""
+    """The target with the source's new columns, NULL in all rows it already has, and its wider number types."""
+    current = widen_columns(current, source.select(*compared(source, rules)).schema)
     types = {f.name: f.dataType for f in source.schema.fields}
     new = [c for c in compared(source, rules) if c not in current.columns]
     return current.withColumns({c: F.lit(None).cast(types[c]) for c in new}) if new else current
@@ -331,6 +348,7 @@ def sync_run(
     last: LogEntry | None | bool = True,
     n_source: int | None = None,
     file_name: str | None = None,
+    source_print: str | None = None,
 ) -> LogEntry | None:
     """Apply one snapshot to the target, publish it, and log the load.
 
@@ -340,8 +358,8 @@ def sync_run(
     before publishing and logging, as an interrupted run would; the next
     run then redoes it.  ``last`` is the target's newest log entry when the
     caller already holds it (a replay loop); by default it is read from the
-    log.  ``n_source`` is the source's row count when the caller already
-    knows it.  Returns the appended log entry (None if stopped).
+    log.  ``n_source`` and ``source_print`` are the source's row count and
+    ``fingerprint`` when the caller already knows them.  Returns the appended log entry (None if stopped).
     """
     if last is True:
         last = latest_entry(spark, target.log_path, target.table_name)
@@ -353,7 +371,10 @@ def sync_run(
         batch_id = 1 if last is None else last.batch_id + 1
         first = rebalanced(initial_target(source, rules, run_ts), target.partition_by)
         obs = Observation()
-        write_batch(first.observe(obs, F.count(F.lit(1)).alias("n")), target.root, batch_id, target.partition_by)
+        print_of_first = fingerprint(source, rules) if source_print is None else F.first(F.lit(source_print))
+        write_batch(
+            first.observe(obs, F.count(F.lit(1)).alias("n"), print_of_first.alias("print")), target.root, batch_id, target.partition_by
+        )
         if stop_after_batch:
             return None
         m = _observed(obs)
@@ -362,14 +383,31 @@ def sync_run(
         return append_entry(
             spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
             operation="write", file_day=file_day, file_name=file_name, n_source=n, n_inserted=n, n_updated=0, n_rows=n,
-            previous=last,
+            previous=last, fingerprint=m["print"] if m else None,
+        )
+
+    if n_source is None or source_print is None:
+        n_source, source_print = source.agg(F.count(F.lit(1)), fingerprint(source, rules)).first()
+    logged = dict(file_day=file_day, file_name=file_name, n_source=n_source, previous=last, fingerprint=source_print)
+
+    def nothing_changed() -> LogEntry | None:
+        if stop_after_batch:
+            return None
+        _publish(spark, target, last.batch_id)
+        return append_entry(
+            spark, target.log_path, table_name=target.table_name, batch_id=last.batch_id, batch_ts=run_ts,
+            operation="noop", n_inserted=0, n_updated=0, n_rows=last.n_rows, **logged,
         )
 
-    current = grown(read_target(spark, target, last.batch_id), source, rules)
-    if n_source is None:
-        n_source = source.count()
+    if source_print is not None and source_print == last.fingerprint:
+        return nothing_changed()
+    stored = read_target(spark, target, last.batch_id)
+    current = grown(stored, source, rules)
+    retyped = any(current.schema[f.name].dataType != f.dataType for f in stored.schema.fields)
     if rules.strategy == "one_pass":
-        return _one_pass_run(spark, source, current, target, rules, run_ts, file_day, stop_after_batch, last, n_source, file_name)
+        return _one_pass_run(
+            spark, source, current, target, rules, run_ts, stop_after_batch, last, logged, None if retyped else nothing_changed
+        )
     changes = change_set(source, current, target, rules)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -377,15 +415,8 @@ def sync_run(
             n_changes, max_repeat = changes.count(), 1
         else:
             n_changes, max_repeat = count_and_max_key_repeat(changes, target.keys)
-        if n_changes == 0:
-            if stop_after_batch:
-                return None
-            _publish(spark, target, last.batch_id)
-            return append_entry(
-                spark, target.log_path, table_name=target.table_name, batch_id=last.batch_id,
-                batch_ts=run_ts, operation="noop", file_day=file_day, file_name=file_name, n_source=n_source,
-                n_inserted=0, n_updated=0, n_rows=last.n_rows, previous=last,
-            )
+        if n_changes == 0 and not retyped:
+            return nothing_changed()
         if max_repeat > 1 and rules.mode != "new_keys":
             raise DuplicateKeyError(
                 f"{max_repeat} source rows share one key of {target.table_name}; nothing was written"
@@ -405,13 +436,12 @@ def sync_run(
     _publish(spark, target, batch_id)
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
-        operation="merge", file_day=file_day, file_name=file_name, n_source=n_source, n_inserted=m["n_inserted"],
-        n_updated=m["n_updated"], n_rows=m["n_rows"], previous=last,
+        operation="merge", n_inserted=m["n_inserted"], n_updated=m["n_updated"], n_rows=m["n_rows"], **logged,
     )
 
 
 def _write_logged(
-    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str, last: LogEntry | None
+    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str, last: LogEntry | None, **file
 ) -> LogEntry:
     batch_id = 1 if last is None else last.batch_id + 1
     obs = Observation()
@@ -422,7 +452,7 @@ def _write_logged(
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
         operation=operation, n_source=n, n_inserted=n if last is None else 0, n_updated=0, n_rows=n,
-        previous=last,
+        previous=last, **file,
     )
 
 
@@ -461,13 +491,15 @@ def _one_pass_run(
     target: SyncTarget,
     rules: SyncRules,
     run_ts: datetime,
-    file_day: date | None,
     stop_after_batch: bool,
     last: LogEntry,
-    n_source: int,
-    file_name: str | None,
+    logged: dict,
+    nothing_changed: Callable[[], LogEntry | None] | None,
 ) -> LogEntry | None:
-    """``sync_run`` with ``one_pass_changes``: only the changed rows are kept and counted before the write."""
+    """``sync_run`` with ``one_pass_changes``: only the changed rows are kept and counted before the write.
+
+    Without ``nothing_changed`` the target is written in any case, since its types have.
+    """
     if not rules.source_keys_unique:
         source = source.select(*compared(source, rules)).distinct()
         _, max_repeat = count_and_max_key_repeat(source, target.keys)
@@ -476,15 +508,8 @@ def _one_pass_run(
     changes = one_pass_changes(current, source, target, rules, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         m = {k: v or 0 for k, v in changes.agg(*action_counts(changes)).first().asDict().items()}
-        if m["n_rows"] == 0:
-            if stop_after_batch:
-                return None
-            _publish(spark, target, last.batch_id)
-            return append_entry(
-                spark, target.log_path, table_name=target.table_name, batch_id=last.batch_id,
-                batch_ts=run_ts, operation="noop", file_day=file_day, file_name=file_name, n_source=n_source,
-                n_inserted=0, n_updated=0, n_rows=last.n_rows, previous=last,
-            )
+        if m["n_rows"] == 0 and nothing_changed:
+            return nothing_changed()
         batch_id = last.batch_id + 1
         replaced = changes.where(F.col(ACTION) == UPDATE).select(*target.keys).distinct()
         merged = current.join(replaced, list(target.keys), "left_anti").select(*current.columns).unionByName(without_action(changes))
@@ -497,8 +522,7 @@ def _one_pass_run(
     _publish(spark, target, batch_id)
     return append_entry(
         spark, target.log_path, table_name=target.table_name, batch_id=batch_id, batch_ts=run_ts,
-        operation="merge", file_day=file_day, file_name=file_name, n_source=n_source, n_inserted=m["n_inserted"],
-        n_updated=m["n_updated"], n_rows=m["n_rows"], previous=last,
+        operation="merge", n_inserted=m["n_inserted"], n_updated=m["n_updated"], n_rows=m["n_rows"], **logged,
     )
 
 
@@ -520,10 +544,11 @@ def replay(
     again after an interrupted replay finishes the work without running any
     day twice.
     """
-    # One small aggregate gives every day's row count (one row per day).
-    sizes = {r[0]: r[1] for r in snapshots.groupBy(day_col).count().collect()}
+    # One small aggregate gives every day's row count and fingerprint (one row per day).
+    prints = fingerprint(snapshots.drop(day_col), rules)
+    known = {r[0]: r[1:] for r in snapshots.groupBy(day_col).agg(F.count(F.lit(1)), prints).collect()}
     if days is None:
-        days = list(sizes)
+        days = list(known)
     done = logged_file_days(spark, target.log_path, target.table_name)
     last = latest_entry(spark, target.log_path, target.table_name)
     entries = []
@@ -531,15 +556,17 @@ def replay(
         if day in done:
             continue
         source = snapshots.where(F.col(day_col) == F.lit(day)).drop(day_col)
+        n, source_print = known.get(day, (0, None))
         last = sync_run(
-            spark, source, target, rules, run_ts_of(day), file_day=day, last=last, n_source=sizes.get(day, 0)
+            spark, source, target, rules, run_ts_of(day), file_day=day, last=last, n_source=n, source_print=source_print
         )
         entries.append(last)
     return entries
 
 
 def replace_target(
-    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str
+    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str, **file
 ) -> LogEntry:
-    """Make ``df`` the target's next batch, publish it, and log it as ``operation``."""
-    return _write_logged(spark, df, target, run_ts, operation, latest_entry(spark, target.log_path, target.table_name))
+    """Make ``df`` the target's next batch, publish it, and log it as ``operation``, with the file it belongs to."""
+    last = latest_entry(spark, target.log_path, target.table_name)
+    return _write_logged(spark, df, target, run_ts, operation, last, **file)

@@ -48,7 +48,7 @@ from snapsync.queries.common import (
 from snapsync.session import from_micros, new_database_name, new_workspace, utc
 from snapsync.sinks.tables import provision_database
 from snapsync.state.archive import batch_as_of, batch_path
-from snapsync.state.loadlog import LogEntry, entries_by_seq, init_log, latest_entry, table_log
+from snapsync.state.loadlog import UNDO, LogEntry, entries_by_seq, init_log, latest_entry, table_log
 from snapsync.state.loadlog import load_history as history_of
 from snapsync.state.loadlog import loads_since as log_since
 from snapsync.state.watermark import parse_run_state
@@ -334,7 +334,7 @@ def drop_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_student_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay upserting the business columns only, without audit stamps."""
     sync = replay_students(
-        spark, tables_dir, "columns", SyncRules(mode="columns", compare=BUSINESS, source_keys_unique=True),
+        spark, tables_dir, "columns", SyncRules(mode="columns", compare=BUSINESS, source_keys_unique=True, strategy="one_pass"),
         target_schema=TYPED_STUDENT,
     )
     return final_target(spark, sync)
@@ -362,12 +362,12 @@ def undo_student_load(spark: SparkSession, tables_dir: str, faulty_day: date = d
     """Take one faulty day's load back out of the target, as if its file had never come.
 
     The target is rebuilt from the other days in one pass, published, and
-    logged as an ``undo``.
+    logged as an ``undo``; the day can then be loaded again.
     """
     sync = replay_students(spark, tables_dir, "undo")
     others = sync.days.where(F.col("file_day") != F.lit(faulty_day))
     kept = read_table(spark, tables_dir, "student_days").where(F.col("file_day") != F.lit(faulty_day))
     target = backfill_audited(others, ["id"], VALUES, lambda d: day_start_plus_hours(d, 30), days=kept)
     undone_at = daily_run_ts(sync.file_days()[-1]) + timedelta(hours=1)
-    replace_target(spark, target.select(*AUDITED_STUDENT.fieldNames()), sync.target, undone_at, "undo")
+    replace_target(spark, target.select(*AUDITED_STUDENT.fieldNames()), sync.target, undone_at, UNDO, file_day=faulty_day)
     return final_target(spark, sync)

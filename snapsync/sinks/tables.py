@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapsync.operators.columns import align_to_schema
+from snapsync.operators.columns import align_to_schema, merged_schema
 
 
 class SelfOverwriteError(ValueError):
@@ -61,17 +61,11 @@ def partitioned_table_append(df: DataFrame, table: str, path: str, partition_by:
     df.hint("rebalance", *partition_by).write.mode("append").format("parquet").partitionBy(*partition_by).option("path", path).saveAsTable(table)
 
 
-def merged_schema(old: StructType, new: StructType) -> StructType:
-    """Old columns in their order, followed by columns only the new data has."""
-    names = set(old.fieldNames())
-    return StructType([*old.fields, *[f for f in new.fields if f.name not in names]])
-
-
 def overwrite_merge_schema(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace all rows of catalog table ``table``; its schema only grows.
 
     Columns the table had but the new data lacks stay, all NULL; new columns
-    are added at the end.  Only the old schema is read, never its rows.
+    are added at the end, and number columns take the wider type.  Only the old schema is read, never its rows.
     """
     if spark.catalog.tableExists(table):
         df = align_to_schema(df, merged_schema(spark.table(table).schema, df.schema))
@@ -95,11 +89,17 @@ def point_table_at(spark: SparkSession, table: str, path: str, fmt: str = "parqu
 
     Publishing a new batch this way rewrites nothing: the catalog entry is
     re-pointed in one metadata operation, and the batch folder it leaves
-    stays intact as history.
+    stays intact as history.  A table whose columns change their type is
+    registered anew.
     """
     if spark.catalog.tableExists(table):
-        known = spark.table(table).columns
-        new = [f for f in spark.read.format(fmt).load(path).schema.fields if f.name not in known]
+        known = {f.name: f.dataType for f in spark.table(table).schema.fields}
+        stored = spark.read.format(fmt).load(path).schema.fields
+        if any(f.dataType != known.get(f.name, f.dataType) for f in stored):
+            drop_table(spark, table)  # external: the files stay
+            spark.catalog.createTable(table, path=path, source=fmt)
+            return
+        new = [f for f in stored if f.name not in known]
         if new:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from snapsync.session import from_micros, literal_rows
 
 DROP = "drop"  # the operation of a row that ends a table
+UNDO = "undo"  # the operation of a row that takes a day's load back
 LOG_COLUMNS = (
     "table_name",
     "file_day",
@@ -33,7 +34,7 @@ LOG_COLUMNS = (
 # orders entries even when two runs carry the same batch_ts.
 LOG_SCHEMA = (
     "table_name string, file_day date, batch_id int, batch_ts timestamp, operation string, "
-    "n_source bigint, n_inserted bigint, n_updated bigint, n_rows bigint, seq bigint, file_name string"
+    "n_source bigint, n_inserted bigint, n_updated bigint, n_rows bigint, seq bigint, file_name string, part_no int, fingerprint string"
 )
 
 
@@ -50,6 +51,8 @@ class LogEntry:
     n_rows: int | None
     seq: int
     file_name: str | None = None
+    part_no: int | None = None
+    fingerprint: str | None = None
 
 
 def init_log(spark: SparkSession, log_path: str) -> None:
@@ -81,17 +84,16 @@ def entries_by_seq(spark: SparkSession, log_path: str, table_name: str, seqs) ->
     )
 
 
-def latest_entry(
-    spark: SparkSession, log_path: str, table_name: str, file_name: str | None = None, batch_ts: datetime | None = None
-) -> LogEntry | None:
+def latest_entry(spark: SparkSession, log_path: str, table_name: str, **file) -> LogEntry | None:
     """The newest log row of a table, or None if it was never loaded.
 
-    With ``file_name`` and ``batch_ts``, the row of that file's own load: what
-    tells a retried load from a new file of the same name or day.
+    With values of columns that identify a file (``file_name``, ``batch_ts``,
+    ``file_day``, ``part_no``), the row of that file's own load: what tells a retried
+    load from a new file of the same name or day.
     """
     rows = read_log(spark, log_path).where(F.col("table_name") == table_name)
-    if file_name is not None:
-        rows = rows.where((F.col("file_name") == file_name) & (F.col("batch_ts") == F.lit(batch_ts).cast("timestamp")))
+    for column, value in file.items():
+        rows = rows.where(F.col(column) == F.lit(value))
     rows = (
         rows
         .orderBy(F.col("seq").desc())
@@ -107,12 +109,16 @@ def latest_entry(
 
 
 def logged_file_days(spark: SparkSession, log_path: str, table_name: str) -> set[date]:
-    """File days loaded since the table was last dropped (bounded by the number of runs)."""
+    """File days loaded since the table was last dropped (bounded by the number of runs).
+
+    A day whose load was undone last may be loaded again.
+    """
     rows = (
         since_drop(read_log(spark, log_path).where(F.col("table_name") == table_name))
         .where(F.col("file_day").isNotNull() & (F.col("operation") != DROP))
-        .select("file_day")
-        .distinct()
+        .groupBy("file_day")
+        .agg(F.max_by("operation", "seq").alias("operation"))
+        .where(F.col("operation") != UNDO)
         .collect()
     )
     return {r.file_day for r in rows}
@@ -139,6 +145,8 @@ def append_entry(
     n_rows: int | None = None,
     previous: LogEntry | None = None,
     file_name: str | None = None,
+    part_no: int | None = None,
+    fingerprint: str | None = None,
 ) -> LogEntry:
     """Append one log row; this is the last step of a successful load."""
     entry = LogEntry(
@@ -146,10 +154,13 @@ def append_entry(
         n_source, n_inserted, n_updated, n_rows,
         (previous.seq + 1) if previous else _next_seq(spark, log_path, table_name),
         file_name,
+        part_no,
+        fingerprint,
     )
     row = (
         entry.table_name, entry.file_day, entry.batch_id, entry.batch_ts, entry.operation,
         entry.n_source, entry.n_inserted, entry.n_updated, entry.n_rows, entry.seq, entry.file_name,
+        entry.part_no, entry.fingerprint,
     )
     literal_rows(spark, LOG_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(log_path)
     return entry
