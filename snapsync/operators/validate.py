@@ -66,9 +66,10 @@ def typed_column(spec: LineSpec, name: str, raw: Column | None = None) -> Column
     return c
 
 
-def type_lines(raw: DataFrame, spec: LineSpec) -> DataFrame:
-    """Typed columns (same names) for every raw line; nothing is removed yet."""
+def type_lines(raw: DataFrame, spec: LineSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed columns (same names) for every raw line, behind those of ``keep``; nothing is removed yet."""
     return raw.select(
+        *keep,
         F.col(spec.file_col),
         *[typed_column(spec, c).alias(c) for c in spec.columns],
         F.col(spec.landed_col).alias(spec.loaded_col),

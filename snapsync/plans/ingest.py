@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsync.operators.columns import rename_columns, select_columns, stamp_ingestion
 from snapsync.sinks.tables import parquet_overwrite
-from snapsync.sources.files import read_csv_declared
+from snapsync.sources.files import count_fields, read_csv_checked, read_csv_declared
 
 
 def ingest_typed_file(
@@ -38,6 +39,33 @@ def ingest_typed_file(
     return spark.read.parquet(out_path)
 
 
+def ingest_checked_file(
+    spark: SparkSession,
+    csv_path: str,
+    schema: StructType,
+    columns: Sequence[str],
+    renames: Mapping[str, str],
+    out_path: str,
+    malformed_path: str,
+    run_ts: datetime,
+    multi_line: bool = False,
+) -> DataFrame:
+    """``ingest_typed_file`` that keeps lines with too few or too many fields out, and reports them.
+
+    Returns the written report: each distinct malformed ``line`` with its number of
+    fields and of copies.
+    """
+    # Parsed once for both outputs; Spark also refuses to read nothing but the text of bad lines from a file.
+    lines = read_csv_checked(spark, csv_path, schema, multi_line=multi_line).persist(StorageLevel.MEMORY_AND_DISK)
+    malformed, line = F.col("malformed_line").isNotNull(), F.col("malformed_line").alias("line")
+    copies = lines.where(malformed).groupBy(line).agg(F.count(F.lit(1)).alias("n_copies"))
+    parquet_overwrite(copies.select("line", count_fields(F.col("line")).alias("n_fields"), "n_copies"), malformed_path)
+    good = rename_columns(select_columns(lines.where(~malformed), columns), renames)
+    parquet_overwrite(stamp_ingestion(good, run_ts), out_path)
+    lines.unpersist()
+    return spark.read.parquet(malformed_path)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A validation rule: rows for which ``broken`` is true get ``reason``."""

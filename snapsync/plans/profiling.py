@@ -16,13 +16,19 @@ from snapsync.functions.parse import DECIMAL_SHAPE, INTEGER_SHAPE, ISO_DATE_SHAP
 
 # Candidate types from narrowest to widest; the first one every value fits wins.
 TYPE_ORDER = ("int", "bigint", "double", "date", "string")
+NO_VALUES = "none"
 
 
-def infer_column_types(df: DataFrame, file_col: str, columns: Sequence[str]) -> DataFrame:
+def fits(values: str, column: str) -> bool:
+    """Whether all values of an inferred type can be stored in a column of another one as they are."""
+    return column in (values, "string") or values == NO_VALUES or values == "int" and column in ("bigint", "double")
+
+
+def infer_column_types(df: DataFrame, file_col: str, columns: Sequence[str], without_values: str = "string") -> DataFrame:
     """(file, column_name, inferred_type) for text columns read without trimming.
 
-    NULL and empty values are ignored; a column with no other value is
-    'string'.  int/bigint: optionally signed digits within 32/64-bit range;
+    NULL and empty values are ignored; a column with no other value has the
+    type ``without_values``.  int/bigint: optionally signed digits within 32/64-bit range;
     double: a decimal number with optional fraction or exponent; date: a
     valid YYYY-MM-DD date.  Anything else, a blank included, is a string.
     """
@@ -46,7 +52,7 @@ def infer_column_types(df: DataFrame, file_col: str, columns: Sequence[str]) ->
     # Every (file, column) pair appears, even one holding only NULL or empty values.
     pairs = long_form.select(file_col, "column_name").distinct()
     return pairs.join(fits.select(file_col, "column_name", chosen.alias("inferred_type")), [file_col, "column_name"], "left").select(
-        file_col, "column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type")
+        file_col, "column_name", F.coalesce("inferred_type", F.lit(without_values)).alias("inferred_type")
     )
 
 

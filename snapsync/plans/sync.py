@@ -565,8 +565,13 @@ def replay(
 
 
 def replace_target(
-    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str, **file
+    spark: SparkSession, df: DataFrame, target: SyncTarget, run_ts: datetime, operation: str,
+    last: LogEntry | None | bool = True, **file,
 ) -> LogEntry:
-    """Make ``df`` the target's next batch, publish it, and log it as ``operation``, with the file it belongs to."""
-    last = latest_entry(spark, target.log_path, target.table_name)
+    """Make ``df`` the target's next batch, publish it, and log it as ``operation``, with the file it belongs to.
+
+    ``last`` is the target's newest log entry when the caller already holds it.
+    """
+    if last is True:
+        last = latest_entry(spark, target.log_path, target.table_name)
     return _write_logged(spark, df, target, run_ts, operation, last, **file)

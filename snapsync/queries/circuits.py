@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from snapsync.plans.ingest import Rule, ingest_typed_file, ingest_validated, quarantine
+from snapsync.plans.ingest import Rule, ingest_checked_file, ingest_typed_file, ingest_validated, quarantine
 from snapsync.queries.common import read_table
 from snapsync.session import literal_rows, new_workspace, utc
 from snapsync.sinks.tables import parquet_overwrite
@@ -37,6 +37,13 @@ def ingest_circuits_file(spark: SparkSession, csv_path: str, out_path: str, run_
     return ingest_typed_file(spark, csv_path, CIRCUITS_CSV, CIRCUITS_KEEP, CIRCUITS_RENAMES, out_path, run_ts)
 
 
+def ingest_checked_circuits_file(spark: SparkSession, csv_path: str, out_path: str, malformed_path: str, run_ts: datetime) -> DataFrame:
+    """``ingest_circuits_file`` for a file with damaged lines, which are kept out; returns their report."""
+    return ingest_checked_file(
+        spark, csv_path, CIRCUITS_CSV, CIRCUITS_KEEP, CIRCUITS_RENAMES, out_path, malformed_path, run_ts, multi_line=True
+    )
+
+
 def circuit_rules() -> tuple[Rule, ...]:
     """Rules a raw circuit row must meet: a key, and coordinates on the globe."""
     return (

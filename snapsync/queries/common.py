@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ STUDENT_FEED = LineSpec(
     ints=("salary",),
 )
 BUSINESS = STUDENT_FEED.columns
+# The feed delivered in parts has one column more, from some day on.
+DELIVERY_FEED = replace(STUDENT_FEED, columns=(*BUSINESS, "campus"), text=(*STUDENT_FEED.text, "campus"))
 VALUES = STUDENT_FEED.values
 
 TYPED_STUDENT = StructType(

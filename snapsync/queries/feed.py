@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapsync.operators.joins import left_join_target, new_keys
 from snapsync.operators.validate import typed_lines
 from snapsync.plans import reports
+from snapsync.plans.identities import listed_periods, recover_keys
 from snapsync.queries.common import (
     BUSINESS,
     STUDENT_FEED,
@@ -94,3 +95,18 @@ def student_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per daily file and student: each business column whose value differs from the day before."""
     raw, typed = _typed(spark, tables_dir)
     return reports.field_changes(typed, "id", VALUES)
+
+
+def recover_missing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines that came without an id, with the student they must belong to, if only one can be meant."""
+    raw, typed = _typed(spark, tables_dir)
+    lines = typed.select("file_day", *BUSINESS)
+    return recover_keys(lines, raw, ["first_name", "last_name", "birth_date"])
+
+
+def student_enrolment_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each student was listed without a gap, counting lines whose missing id could be recovered."""
+    raw = read_table(spark, tables_dir, "student_days")
+    found = recover_missing_ids(spark, tables_dir).where("recovered_id IS NOT NULL")
+    listed = raw.where("id IS NOT NULL").select("id", "file_day").unionByName(found.select(F.col("recovered_id").alias("id"), "file_day"))
+    return listed_periods(listed, raw)

@@ -36,6 +36,7 @@ from snapsync.plans.sync import (
 from snapsync.queries.common import (
     AUDITED_STUDENT,
     BUSINESS,
+    DELIVERY_FEED,
     STUDENT_FEED,
     TARGET_TABLE,
     TYPED_STUDENT,
@@ -165,12 +166,15 @@ def sync_student_deliveries(spark: SparkSession, tables_dir: str, campus_since:
     Of several files for one part of a day only the newest counts.  Files from
     ``campus_since`` on have the column campus, which the target then gains.
     """
-    lines = current_lines(read_table(spark, tables_dir, "student_deliveries"))
-    feed = replace(STUDENT_FEED, columns=(*BUSINESS, "campus"), text=(*STUDENT_FEED.text, "campus"))
+    return load_delivered_days(spark, current_lines(read_table(spark, tables_dir, "student_deliveries")), campus_since)
+
+
+def load_delivered_days(spark: SparkSession, lines: DataFrame, campus_since: date) -> DataFrame:
+    """Load the raw lines of the files that count day by day; the final target."""
     has_campus = F.col("file_day") >= F.lit(campus_since)
-    typed = typed_lines(lines.withColumn("campus", F.when(has_campus, F.col("campus"))), feed)
+    typed = typed_lines(lines.withColumn("campus", F.when(has_campus, F.col("campus"))), DELIVERY_FEED)
     calendar = sorted_file_days(lines)
-    sync = stage_student_sync(spark, typed, calendar, "deliveries", replace(AUDITED, compare=feed.columns))
+    sync = stage_student_sync(spark, typed, calendar, "deliveries", replace(AUDITED, compare=DELIVERY_FEED.columns))
     before = [d for d in calendar if d < campus_since]
     replay(spark, sync.days.drop("campus"), sync.target, sync.rules, daily_run_ts, days=before)
     replay(spark, sync.days, sync.target, sync.rules, daily_run_ts, days=calendar)

@@ -593,6 +593,36 @@ GROUP BY r.first_name, r.last_name, r.birth_date, r.department, r.salary
 
 BACKFILL_STUDENTS_AUDITED = SYNC_STUDENTS_AUDITED
 
+RECOVER_MISSING_IDS = "WITH " + TYPED_LINES_CTE + r""",
+lost AS (SELECT *, row_number() OVER () AS line FROM typed WHERE id IS NULL),
+candidates AS (
+  SELECT DISTINCT l.line, t.id
+  FROM lost l JOIN typed t ON t.id IS NOT NULL AND t.file_day <> l.file_day AND t.first_name = l.first_name
+                          AND t.last_name = l.last_name AND t.birth_date = l.birth_date
+  WHERE NOT EXISTS (SELECT 1 FROM student_days s WHERE s.file_day = l.file_day AND s.id = t.id)
+),
+counted AS (SELECT l.*, count(c.id) AS n, min(c.id) AS candidate FROM lost l LEFT JOIN candidates c USING (line) GROUP BY ALL),
+recovered AS (
+  SELECT *, CASE WHEN n = 1 AND count(*) FILTER (n = 1) OVER (PARTITION BY file_day, candidate) = 1 THEN candidate END AS recovered_id
+  FROM counted
+)
+SELECT file_day, first_name, last_name, birth_date, department, salary, n AS n_candidates, recovered_id FROM recovered
+"""
+
+STUDENT_ENROLMENT_PERIODS = RECOVER_MISSING_IDS.rsplit("SELECT file_day, first_name", 1)[0].rstrip() + """,
+calendar AS (SELECT file_day, row_number() OVER (ORDER BY file_day) AS day_no FROM (SELECT DISTINCT file_day FROM student_days)),
+listed AS (
+  SELECT DISTINCT id, day_no, file_day
+  FROM (SELECT id, file_day FROM student_days WHERE id IS NOT NULL
+        UNION SELECT recovered_id, file_day FROM recovered WHERE recovered_id IS NOT NULL) JOIN calendar USING (file_day)
+),
+runs AS (SELECT *, day_no - row_number() OVER (PARTITION BY id ORDER BY day_no) AS run FROM listed)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY min(file_day)) AS INTEGER) AS period_no,
+       min(file_day) AS first_day, max(file_day) AS last_day, CAST(count(*) AS INTEGER) AS n_days,
+       max(file_day) = (SELECT max(file_day) FROM calendar) AS still_listed
+FROM runs GROUP BY id, run
+"""
+
 STUDENT_FIELD_CHANGES = "WITH " + TYPED_LINES_CTE + r""",
 cal AS (SELECT file_day, lead(file_day) OVER (ORDER BY file_day) AS next_day FROM (SELECT DISTINCT file_day FROM typed)),
 pairs AS (

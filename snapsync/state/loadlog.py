@@ -108,6 +108,13 @@ def latest_entry(spark: SparkSession, log_path: str, table_name: str, **file) ->
     return LogEntry(**r)
 
 
+def all_entries(spark: SparkSession, log_path: str, table_name: str) -> list[LogEntry]:
+    """A table's log rows, oldest first (one per run)."""
+    log = read_log(spark, log_path).where(F.col("table_name") == table_name)
+    rows = [r.asDict() for r in log.withColumn("batch_ts", F.unix_micros("batch_ts")).collect()]
+    return sorted((LogEntry(**(r | {"batch_ts": from_micros(r["batch_ts"])})) for r in rows), key=lambda e: e.seq)
+
+
 def logged_file_days(spark: SparkSession, log_path: str, table_name: str) -> set[date]:
     """File days loaded since the table was last dropped (bounded by the number of runs).
 

@@ -29,6 +29,8 @@ def _norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 9))
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
