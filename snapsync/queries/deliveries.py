@@ -26,6 +26,7 @@ from snapsync.queries.common import DELIVERY_FEED, TARGET_TABLE, TYPED_STUDENT,
 from snapsync.queries.students import load_delivered_days
 from snapsync.session import literal_rows, new_database_name, new_workspace
 from snapsync.sinks.tables import parquet_overwrite, provision_database
+from snapsync.state.loadlog import init_log
 
 CAMPUS_SINCE = date(2024, 4, 4)
 ARCHIVED_LINES = StructType(
@@ -54,7 +55,8 @@ def _staged(spark: SparkSession, tables_dir: str, workspace: str):
     return files, stage_deliveries(spark, typed, files, f"{workspace}/files")
 
 
-def _archive(workspace: str) -> DeliveryArchive:
+def _archive(spark: SparkSession, workspace: str) -> DeliveryArchive:
+    init_log(spark, f"{workspace}/archive_log")
     return DeliveryArchive(f"{workspace}/archive", f"{workspace}/archive_log", "student_deliveries", ARCHIVED_LINES)
 
 
@@ -64,7 +66,7 @@ def archive_student_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
     The second time, in reverse order, stands for runs repeated after a failure.
     """
     workspace = new_workspace(spark, "delivery-archive")
-    archive = _archive(workspace)
+    archive = _archive(spark, workspace)
     files, lines_of = _staged(spark, tables_dir, workspace)
     for file in [*files, *reversed(files)]:
         archive.load(spark, lines_of(file), file)
@@ -83,11 +85,12 @@ def load_all_deliveries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     """Load all files as they land; the records changed by corrections, and the audited target."""
     workspace, database = new_workspace(spark, "corrections"), new_database_name("corrections")
     provision_database(spark, database, f"{workspace}/catalog")
-    archive, changes = _archive(workspace), f"{workspace}/changes"
+    archive, changes = _archive(spark, workspace), f"{workspace}/changes"
     target = SyncTarget(
         root=f"{workspace}/{TARGET_TABLE}", log_path=f"{workspace}/load_log", table_name=TARGET_TABLE,
         publish_as=f"{database}.{TARGET_TABLE}", publish_mode="pointer",
     )
+    init_log(spark, target.log_path)
     files, lines_of = _staged(spark, tables_dir, workspace)
     corrections: dict[int, Delivery] = {}
     for file in files:

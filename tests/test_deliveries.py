@@ -48,9 +48,10 @@ def test_corrections_match_targets_built_anew(spark, small_dir):
     con = duck(small_dir)
     con.execute(f"CREATE TEMP TABLE all_deliveries AS SELECT * FROM read_parquet('{small_dir}/student_deliveries.parquet')")
     files = con.execute("SELECT DISTINCT landed_at, file_name, file_day, part_no FROM all_deliveries ORDER BY ALL").fetchall()
-    expected, seen = set(), set()
+    expected, seen, corrections = set(), set(), 0
     for landed_at, name, day, part in files:
         if (day, part) in seen:
+            corrections += 1
             before, after = records(con, landed_at, False), records(con, landed_at, True)
             for i in before.keys() | after.keys():
                 if before.get(i) != after.get(i):
@@ -60,11 +61,10 @@ def test_corrections_match_targets_built_anew(spark, small_dir):
     report, target = deliveries.load_all_deliveries(spark, small_dir)
     got = [tuple(r) for r in report.select("file_name", "file_day", "part_no", "id", "change", *COLUMNS).collect()]
     assert len(got) == len(expected) and set(got) == expected and expected
-    want = duck(small_dir).execute(sql.SYNC_STUDENT_DELIVERIES)
-    names = [c[0] for c in want.description]
+    names = [c[0] for c in duck(small_dir).execute(sql.SYNC_STUDENT_DELIVERIES).description]
     assert_same(current_target(spark, target).select(*names), duck(small_dir), sql.SYNC_STUDENT_DELIVERIES)
     assert rows_of_spark(spark.table(target.publish_as)) == rows_of_spark(current_target(spark, target))
-    assert table_log(spark, target.log_path, target.table_name).where("operation = 'correct'").count() == 5
+    assert table_log(spark, target.log_path, target.table_name).where("operation = 'correct'").count() == corrections
 
 
 def test_screening(spark):
