@@ -13,8 +13,11 @@ other values a ``changed`` one.  So do inconsistent values, if enough of the
 windows are the same word for word; otherwise they are no leak.
 
 The benchmark is a set of queries: it is applied to all documents in blocks of
-bounded size, so it may be of any length.  Items shorter than a window and NULL
-or empty texts match nothing.  Repeated items each get their own rows.
+bounded size, so it may be of any length.  Windows that more than a few different
+items share, such as those of a common instruction, only count where half of an
+item's windows are found.  Items without a window, being short or made of numbers,
+are looked up whole and word for word; those of fewer than four words and NULL or
+empty texts match nothing.  Repeated items each get their own rows.
 """
 
 from __future__ import annotations
@@ -31,10 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from snapsync.llm import text_arrays as ta
+from snapsync.llm.row_keys import ROW, with_row_key
 
 WINDOW = 8
 LEAST_WINDOWS = 5  # shared windows that make a leak, or all of a shorter item
 LEAST_WORDS = 4  # words of a window that are no placeholders
+LEAST_WORDS_OF_ITEM = 4  # shorter items can't be told from ordinary text
+MOST_OWNERS = 3  # different items that a window may belong to and still tell of one of them
 BLOCK_BYTES = 16 << 20
 UNITS = "mm cm m km g kg mg l ml s min h hours minutes seconds days weeks years miles feet inches pounds dollars euros percent degrees"
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
@@ -129,10 +135,41 @@ class View:
         self.sizes = np.bincount(item, minlength=len(texts))
         order = np.lexsort((item, at, values))
         self.values, self.at, self.item = values[order], at[order], item[order]
+        # Windows of a few different items only; others belong to instructions and the like.
+        same_text = texts.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        pairs = np.unique(np.stack([self.values, same_text[self.item].astype(np.uint64)]), axis=1)[0]
+        owners = np.searchsorted(pairs, self.values, "right") - np.searchsorted(pairs, self.values)
+        self.own = owners <= MOST_OWNERS
+        self.short = {} if names else self._short_items()
+
+    def _short_items(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """The items without any window: for each number of words, their sorted values and their numbers."""
+        sizes, out = np.where(self.sizes == 0, np.diff(self.items.first), 0), {}
+        for n in np.unique(sizes[sizes >= LEAST_WORDS_OF_ITEM]).tolist():
+            chosen = np.flatnonzero(sizes == n)
+            values, bounds = ta.shingles(self.items.words, self.items.first, n)
+            values = values[bounds[chosen]]
+            order = np.argsort(values)
+            out[n] = values[order], chosen[order]
+        return out
+
+    def _short_leaks(self, docs: Templates) -> Iterator[tuple[int, int]]:
+        """Text and item for every short item that a text holds word for word."""
+        for n, (known, items) in self.short.items():
+            values, bounds = ta.shingles(docs.words, docs.first, n)
+            low, high = np.searchsorted(known, values), np.searchsorted(known, values, "right")
+            for at in np.flatnonzero(high > low).tolist():
+                text = int(np.searchsorted(bounds, at, "right")) - 1
+                yield from ((text, int(item)) for item in items[low[at] : high[at]])
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, str]]:
         """Number of shared windows and kind for every text and item it contains."""
         docs = Templates(texts, self.names)
+        short = {pair: (1, "verbatim") for pair in self._short_leaks(docs)}
+        return short | self._long_leaks(docs)
+
+    def _long_leaks(self, docs: Templates) -> dict[tuple[int, int], tuple[int, str]]:
+        """Leaks of items that have windows: enough own ones are shared, or half of all."""
         values, at, text = docs.windows()
         low = np.searchsorted(self.values, values)
         met = np.flatnonzero(low < len(self.values))
@@ -145,13 +182,14 @@ class View:
         there = np.arange(len(here)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         pair = np.stack([text[here], self.item[there], at[here] - self.at[there]])
         order = np.lexsort(pair[::-1])
-        pair, here, there = pair[:, order], at[here[order]], self.at[there[order]]
+        pair, own, here, there = pair[:, order], self.own[there[order]], at[here[order]], self.at[there[order]]
         cuts = np.flatnonzero(np.r_[True, (pair[:, 1:] != pair[:, :-1]).any(0)])
+        ends, sizes = np.r_[cuts[1:], pair.shape[1]], self.sizes[pair[1, cuts]]
+        least, shared = np.minimum(LEAST_WINDOWS, sizes), ends - cuts
+        enough = (np.add.reduceat(own.astype(np.int64), cuts) >= least) | (shared >= least) & (2 * shared >= sizes)
         found: dict[tuple[int, int], tuple[int, str]] = {}
-        for a, b in zip(cuts, np.r_[cuts[1:], pair.shape[1]]):
+        for a, b in zip(cuts[enough].tolist(), ends[enough].tolist()):
             doc, item = int(pair[0, a]), int(pair[1, a])
-            if b - a < min(LEAST_WINDOWS, self.sizes[item]):
-                continue
             kind = self._compare(docs, here[a:b], there[a:b])
             if kind and (doc, item) not in found or kind and found[doc, item][0] < b - a:
                 found[doc, item] = (int(b - a), kind)
@@ -210,7 +248,8 @@ def find_leaks(
     return reduce(DataFrame.unionByName, map(against, range(blocks)))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that contain no benchmark item; documents without an id stay."""
-    leaking = find_leaks(docs, benchmark, id_col).select(F.col("doc_id").alias("_leaking"))
-    return docs.join(leaking, docs[id_col] == leaking["_leaking"], "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark item, whatever ids they have."""
+    keyed = with_row_key(docs)
+    leaking = find_leaks(keyed, benchmark, ROW).select(F.col("doc_id").alias(ROW))
+    return keyed.join(leaking, ROW, "left_anti").select(*docs.columns)

@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.llm.row_keys import ROW, with_row_key
+
 from snapsync.session import new_workspace
 
 OTHERS = "(others)"
@@ -144,7 +146,8 @@ def mix_to_targets(
     )
 
 
-def sample_mixture(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def sample_mixture(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mixture keeps, with their own columns."""
-    kept = mix_to_targets(docs, id_col=id_col, **options).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+    keyed = with_row_key(docs)
+    kept = mix_to_targets(keyed, id_col=ROW, **options).where("kept").select(F.col("doc_id").alias(ROW))
+    return keyed.join(kept, ROW, "left_semi").select(*docs.columns)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from snapsync.llm import text_arrays as ta
 from snapsync.llm.components import connected_components
+from snapsync.llm.row_keys import ROW, with_row_key
 from snapsync.session import new_workspace
 
 LEVEL_GROWTH = 1.5
@@ -325,8 +326,9 @@ def near_duplicates(
     )
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents without the near duplicates: of each group, the one with the smallest id stays."""
-    groups = near_duplicates(docs, id_col=id_col, **options)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
+    """The documents without the near duplicates: one of each group stays, whatever ids its documents have."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed, id_col=ROW, **options)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
+    return keyed.join(dropped, ROW, "left_anti").select(*docs.columns)

@@ -243,6 +243,8 @@ def nearest_vectors(
     ids = found.join(classes.select(F.col("class").alias("found"), "ids"), "found").select("query", "score", F.explode("ids").alias("id"))
     near = ids.groupBy("query").agg(F.slice(F.array_sort(F.collect_list(F.struct("score", "id"))), 1, k + 1).alias("near"))
     answers = near.join(classes.select(F.col("class").alias("query"), "h1", "h2", "queries"), "query").select("h1", "h2", "queries", "near")
+    answers.write.parquet(f"{folder}/answers")  # read several times below
+    answers = spark.read.parquet(f"{folder}/answers")
 
     queries = rows.where("is_query").select(F.col("id").alias("query_id"), "h1", "h2")
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)

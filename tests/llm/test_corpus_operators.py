@@ -9,6 +9,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from snapsync.llm import (
     contamination,
     exact_duplicates,
@@ -283,3 +284,48 @@ def test_tagger_gradients():
             slope += np.sign(step) * tagger.loss(x, y)[0] / 2e-5
             value[at] -= step
         assert abs(slope - grads[name][at]) < 1e-6
+
+
+def test_shared_instruction_is_no_leak():
+    """Many items begin alike; only what they go on with tells of one of them."""
+    rng = random.Random(12)
+    instruction = "read the following story with care and then answer the question that stands below it"
+    items = [f"{instruction} {sentence(rng, 30)}" for _ in range(50)]
+    texts = pa.array([instruction, f"{instruction} {sentence(rng, 40)}", items[3], "so " + items[4][len(instruction) :]], pa.string())
+    found = contamination.Benchmark(list(range(50)), items).leaks(texts)
+    assert sorted((doc, item) for doc, item, *_ in found) == [(2, 3), (3, 4)]
+
+
+def test_items_without_windows():
+    items = ["Who wrote the first novel?", "Name it", "12 15 18 21 24 27 30 33 36", None, "where do rivers end"]
+    texts = pa.array(["Quiz: who wrote the first novel? Name it.", "12, 15, 18, 21, 24, 27, 30, 33, 36", "who wrote the novel", None, ""], pa.string())
+    found = contamination.Benchmark(list("abcde"), items).leaks(texts)
+    assert sorted((doc, item, kind) for doc, item, _, kind in found) == [(0, 0, "verbatim"), (1, 2, "verbatim")]
+
+
+def test_filters_judge_rows_not_ids(spark):
+    rng = random.Random(14)
+    vocabulary = sentence(rng, 200).split()
+    clean, item = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(6)], " ".join(rng.choices(vocabulary, k=40))
+    rows = [(None, "12 345"), (None, clean[0]), (None, clean[1]), (7, clean[2]), (7, clean[3]), (7, item), (8, clean[4]), (None, clean[4])]
+    docs = spark.createDataFrame([(i, t, "xx", "s", "z") for i, t in rows], SCHEMA)
+    texts = lambda df: sorted(r["text"] for r in df.collect())
+    model = languages.learn_languages(docs.where("text <> '12 345'").withColumn("doc_id", F.monotonically_increasing_id()))
+    known = languages.in_known_languages(docs, model)
+    assert known.schema == docs.schema and texts(known) == sorted(t for _, t in rows[1:])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert texts(contamination.drop_leaks(docs, benchmark)) == sorted(t for _, t in rows if t != item)
+    assert texts(near_duplicates.keep_one_of_each(docs)) == sorted({t for _, t in rows})
+    assert mixing.sample_mixture(docs).columns == docs.columns
+
+
+def test_other_languages_are_unfamiliar(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    model = languages.learn_languages(docs)
+    other = (
+        "Dom mojego przyjaciela znajduje się niedaleko dworca i każdego ranka razem jedziemy pociągiem do pracy, "
+        "ponieważ postanowiliśmy nie używać samochodu kiedy pada deszcz"
+    )
+    assert languages.in_known_languages(docs.limit(1).select(F.lit(other).alias("text")), model).count() == 0
+    lettered = docs.where(F.col("text").rlike("[A-Za-z]"))
+    assert languages.in_known_languages(docs, model).count() == lettered.count()
