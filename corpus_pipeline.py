@@ -9,10 +9,9 @@ lost executor never costs more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapsync.llm.contamination import drop_leaks
-from snapsync.llm.languages import identify_languages, learn_languages
+from snapsync.llm.languages import in_known_languages, learn_languages
 from snapsync.llm.mixing import sample_mixture
 from snapsync.llm.near_duplicates import keep_one_of_each
 from snapsync.llm.sharding import shard_documents
@@ -20,10 +19,8 @@ from snapsync.session import new_workspace
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit no language better than the others together."""
-    named = identify_languages(docs, learn_languages(docs))
-    unknown = named.where("lang_pred = 'und' OR score < 0.5").select(F.col("doc_id").alias("_unknown"))
-    return docs.join(unknown, docs["doc_id"].eqNullSafe(unknown["_unknown"]), "left_anti")
+    """Drop documents without letters and those in none of the languages that labelled documents have."""
+    return in_known_languages(docs, learn_languages(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
