@@ -43,8 +43,12 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 
 def append_run_output(df: DataFrame, path: str, partition_by: Sequence[str] = ("batch_id",)) -> None:
-    """Append rows under per-run folders; folders of earlier runs are untouched."""
-    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    """Add rows under per-run folders; folders of other runs are untouched.
+
+    A run that is repeated replaces the rows it wrote before.
+    """
+    own_folders = {"partitionOverwriteMode": "dynamic"}
+    df.hint("rebalance", *partition_by).write.mode("overwrite").options(**own_folders).partitionBy(*partition_by).parquet(path)
 
 
 def external_table_overwrite(df: DataFrame, table: str, path: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapsync.functions.parse import parse_int
 from snapsync.plans.reports import late_files
 from snapsync.plans.sync import SyncRules, SyncTarget, adopt_table, current_target, drop_target, replay, sync_run
+from snapsync.sinks.tables import append_run_output
 from snapsync.sources.files import read_csv_text, write_csv
 from snapsync.state.archive import AsOfError, batch_as_of
 from snapsync.state.loadlog import table_log
@@ -94,3 +95,11 @@ def test_quotes_and_strict_numbers(spark, tmp_path):
     assert read_csv_text(spark, str(tmp_path / "csv")).first().a == 'say "hi", ok'
     typed = spark.createDataFrame([("123\n",), ("123\r",), ("123",)], "v string").select(parse_int(F.col("v")).alias("v"))
     assert [r.v for r in typed.collect()] == [None, None, 123]
+
+
+def test_repeated_run_replaces_its_own_output(spark, tmp_path):
+    out = str(tmp_path / "changes")
+    rows = lambda run, *ids: spark.createDataFrame([(i, run) for i in ids], "id long, batch_id int")
+    for run in (rows(1, 1, 2), rows(2, 3), rows(2, 3, 4)):
+        append_run_output(run, out)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("batch_id", "id").collect()) == [(1, 1), (1, 2), (2, 3), (2, 4)]
