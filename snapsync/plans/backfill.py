@@ -20,6 +20,8 @@ aggregate on all their columns.  The run calendar is one row per day.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,3 +95,18 @@ def backfill_audited(
         F.when(F.col("first_no") > 1, F.col(created_col)).alias(updated_col),
     )
     return keyed.unionByName(unkeyed)
+
+
+def backfill_whole_rows(batches: DataFrame, reads: DataFrame, keys: Sequence[str], batch_col: str = "batch_id") -> DataFrame:
+    """The target after upserting whole rows of every batch named in ``reads``, in batch order.
+
+    Such a target holds each key's row from the last of these batches that has the
+    key, and each distinct row without a key once.  ``batches`` holds at most one row
+    per batch and key.  ``reads`` has one row per run and is broadcast.
+    """
+    keys = list(keys)
+    values = [c for c in batches.columns if c not in (*keys, batch_col)]
+    rows = batches.join(F.broadcast(reads.select(batch_col).distinct()), batch_col, "left_semi")
+    keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    last = rows.where(keyed).groupBy(*keys).agg(F.max_by(F.struct(*values), batch_col).alias("last")).select(*keys, "last.*")
+    return last.unionByName(rows.where(~keyed).select(*keys, *values).distinct())

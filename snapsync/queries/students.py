@@ -48,8 +48,8 @@ from snapsync.queries.common import (
 )
 from snapsync.session import from_micros, new_database_name, new_workspace, utc
 from snapsync.sinks.tables import provision_database
-from snapsync.state.archive import batch_as_of, batch_path
-from snapsync.state.loadlog import UNDO, LogEntry, entries_by_seq, init_log, latest_entry, table_log
+from snapsync.state.archive import batch_as_of, batch_path, batch_validity
+from snapsync.state.loadlog import UNDO, LogEntry, entries_by_seq, init_log, latest_entry, read_log, table_log
 from snapsync.state.loadlog import load_history as history_of
 from snapsync.state.loadlog import loads_since as log_since
 from snapsync.state.watermark import parse_run_state
@@ -262,6 +262,15 @@ def target_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = utc(202
     return read_target(spark, sync.target, batch)
 
 
+def target_batches_needed(
+    spark: SparkSession, tables_dir: str, now: datetime = utc(2024, 3, 25, 6), retention: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """When each stored batch of the target was current, and whether reads within the retention time need it."""
+    sync = audited_replay(spark, tables_dir)
+    log = read_log(spark, sync.target.log_path).where(F.col("table_name") == TARGET_TABLE)
+    return batch_validity(log, now - retention)
+
+
 def query_target_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current target queried with SQL by its storage path, with no catalog entry."""
     sync = audited_replay(spark, tables_dir)

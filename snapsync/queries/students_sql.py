@@ -124,6 +124,12 @@ SELECT {LOG_COLUMNS} FROM audited_log
 
 RESUME_SYNC_AFTER_STOP = SYNC_STUDENTS_RUN_LOG
 
+TARGET_BATCHES_NEEDED = f"""
+SELECT batch_id, batch_ts AS valid_from, lead(batch_ts) OVER (ORDER BY batch_id) AS valid_to,
+       coalesce(lead(batch_ts) OVER (ORDER BY batch_id) > TIMESTAMPTZ '2024-03-18 06:00:00+00', true) AS needed
+FROM ({SYNC_STUDENTS_RUN_LOG}) WHERE operation <> 'noop'
+"""
+
 SYNC_STUDENTS_TWO_DAYS = "WITH " + audited_replay_cte(
     "SELECT * FROM (" + DAILY_RUNS + ") ORDER BY file_day LIMIT 2"
 ) + f"""
@@ -508,6 +514,8 @@ UNION ALL
 SELECT DISTINCT {AS_OF_COLUMNS} FROM read_rows WHERE id IS NULL
 """
 
+BACKFILL_STUDENTS_AS_OF = SYNC_STUDENTS_AS_OF
+
 SYNC_STUDENTS_PARTITIONED = "WITH " + AS_OF_READS_CTE + f"""
 SELECT id, r.first_name, r.last_name, r.birth_date, r.department, r.salary, r.ingestion_date FROM as_of_keyed
 UNION ALL

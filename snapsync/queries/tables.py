@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.operators.validate import typed_lines
+from snapsync.plans.staging import stage_by_day
 from snapsync.plans.sync import SyncTarget, adopt_table, backfill_target_column, current_target
 from snapsync.queries.common import (
     STUDENT_FEED,
@@ -25,9 +26,9 @@ from snapsync.queries.common import (
 )
 from snapsync.session import new_database_name, new_workspace
 from snapsync.sinks.tables import (
+    append_new_days,
     insert_by_name,
     overwrite_merge_schema,
-    partitioned_table_append,
     provision_database,
     provision_table,
 )
@@ -91,7 +92,6 @@ def department_partitioned_archive(spark: SparkSession, tables_dir: str) -> Data
     provision_database(spark, db, f"{ws}/catalog")
     table = f"{db}.student_history"
     raw = read_table(spark, tables_dir, "student_days")
-    typed = typed_lines(raw, STUDENT_FEED).select(*TYPED_DAY.fieldNames())
-    for day in sorted_file_days(raw):
-        partitioned_table_append(typed.where(F.col("file_day") == F.lit(day)), table, f"{ws}/student_history", ["department"])
+    days = stage_by_day(spark, typed_lines(raw, STUDENT_FEED).select(*TYPED_DAY.fieldNames()), f"{ws}/typed_days")
+    append_new_days(days, table, f"{ws}/student_history", ["department"], sorted_file_days(raw))
     return spark.table(table).select(*TYPED_DAY.fieldNames())

@@ -8,8 +8,10 @@ catalog, and external tables keep their files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsync.operators.columns import align_to_schema, merged_schema
@@ -65,6 +67,22 @@ def partitioned_table_append(df: DataFrame, table: str, path: str, partition_by:
     df.hint("rebalance", *partition_by).write.mode("append").format("parquet").partitionBy(*partition_by).option("path", path).saveAsTable(table)
 
 
+def append_new_days(days: DataFrame, table: str, path: str, partition_by: Sequence[str], calendar: Sequence[date], day_col: str = "file_day") -> list[date]:
+    """Append each day of ``calendar`` that the table does not hold yet, one append per day; the days appended.
+
+    An append is committed whole, so a stopped run can be repeated: it goes on with
+    the first missing day.  ``days`` should be stored by day, so that each append reads
+    its own day only.
+    """
+    spark, held = days.sparkSession, set()
+    if spark.catalog.tableExists(table):
+        held = {r[0] for r in spark.table(table).select(day_col).distinct().collect()}
+    missing = [d for d in calendar if d not in held]
+    for day in missing:
+        partitioned_table_append(days.where(F.col(day_col) == F.lit(day)), table, path, partition_by)
+    return missing
+
+
 def overwrite_merge_schema(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace all rows of catalog table ``table``; its schema only grows.
 

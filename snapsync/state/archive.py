@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -101,6 +101,48 @@ def batch_as_of(spark: SparkSession, log_path: str, table_name: str, as_of: date
     return row[BATCH_COL]
 
 
+def batches_as_of(log: DataFrame, times: DataFrame) -> DataFrame:
+    """For each time in column ``as_of``, the batch of one table that a read as of it gets.
+
+    The same answers as ``batch_as_of``, for many times at once.  Times at which there
+    was no table have no row.  Log and times have one row per run, few enough to be
+    put in order by one task.
+    """
+    loads = since_drop(log).select(
+        F.col("batch_ts").alias("as_of"), "seq", F.struct(F.when(F.col("operation") != DROP, F.col(BATCH_COL)).alias("b")).alias("load")
+    )
+    reads = times.select("as_of", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("struct<b:int>").alias("load"))
+    before = Window.orderBy("as_of", F.col("seq").asc_nulls_last())
+    current = F.last("load", ignorenulls=True).over(before)
+    return (
+        loads.unionByName(reads)
+        .select("as_of", "seq", current["b"].alias(BATCH_COL))
+        .where(F.col("seq").isNull() & F.col(BATCH_COL).isNotNull())
+        .select("as_of", BATCH_COL)
+    )
+
+
+def batch_validity(log: DataFrame, since: datetime) -> DataFrame:
+    """When each stored batch of one table was current, and whether reads as of ``since`` or later need it.
+
+    A batch is current until the next one is written or the table is dropped
+    (``valid_to``; NULL for the present one).  After a drop, no earlier batch can be read.
+    """
+    writes = log.where(F.col("operation") != "noop")
+    later = Window.orderBy("seq")
+    until = F.lead("batch_ts").over(later)
+    gone = F.max(F.col("operation") == DROP).over(later.rowsBetween(1, Window.unboundedFollowing))
+    read_from = F.greatest(F.lit(since).cast("timestamp"), F.col("valid_from"))
+    return (
+        writes.select(BATCH_COL, "operation", F.col("batch_ts").alias("valid_from"), until.alias("valid_to"), gone.alias("gone"))
+        .where(F.col("operation") != DROP)
+        .select(
+            BATCH_COL, "valid_from", "valid_to",
+            (~F.coalesce("gone", F.lit(False)) & F.coalesce(F.col("valid_to") > read_from, F.lit(True))).alias("needed"),
+        )
+    )
+
+
 def snapshot(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
     """The rows of one archived batch, read through partition pruning."""
     return read_archive(spark, root, schema).where(F.col(BATCH_COL) == F.lit(batch_id))

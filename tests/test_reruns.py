@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from snapsync.functions.parse import parse_int
 from snapsync.plans.reports import late_files
 from snapsync.plans.sync import SyncRules, SyncTarget, adopt_table, current_target, drop_target, replay, sync_run
-from snapsync.sinks.tables import append_run_output
+from snapsync.sinks.tables import append_new_days, append_run_output
 from snapsync.sources.files import read_csv_text, write_csv
-from snapsync.state.archive import AsOfError, batch_as_of
-from snapsync.state.loadlog import table_log
+from snapsync.state.archive import AsOfError, batch_as_of, batch_validity, batches_as_of
+from snapsync.state.loadlog import read_log, table_log
 from snapsync.streaming.files import for_each_file, run_until_caught_up, watch_csv_folder
 
 DAYS = [date(2024, 3, d) for d in (4, 5, 6)]
@@ -103,3 +103,42 @@ def test_repeated_run_replaces_its_own_output(spark, tmp_path):
     for run in (rows(1, 1, 2), rows(2, 3), rows(2, 3, 4)):
         append_run_output(run, out)
     assert sorted(tuple(r) for r in spark.read.parquet(out).select("batch_id", "id").collect()) == [(1, 1), (1, 2), (2, 3), (2, 4)]
+
+
+def test_repeated_append_of_days(spark, tmp_path):
+    rows = spark.createDataFrame([(DAYS[0], 1, "a"), (DAYS[1], 2, None), (DAYS[2], 3, "a")], "file_day date, id long, part string")
+    table, path = "repeated_append_of_days", f"{tmp_path}/days"
+    assert append_new_days(rows, table, path, ["part"], DAYS[:2]) == DAYS[:2]
+    assert append_new_days(rows, table, path, ["part"], DAYS) == DAYS[2:]
+    assert append_new_days(rows, table, path, ["part"], DAYS) == []
+    assert sorted(r.id for r in spark.table(table).collect()) == [1, 2, 3]
+
+
+def test_batches_at_many_times(spark, tmp_path):
+    """Every time gets the batch that a single read gets; a drop hides what came before it."""
+    target, rules, log = open_target(tmp_path), SyncRules(compare=("id", "v")), f"{tmp_path}/log"
+    rows = spark.createDataFrame([(DAYS[0], 1, "a"), (DAYS[1], 1, "b"), (DAYS[2], 2, "c")], "file_day date, id long, v string")
+    replay(spark, rows, target, rules, at)
+    times = [at(DAYS[0], h) for h in (0, 30, 31, 54, 77, 78, 200)]
+
+    def found():
+        asked = spark.createDataFrame([(t,) for t in times], "as_of timestamp").withColumn("n", F.unix_micros("as_of"))
+        got = batches_as_of(read_log(spark, log), asked).select(F.unix_micros("as_of"), "batch_id").collect()
+        return dict(map(tuple, got))
+
+    def single():
+        out = {}
+        for t in times:
+            try:
+                out[round(t.timestamp()) * 1_000_000] = batch_as_of(spark, log, "t", t)
+            except AsOfError:
+                pass
+        return out
+
+    assert found() == single() and len(found()) == 6
+    needed = lambda since: [r.needed for r in batch_validity(read_log(spark, log), since).orderBy("batch_id").collect()]
+    assert needed(at(DAYS[0], 0)) == [True] * 3
+    assert needed(at(DAYS[1])) == [False, True, True]
+    assert needed(at(DAYS[2], 300)) == [False, False, True]
+    drop_target(spark, target, at(DAYS[2], 40))
+    assert found() == single() == {} and needed(at(DAYS[0], 0)) == [False] * 3
