@@ -1,32 +1,34 @@
 """Mix sources to target weights by raking, and sample documents accordingly.
 
 Tokens are summed per cell of (source, language, topic).  Iterative
-proportional fitting scales the cells until the shares of every source, every
-language and every topic are the wanted ones.  A cell's weight is its wanted
-amount over the amount there is.  Keep probabilities are these weights times
-one factor, at most 1, with the factor chosen so that the expected number of
-tokens kept is the wanted share of all.  Documents are drawn by a seeded hash of
-their id, so a rerun keeps the same ones.
-
-Only sums per cell reach the driver.  A margin keeps its ``categories`` largest
-values apart and treats the others as one, so the number of cells is bounded.
+proportional fitting gives every source, language and topic a factor: one margin
+after the other, its factors are set so that the shares of its values are the
+wanted ones, until all margins fit.  A cell's weight is the product of its three
+factors.  Keep probabilities are these weights times one number, at most 1, such
+that the expected number of tokens kept is the wanted share of all.  Documents
+are drawn by a seeded hash of their id, so a rerun keeps the same ones; rows with
+one id in one cell are kept or dropped together.
+
+Cells and factors are tables, so any number of sources is raked, each on its own.
 NULL is a value like any other.  Documents without tokens count as one token.
+Wanted shares can contradict each other, as when a source exists in one language
+only; then the fit ends once a round brings it no closer, with the last margin as wanted.
 """
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.llm.frequent_keys import join_counted
 from snapsync.llm.row_keys import ROW, with_row_key
-
 from snapsync.session import new_workspace
 
-OTHERS = "(others)"
 NONE = "(none)"
+MARGINS = ("source", "lang", "topic")
+LEAST_SHARE = 1e-9
 
 
 def text_shape(text: str) -> Column:
@@ -43,34 +45,85 @@ def text_shape(text: str) -> Column:
     )
 
 
-def tempered(shares: np.ndarray, power: float) -> np.ndarray:
-    """Shares moved towards equal ones; power 1 leaves them, power 0 makes them equal."""
-    raised = shares**power
-    return raised / raised.sum()
-
+def wanted_shares(cells: DataFrame, margin: str, given: dict[str, float], power: float) -> DataFrame:
+    """The wanted share of every value of a margin, with a factor of 1 to start from.
 
-def rake(amounts: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], rounds: int = 500) -> np.ndarray:
-    """Scale amounts until, for each margin (group of every cell, wanted share of every group), the shares fit."""
-    fitted = amounts / amounts.sum()
-    for _ in range(rounds):
-        before = fitted
-        for group, wanted in margins:
-            fitted = fitted * (wanted / np.bincount(group, fitted, len(wanted)))[group]
-        if np.abs(fitted - before).max() < 1e-12:
+    Values without a given share divide what the given ones leave, in proportion to
+    their tokens raised to ``power``: 1 leaves their proportions, 0 makes them equal.
+    A share given for a value that no document has is left to the others.
+    """
+    sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
+    asked = F.lit(None).cast("double")
+    if given:
+        asked = F.create_map(*[F.lit(x) for value, share in given.items() for x in (value, float(share))])[F.col(margin)]
+    sums = sums.select(margin, asked.alias("asked"), F.pow("tokens", F.lit(power)).alias("part"))
+    total = sums.agg(F.sum("asked").alias("asked"), F.sum(F.when(F.col("asked").isNull(), F.col("part"))).alias("rest")).first()
+    taken = total.asked or 0.0
+    left = max(0.0, 1 - taken) if total.rest else 0.0
+    share = F.coalesce(F.col("asked"), F.col("part") * F.lit(left / (total.rest or 1.0))) / F.lit(taken + left or 1.0)
+    return sums.select(margin, F.greatest(share, F.lit(LEAST_SHARE)).alias("wanted"), F.lit(1.0).alias("factor"), F.lit(1.0).alias("error"))
+
+
+def weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    """The cells with ``weight``, the product of the given margins' factors."""
+    for margin, table in factors.items():
+        cells = cells.join(table.select(margin, F.col("factor").alias(f"{margin}_factor")), margin)
+    product = F.lit(1.0)
+    for margin in factors:
+        product = product * F.col(f"{margin}_factor")
+    return cells.withColumn("weight", product).drop(*[f"{margin}_factor" for margin in factors])
+
+
+def rake(cells: DataFrame, wanted: dict[str, DataFrame], folder: str, rounds: int = 50, tolerance: float = 1e-3) -> dict[str, DataFrame]:
+    """Factors with which every value's share of the weighted tokens is within ``tolerance`` of the wanted one.
+
+    Each step stores one margin's factors, so plans stay short and a lost executor
+    costs one step.
+    """
+    spark, factors = cells.sparkSession, {}
+
+    def store(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    for margin, table in wanted.items():
+        factors[margin] = store(table, f"{margin}-0")
+    total, before = F.lit(float(cells.agg(F.sum("tokens")).first()[0] or 1)), float("inf")
+    for round_no in range(1, rounds + 1):
+        for margin in wanted:
+            others = weighted(cells, {m: t for m, t in factors.items() if m != margin})
+            sums = others.groupBy(margin).agg((F.sum(F.col("tokens") * F.col("weight")) / total).alias("share"))
+            fitted = factors[margin].join(sums, margin).select(
+                margin, "wanted", (F.col("wanted") / F.col("share")).alias("factor"),
+                F.abs(F.col("share") * F.col("factor") / F.col("wanted") - 1).alias("error"),
+            )
+            factors[margin] = store(fitted, f"{margin}-{round_no}")
+        errors = [t.select("error") for t in factors.values()]
+        worst = reduce(DataFrame.unionByName, errors).agg(F.max("error")).first()[0] or 0.0
+        if worst <= tolerance or worst > 0.98 * before:
             break
-    return fitted
+        before = worst
+    return factors
 
 
-def keep_probabilities(amounts: np.ndarray, weights: np.ndarray, share: float) -> np.ndarray:
-    """``min(1, factor * weight)`` with the factor that keeps ``share`` of the amounts."""
-    low, high = 0.0, 1 / weights.min()
-    for _ in range(100):
-        factor = (low + high) / 2
-        if (amounts * np.minimum(1, factor * weights)).sum() < share * amounts.sum():
-            low = factor
-        else:
-            high = factor
-    return np.minimum(1, high * weights)
+def keep_factor(cells: DataFrame, share: float) -> float | None:
+    """The number f with which ``min(1, f * weight)`` keeps ``share`` of the tokens; None if that is all of them.
+
+    Cells that reach 1 leave the others more to keep; this is repeated until no more do.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    factor, full = 0.0, None
+    while True:
+        whole = F.col("weight") * F.lit(factor) >= 1
+        found = cells.agg(
+            F.coalesce(F.sum(F.when(whole, F.col("tokens"))), F.lit(0)).alias("full"),
+            F.sum(F.when(~whole, F.col("tokens") * F.col("weight"))).alias("open"),
+        ).first()
+        if share >= 1 or not found.open:
+            return None
+        if found.full == full:
+            return factor
+        full, factor = found.full, max(factor, (share * total - found.full) / found.open)
 
 
 def mix_to_targets(
@@ -78,7 +131,6 @@ def mix_to_targets(
     targets: dict[str, dict[str, float]] | None = None,
     keep_share: float = 0.8,
     power: float = 0.7,
-    categories: int = 200,
     seed: int = 11,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -92,7 +144,7 @@ def mix_to_targets(
     ``topic``); a margin or value left out is wanted with its own share raised
     to ``power``.
     """
-    margins = ("source", "lang", "topic")
+    spark = docs.sparkSession
     topic = F.col(topic_col) if topic_col else text_shape(text_col)
     tokens = F.greatest(F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")), F.lit(1))
     label = lambda c: F.coalesce(c.cast("string"), F.lit(NONE))
@@ -103,46 +155,23 @@ def mix_to_targets(
         label(topic).alias("topic"),
         tokens.cast("long").alias("tokens"),
     )
-    folder = new_workspace(docs.sparkSession, "mixture")
-    described.write.parquet(folder)  # small rows, so that the texts are searched only once
-    rows = docs.sparkSession.read.parquet(folder)
-    cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).persist()
-    kept_apart = {
-        m: [r[0] for r in cells.groupBy(m).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), m).limit(categories).collect()]
-        for m in margins
-    }
-    pooled = lambda m: F.when(F.col(m).isin(kept_apart[m]), F.col(m)).otherwise(OTHERS).alias(m)
-    found = cells.select(*map(pooled, margins), "tokens").groupBy(*margins).agg(F.sum("tokens")).collect()
-    cells.unpersist()
-    outputs = ["doc_id", *margins, "weight", "probability", "kept"]
-    if not found:
-        return rows.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "kept": F.lit(True)}).select(outputs)
-
-    amounts = np.array([r[3] for r in found], float)
-    fits = []
-    for i, m in enumerate(margins):
-        names, group = np.unique([r[i] for r in found], return_inverse=True)
-        wanted = tempered(np.bincount(group, amounts) / amounts.sum(), power)
-        given = (targets or {}).get(m, {})
-        asked = np.array([given.get(n, np.nan) for n in names.tolist()], float)
-        rest = np.isnan(asked)
-        if not rest.all():
-            wanted = np.where(rest, wanted * max(0.0, 1 - np.nansum(asked)) / max(wanted[rest].sum(), 1e-12), asked)
-        fits.append((group, np.maximum(wanted, 1e-9) / np.maximum(wanted, 1e-9).sum()))
-    weights = rake(amounts, fits) / (amounts / amounts.sum())
-    chances = keep_probabilities(amounts, np.maximum(weights, 1e-12), keep_share)
-
-    fields = [dict(zip(("s", "l", "t", "weight", "probability"), (*r[:3], w, p))) for r, w, p in zip(found, weights.tolist(), chances.tolist())]
-    table = (
-        docs.sparkSession.range(1)
-        .select(F.inline(F.from_json(F.lit(json.dumps(fields)), "array<struct<s string, l string, t string, weight double, probability double>>")))
-    )
-    keys = [F.when(F.col(m).isin(kept_apart[m]), F.col(m)).otherwise(OTHERS) == F.col(k) for m, k in zip(margins, "slt")]
+    folder = new_workspace(spark, "mixture")
+    described.write.parquet(f"{folder}/rows")  # small rows, so that the texts are searched only once
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+
+    wanted = {m: wanted_shares(cells, m, (targets or {}).get(m, {}), power) for m in MARGINS}
+    weighted(cells, rake(cells, wanted, folder)).write.parquet(f"{folder}/weights")
+    weights = spark.read.parquet(f"{folder}/weights")
+    factor = keep_factor(weights, keep_share)
+    chance = F.lit(1.0) if factor is None else F.least(F.lit(1.0), F.col("weight") * F.lit(factor))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / (1 << 40)
+    table = weights.select(*MARGINS, "documents", "weight", chance.alias("probability"))
     return (
-        rows.join(F.broadcast(table), keys[0] & keys[1] & keys[2], "left")
+        join_counted(rows, table, list(MARGINS), "documents")
         .withColumn("kept", draw < F.col("probability"))
-        .select(outputs)
+        .select("doc_id", *MARGINS, "weight", "probability", "kept")
     )
 
 

@@ -209,16 +209,41 @@ def test_leaks_with_longer_values():
 
 
 def test_mixture(docs, empty, rows):
-    amounts, group = np.array([10.0, 30, 40, 20]), (np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]))
-    wanted = (np.array([0.5, 0.5]), np.array([0.3, 0.7]))
-    fitted = mixing.rake(amounts, list(zip(group, wanted)))
-    for g, w in zip(group, wanted):
-        assert np.allclose(np.bincount(g, fitted), w)
     found = mixing.mix_to_targets(docs, keep_share=1.0).collect()
     assert len(found) == len(rows) and all(r.kept for r in found)
     assert mixing.mix_to_targets(empty).count() == 0
 
 
+def test_mixture_of_many_sources(spark):
+    """Every one of 300 sources has a weight of its own, equal to that of a plain fit over the whole array."""
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(1, 60), f"s{i % 300}", rng.choice("ab"), rng.choice("xy")) for i in range(6000)]
+    asked = {"source": {"s7": 0.1, "absent": 0.3}, "lang": {"a": 0.7, "b": 0.3}}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    found = mixing.mix_to_targets(docs, asked, keep_share=0.6, power=0.5, topic_col="topic").collect()
+
+    amounts = np.zeros((300, 2, 2))
+    for i, text, _, lang, topic in rows:
+        amounts[i % 300, "ab".index(lang), "xy".index(topic)] += len(text) // 2
+    wanted = [np.sqrt(amounts.sum((1, 2))), np.array([0.7, 0.3]), np.sqrt(amounts.sum((0, 1)))]
+    wanted[0][7] = 0
+    wanted[0] *= 0.9 / wanted[0].sum()
+    wanted[0][7], wanted[2] = 0.1, wanted[2] / wanted[2].sum()
+    fitted = amounts / amounts.sum()
+    for _ in range(200):
+        for axis, shares in enumerate(wanted):
+            others = tuple({0, 1, 2} - {axis})
+            fitted = fitted * np.expand_dims(shares / fitted.sum(others), others)
+    place = lambda r: (int(r.source[1:]), "ab".index(r.lang), "xy".index(r.topic))
+    weight = np.divide(fitted, amounts / amounts.sum(), where=amounts > 0, out=np.zeros_like(amounts))
+    assert len(found) == len(rows) and all(abs(r.weight / weight[place(r)] - 1) < 0.01 for r in found)
+    chance = np.zeros_like(amounts)
+    for r in found:
+        chance[place(r)] = r.probability
+    assert abs((chance * amounts).sum() / amounts.sum() - 0.6) < 1e-6 and chance.max() == 1
+    assert 0.5 < sum(r.kept for r in found) / len(found) < 0.75
+
+
 def test_licences(spark):
     text = "Some plain words here.\nReleased under the MIT License.\nThe general idea is free.\nAll rights reserved."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
