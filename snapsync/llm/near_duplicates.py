@@ -214,11 +214,11 @@ def _telling_keys(keys: DataFrame, folder: str) -> DataFrame:
     return shared.withColumn("place", place).where("place > spare").select("key", "doc_id")
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
+def _tiles(members: DataFrame, percent: int, elements: float = TILE_ELEMENTS) -> DataFrame:
     """Assign every family member (doc_id, family, n) to the tiles in which it is compared."""
     ratio = log(100 / percent) * (1 + 1e-9)
     members = members.withColumn("band", F.floor(F.log("n") / ratio))
-    blocks = lambda rows, size: F.greatest(F.ceil(rows / TILE_DOCS), F.ceil(size / TILE_ELEMENTS))
+    blocks = lambda rows, size: F.greatest(F.ceil(rows / TILE_DOCS), F.ceil(size / F.lit(elements)))
     bands = members.groupBy("family", "band").agg(F.count("*").alias("rows"), F.sum("n").alias("size"))
     whole = bands.groupBy("family").agg(blocks(F.sum("rows"), F.sum("size")).alias("all_blocks"))
     near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
@@ -259,7 +259,7 @@ def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> Da
 
     First, every set is paired with one other set of each segment it shares.
     That settles most segments; only those whose sets are still in several
-    families are then looked at pair by pair.
+    families are then looked at pair by pair, those with many sets in tiles.
     """
     spark = sets.sparkSession
     same = Window.partitionBy("key")
@@ -280,8 +280,14 @@ def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> Da
     first = spark.read.parquet(f"{folder}/first")
     settled = connected_components(first).withColumnRenamed("id", "doc_id")
     labelled = members.join(settled, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("family"))
-    open_keys = labelled.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low <> high")
-    rows = labelled.join(open_keys.select("key"), "key", "left_semi").join(sets.select("doc_id", "n", "bits"), "doc_id")
+    open_keys = labelled.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("owners"))
+    labelled.join(open_keys.where("low <> high").select("key", "owners"), "key").write.parquet(f"{folder}/open")
+    unsettled = spark.read.parquet(f"{folder}/open")
+    few = unsettled.where(F.col("owners") <= TILE_DOCS).select("key", "doc_id", "family")
+    many = unsettled.where(F.col("owners") > TILE_DOCS)
+    sized = many.select("doc_id", F.col("key").alias("family")).join(sets.select("doc_id", "n"), "doc_id")
+    tiles = _tiles(sized, percent, elements=float("inf")).select(F.xxhash64("tile").alias("key"), "doc_id")
+    rows = few.unionByName(tiles.join(many.select("doc_id", "family").distinct(), "doc_id")).join(sets.select("doc_id", "n", "bits"), "doc_id")
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "key"):

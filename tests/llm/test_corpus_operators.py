@@ -104,6 +104,24 @@ def test_segments_miss_no_pair():
                     assert left[0] & left[1]
 
 
+@pytest.mark.parametrize("tile_docs", [1000, 4])
+def test_sets_with_one_common_segment(spark, tmp_path, monkeypatch, tile_docs):
+    """Sets that all share one key are gathered into the same families whether they fit in one tile or not."""
+    monkeypatch.setattr(near_duplicates, "TILE_DOCS", tile_docs)
+    random, sets = np.random.default_rng(3), []
+    for size in (60, 64, 70, 90, 140, 150):
+        base = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
+        sets += [base, base[2:], base[:-3], base[4:]]
+    order = random.permutation(len(sets))
+    sets = [sets[i] for i in order]
+    bits = near_duplicates.bitmaps(sets).view(np.int64).tolist()
+    described = spark.createDataFrame([(i, len(s), b) for i, (s, b) in enumerate(zip(sets, bits))], "doc_id long, n long, bits array<long>")
+    keys = spark.createDataFrame([(i, 5, 0) for i in range(len(sets))], "doc_id long, key long, spare int")
+    found = {r.id: r.component for r in near_duplicates._families(described, keys, 80, str(tmp_path)).collect()}
+    wanted = {i: min(j for j in range(len(sets)) if order[j] // 4 == order[i] // 4) for i in range(len(sets))}
+    assert found == wanted
+
+
 def test_links_of_long_sets(spark):
     """Sets whose bitmaps differ in length, and unrelated ones, against brute force; texts are made up for the test."""
     random, sets = np.random.default_rng(1), []
