@@ -10,6 +10,9 @@ records only into itself, and no record moves between the old ones.
 
 NULL text has no bytes.  Columns of the input called like an output column are
 replaced.  Records that repeat an id go to the same shard.
+
+Places depend on the records and the seed alone: each bucket is shuffled in a
+partition whose number and order of buckets no setting of the session changes.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD_OVERHEAD = 8
+MOST_PARTITIONS = 50_000  # beyond, a partition holds several buckets
+MOST_BROADCAST = 1_000_000  # buckets whose first slots are sent to every task, at some 24 bytes each
 OUTPUTS = ("size", "law", "shard", "slot", "grown_shard")
 
 
@@ -57,13 +62,18 @@ def shard_documents(
         docs.select(*place).groupBy("shard", "bucket").count()
         .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot"))
     )
+    if shards * buckets <= MOST_BROADCAST:
+        first_slot = F.broadcast(first_slot)
     record = F.struct(F.col(id_col).alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     shuffled = (
         docs.select(*place, record.alias("record"))
+        .repartition(min(shards * buckets, MOST_PARTITIONS), "shard", "bucket")
+        .sortWithinPartitions("shard", "bucket")
         .groupBy("shard", "bucket")
         .agg(F.sort_array(F.collect_list("record")).alias("records"))
+        .select("shard", "bucket", F.shuffle("records", seed).alias("records"))
         .join(first_slot, ["shard", "bucket"])
-        .select("shard", "first_slot", F.posexplode(F.shuffle("records", seed)).alias("pos", "record"))
+        .select("shard", "first_slot", F.posexplode("records").alias("pos", "record"))
     )
     kept = [F.col("record.row")[c].alias(c) for c in docs.columns if c not in OUTPUTS]
     out = shuffled.select(

@@ -193,6 +193,20 @@ def test_shards(docs, empty, rows):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_shuffled_order_is_repeatable(spark, docs):
+    """The same places whatever the session's number of partitions, and another order than that of the ids."""
+    places, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (3, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = sharding.shard_documents(docs.repartition(partitions), shards=3, bucket_bytes=2000).collect()
+            places.append({r.doc_id: (r.shard, r.slot) for r in found})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert places[0] == places[1]
+    assert sorted(places[0], key=places[0].get) != sorted(places[0], key=lambda i: (places[0][i][0], i))
+
+
 def test_languages(spark, small_dir, empty):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = languages.learn_languages(docs)
