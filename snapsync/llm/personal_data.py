@@ -4,15 +4,16 @@ Fixed patterns find the well-formed ones.  A character tagger (bidirectional
 LSTM with a CRF) finds those written in other ways, such as ``name @ host.org``
 or a phone number without its plus sign.  It is trained on spans that the
 patterns find in a bounded sample of the corpus, also rewritten in such ways.
-The sample has texts with each kind and texts with none, however rare they are.
+The sample has pieces of texts with each kind and with none, however rare they are.
 
-Every one of these kinds has a digit or an @, so the tagger reads the stretches
-around those characters.  Long stretches are read in overlapping windows; each
-character takes its tag from the window in which it stands most centrally, and
-spans are read off the joined tags.  A tagged span counts if it passes the check
-of its kind and touches none of the patterns' spans.
+Every one of these kinds has a digit, an @ or a word for it in brackets, so the
+tagger reads the stretches around those.  Long stretches are read in overlapping
+windows.  Their scores are joined, those from the middle of a window counting
+most, and each stretch is decoded once as a whole.  A tagged span counts if it
+passes the check of its kind and touches none of the patterns' spans.
 
 Positions are code points, end exclusive.  NULL and empty texts have no spans.
+Each row is read on its own, so repeated rows have the same spans.
 Without any span in the sample, the patterns work alone.
 """
 
@@ -20,22 +21,27 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.llm import text_arrays as ta
 from snapsync.llm.tagger import PADDING, Tagger, character_classes
 from snapsync.session import new_workspace
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE, CONTEXT = 64, 32, 24
+PIECE = 4_000  # characters of the pieces from which the tagger learns
 MAILBOX, DOMAIN = re.compile(r"[A-Za-z0-9._%+-]"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TRIGGER = re.compile("[0-9@]")
+AT, DOT = r"( ?@ ?| ?[\[(]at[\])] ?)", r"( ?\. ?| ?[\[(]dot[\])] ?)"
+SPELT_EMAIL = re.compile(rf"[A-Za-z0-9._%+-]+{AT}[A-Za-z0-9-]+({DOT}[A-Za-z0-9-]+)+")
+TRIGGER = re.compile(r"[0-9@]|[\[(](?:at|dot)[\])]")
 Span = tuple[str, int, int]
 
 
@@ -60,8 +66,6 @@ def valid(kind: str, found: str) -> bool:
 
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed spans, by kind and then by start."""
-    if not TRIGGER.search(text):
-        return []
     spans: list[Span] = []
     at, end = text.find("@"), 0
     while at >= 0:  # from each @ outwards, since searching for the mailbox first is slow in long words
@@ -82,13 +86,16 @@ def rewritten(kind: str, found: str, way: int) -> str:
     """A span in a form that the patterns miss."""
     digits = re.sub("[^0-9]", "", found)
     if kind == "email":
-        return found.replace("@", " @ ") if way % 2 else found.replace("@", " @")
+        name, host = found.split("@")
+        return (f"{name} @ {host}", f"{name} @{host}", f"{name} [at] {host.replace('.', ' [dot] ')}", f"{name}(at){host}")[way % 4]
     if kind == "ip":
         return found.replace(".", " . ") if way % 2 else found.replace(".", "-")
     if kind == "card":
         groups = [digits[i : i + 4] for i in range(0, len(digits), 4)]
         return (".", "/", " - ")[way % 3].join(groups)
-    return (found.lstrip("+"), f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}")[way % 3]
+    if way % 4 == 3:
+        return "00" + found[1:]
+    return (found.lstrip("+"), f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}")[way % 4]
 
 
 def _windows(text: str, tags: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,10 +120,10 @@ def train_tagger(texts: list[str], most: int = 3000, seed: int = 3) -> Tagger |
     for text in texts:
         spans = sorted(pattern_spans(text), key=lambda s: s[1])
         spans = [s for i, s in enumerate(spans) if not i or s[1] >= spans[i - 1][2]]
-        for way in range(3) if spans else (0,):
+        for way in range(6) if spans else (0,):
             parts, tags, done = [], [], 0
             for kind, start, end in spans:
-                form = text[start:end] if way == 0 else rewritten(kind, text[start:end], int(random.integers(6)))
+                form = text[start:end] if way == 0 else rewritten(kind, text[start:end], int(random.integers(12)))
                 tag = 1 + 2 * KINDS.index(kind)
                 parts += [text[done:start], form]
                 tags += [0] * (start - done) + [tag] + [tag + 1] * (len(form) - 1)
@@ -138,75 +145,85 @@ def train_tagger(texts: list[str], most: int = 3000, seed: int = 3) -> Tagger |
     return tagger
 
 
+def _joined_scores(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters that windows cover, their scores over all windows, and where each text's characters start."""
+    base = np.cumsum([0, *(len(t) + 1 for t in texts)])  # a gap after each text
+    windows = [_windows(t)[:2] for t in texts]
+    classes = np.concatenate([c for _, c in windows])
+    at = np.concatenate([first + start for (first, _), start in zip(windows, base)])[:, None] + np.arange(WINDOW)
+    inside = classes != PADDING
+    places = np.unique(at[inside])
+    scores, weights = np.zeros((len(places), tagger.tags), np.float32), np.zeros((len(places), 1), np.float32)
+    middle = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)
+    for start in range(0, len(classes), 4096):
+        part = slice(start, start + 4096)
+        emit, held = tagger.emissions(classes[part])[0], inside[part]
+        where, weight = np.searchsorted(places, at[part][held]), np.broadcast_to(middle, held.shape)[held]
+        low, n = where.min(), np.ptp(where) + 1
+        weights[low : low + n, 0] += np.bincount(where - low, weight)
+        for tag in range(tagger.tags):
+            scores[low : low + n, tag] += np.bincount(where - low, weight * emit[..., tag][held])
+    return places, scores / weights, base
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger sees in each text."""
-    windows = [_windows(t) for t in texts]
-    tags = [tagger.decode(part) for part in np.split(x, range(4096, len(x), 4096))] if len(x := np.concatenate([w[1] for w in windows])) else []
-    tags, used, out = np.concatenate(tags) if tags else x, 0, []
-    for text, (first, _, _) in zip(texts, windows):
-        own, used = tags[used : used + len(first)], used + len(first)
-        joined: dict[int, tuple[int, int]] = {}
-        for start, row in zip(first.tolist(), own):
-            for k in np.flatnonzero(row).tolist() if row.any() else ():
-                joined.setdefault(start + k, (0, 0))
-        at = np.array(sorted(joined), np.int64)
-        if not len(at):
-            out.append([])
-            continue
-        # the window whose middle is nearest decides
-        near = np.clip(np.searchsorted(first, at - WINDOW // 2), 0, len(first) - 1)
-        before = np.maximum(near - 1, 0)
-        middle = lambda w: np.abs(first[w] + WINDOW // 2 - at)
-        chosen = np.where(middle(before) < middle(near), before, near)
-        final = own[chosen, np.clip(at - first[chosen], 0, WINDOW - 1)]
-        spans: list[Span] = []
-        for place, tag in zip(at.tolist(), final.tolist()):
-            kind = KINDS[(tag - 1) // 2] if tag else ""
-            if tag and tag % 2 == 0 and spans and spans[-1][2] == place and spans[-1][0] == kind:
-                spans[-1] = (kind, spans[-1][1], place + 1)
-            elif tag:
-                spans.append((kind, place, place + 1))
-        out.append([s for s in spans if s[2] <= len(text)])
-    return out
+    spans: list[list[Span]] = [[] for _ in texts]
+    if not any(map(TRIGGER.search, texts)):
+        return spans
+    places, scores, base = _joined_scores(texts, tagger)
+    tags = tagger.decode(scores, np.r_[0, np.flatnonzero(np.diff(places) > 1) + 1, len(places)])
+    marked = np.flatnonzero(tags)
+    text = np.searchsorted(base, places[marked], "right") - 1
+    for t, place, tag in zip(text.tolist(), (places[marked] - base[text]).tolist(), tags[marked].tolist()):
+        kind, own = KINDS[(tag - 1) // 2], spans[t]
+        if tag % 2 == 0 and own and own[-1][2] == place and own[-1][0] == kind:
+            own[-1] = (kind, own[-1][1], place + 1)
+        else:
+            own.append((kind, place, place + 1))
+    return spans
 
 
 def _plausible(kind: str, found: str) -> bool:
     """A tagged span must look whole: pass its kind's check and, for addresses and phones, have their signs."""
     if kind == "email":
-        return bool(re.fullmatch(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+( ?\. ?[A-Za-z0-9-]+)+", found))
+        return bool(SPELT_EMAIL.fullmatch(found))
     if kind == "phone":
         return len(re.findall("[0-9]+", found)) >= 3 and valid(kind, found)
     return valid(kind, found)
 
 
-def learn_personal_data(docs: DataFrame, training_docs: int = 500, text_col: str = "text") -> Tagger | None:
-    """Train on at most ``training_docs`` different texts: equal shares for each kind the patterns find, and for none.
+def learn_personal_data(docs: DataFrame, training_pieces: int = 500, text_col: str = "text") -> Tagger | None:
+    """Train on at most ``training_pieces`` pieces of texts: equal shares for each kind the patterns find, and for none.
 
-    Of each share, those texts are taken whose hash is smallest.  The hashes are
-    chosen first, so that no more than these texts reach the driver.
+    Whole texts are cut into pieces of 4,000 characters.  Of each share, those
+    pieces are taken whose digest is smallest.  Every task keeps only its own
+    smallest ones, so no more than these pieces reach the driver.
     """
-    spark = docs.sparkSession
-    texts = (
-        docs.select(F.col(text_col).alias("text"))
-        .where(F.col("text").rlike("@|[0-9]{2}") & (F.length("text") < 20_000))
-        .withColumn("hash", F.xxhash64("text"))
-    )
+    spark, share = docs.sparkSession, max(1, training_pieces // (len(KINDS) + 1))
 
-    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen: dict[str, dict[str, str]] = {kind: {} for kind in (*KINDS, "")}
         for batch in batches:
-            found = [sorted({s[0] for s in pattern_spans(t)}) or [""] for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(found, pa.list_(pa.string()))], ["hash", "kinds"])
+            for text in batch.column("text").to_pylist():
+                for piece in (text[i : i + PIECE] for i in range(0, len(text), PIECE)):
+                    digest = blake2b(piece.encode(), digest_size=8).hexdigest()
+                    for kind in {s[0] for s in pattern_spans(piece)} or {""} if TRIGGER.search(piece) else ():
+                        chosen[kind][digest] = piece
+            chosen = {kind: dict(sorted(found.items())[:share]) for kind, found in chosen.items()}
+        rows = [(kind, digest, piece) for kind, found in chosen.items() for digest, piece in found.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*rows) if rows else ([], [], []))], ["kind", "digest", "piece"])
 
     folder = new_workspace(spark, "personal-data")
-    texts.mapInArrow(kinds, "hash long, kinds array<string>").write.parquet(folder)
-    known, share = spark.read.parquet(folder), max(1, training_docs // (len(KINDS) + 1))
-    chosen = {
-        r["hash"]
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9]{2}"))
+    texts.mapInArrow(smallest, "kind string, digest string, piece string").write.parquet(folder)
+    known = spark.read.parquet(folder).distinct()
+    sample = {
+        r["digest"]: r["piece"]
         for kind in (*KINDS, "")
-        for r in known.where(F.array_contains("kinds", kind)).select("hash").distinct().orderBy("hash").limit(share).collect()
+        for r in known.where(F.col("kind") == kind).orderBy("digest").limit(share).collect()
     }
-    sample = texts.where(F.col("hash").isin(sorted(chosen))).groupBy("hash").agg(F.min("text").alias("text"))
-    return train_tagger([r["text"] for r in sample.orderBy("hash").collect()])
+    return train_tagger([sample[digest] for digest in sorted(sample)])
 
 
 def find_personal_data(
@@ -228,11 +245,9 @@ def find_personal_data(
         return out
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                spans = spans_of([t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, pa.list_(pa.struct(fields)))], ["doc_id", "spans"])
+        for part in (p for batch in batches for p in ta.pieces(batch, "text", 1 << 20)):
+            spans = spans_of([t or "" for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, pa.list_(pa.struct(fields)))], ["doc_id", "spans"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

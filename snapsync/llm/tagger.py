@@ -2,6 +2,7 @@
 
 Characters are reduced to classes, so that the model learns the shape of a
 text and not its words.  All arrays have the axes (window, position, ...).
+Padding holds no state, so a window with padding reads like a shorter one.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class Tagger:
     def __init__(self, tags: int, hidden: int = 20, seed: int = 3):
         random = np.random.default_rng(seed)
         draw = lambda *shape: random.normal(0, 0.2, shape)
-        self.hidden = hidden
+        self.tags, self.hidden = tags, hidden
         self.p = {"emit": draw(2 * hidden, tags), "emit_bias": np.zeros(tags), "step": draw(tags, tags)}
         for way in ("right", "left"):
             self.p |= {f"{way}_in": draw(CLASSES, 4 * hidden), f"{way}_back": draw(hidden, 4 * hidden)}
@@ -47,14 +48,14 @@ class Tagger:
     def _run(self, x: np.ndarray, way: str, keep: list | None = None) -> np.ndarray:
         """Hidden states from left to right; ``keep`` collects what the gradients need."""
         n = self.hidden
-        h = c = np.zeros((len(x), n))
-        out = np.empty((*x.shape, n))
+        h = c = np.zeros((len(x), n), self.p["emit"].dtype)
+        out, live = np.empty((*x.shape, n), h.dtype), (x != PADDING).astype(h.dtype)
         for t in range(x.shape[1]):
             z = self.p[f"{way}_in"][x[:, t]] + h @ self.p[f"{way}_back"] + self.p[f"{way}_bias"]
             gates, new = _sigmoid(z[:, : 3 * n]), np.tanh(z[:, 3 * n :])
             into, stay, show = gates[:, :n], gates[:, n : 2 * n], gates[:, 2 * n :]
             before = (h, c)
-            c = stay * c + into * new
+            c = (stay * c + into * new) * live[:, t, None]
             bent = np.tanh(c)
             h = show * bent
             out[:, t] = h
@@ -63,18 +64,19 @@ class Tagger:
         return out
 
     def _run_back(self, x: np.ndarray, way: str, kept: list, d_out: np.ndarray, grads: dict) -> None:
-        dh = dc = np.zeros((len(x), self.hidden))
+        dh = dc = np.zeros((len(x), self.hidden), d_out.dtype)
+        dz, live = np.empty((*x.shape, 4 * self.hidden), d_out.dtype), (x != PADDING).astype(d_out.dtype)
         for t in reversed(range(x.shape[1])):
-            h, c, into, stay, show, new, bent = kept[t]
+            _, c, into, stay, show, new, bent = kept[t]
             dh = dh + d_out[:, t]
-            dc = dc + dh * show * (1 - bent**2)
-            dz = np.concatenate(
+            dc = (dc + dh * show * (1 - bent**2)) * live[:, t, None]
+            dz[:, t] = np.concatenate(
                 [dc * new * into * (1 - into), dc * c * stay * (1 - stay), dh * bent * show * (1 - show), dc * into * (1 - new**2)], 1
             )
-            np.add.at(grads[f"{way}_in"], x[:, t], dz)
-            grads[f"{way}_back"] += h.T @ dz
-            grads[f"{way}_bias"] += dz.sum(0)
-            dh, dc = dz @ self.p[f"{way}_back"].T, dc * stay
+            dh, dc = dz[:, t] @ self.p[f"{way}_back"].T, dc * stay
+        grads[f"{way}_in"] = np.tensordot(np.eye(CLASSES, dtype=dz.dtype)[x], dz, ((0, 1), (0, 1)))
+        grads[f"{way}_back"] = np.tensordot(np.stack([k[0] for k in kept], 1), dz, ((0, 1), (0, 1)))
+        grads[f"{way}_bias"] = dz.sum((0, 1))
 
     def emissions(self, x: np.ndarray, keep: tuple[list, list] | None = None) -> tuple[np.ndarray, np.ndarray]:
         right, left = keep or (None, None)
@@ -109,29 +111,38 @@ class Tagger:
         self._run_back(x[:, ::-1], "left", kept[1], d_states[:, ::-1, self.hidden :], grads)
         return float((total - gold).mean()), {k: g / count for k, g in grads.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 200, batch: int = 64, rate: float = 0.02, seed: int = 3) -> None:
-        """Train with Adam, going through the windows as often as the number of steps takes."""
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.03, seed: int = 3) -> None:
+        """Train with Adam at a falling rate, going through the windows as often as the number of steps takes."""
         random, step = np.random.default_rng(seed), 0
+        self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         while step < steps:
             order = random.permutation(len(x))
-            for start in range(0, len(x), batch):
+            for start in range(0, len(x) if len(x) < batch else len(x) - batch + 1, batch):
+                if step == steps:
+                    return
                 chosen, step = order[start : start + batch], step + 1
                 for k, g in self.loss(x[chosen], y[chosen])[1].items():
                     g = np.clip(g, -5, 5)
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
-                    self.p[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The most likely tags of each window (Viterbi)."""
-        emit, _ = self.emissions(x)
-        best, come = emit[:, 0], []
-        for t in range(1, x.shape[1]):
-            scores = best[:, :, None] + self.p["step"]
-            come.append(scores.argmax(1))
-            best = scores.max(1) + emit[:, t]
-        tags = [best.argmax(1)]
-        for back in reversed(come):
-            tags.append(back[np.arange(len(x)), tags[-1]])
-        return np.stack(tags[::-1], 1)
+                    self.p[k] -= rate * (1 - (step - 1) / steps) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+
+    def decode(self, emit: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The most likely tags (Viterbi) of runs of characters of any length; run i has scores ``emit[bounds[i]:bounds[i + 1]]``."""
+        lengths = np.diff(bounds)
+        order = np.argsort(-lengths, kind="stable")
+        starts, longest = bounds[order], int(lengths.max(initial=0))
+        reach = np.searchsorted(-lengths[order], -np.arange(longest))  # how many runs have a character at each step
+        best, come = emit[starts].astype(np.float64), np.zeros(emit.shape, np.int8)
+        for t in range(1, longest):
+            n = reach[t]
+            scores = best[:n, :, None] + self.p["step"]
+            come[starts[:n] + t] = scores.argmax(1)
+            best[:n] = scores.max(1) + emit[starts[:n] + t]
+        tags, tag = np.zeros(len(emit), np.int64), best.argmax(1)
+        for t in reversed(range(longest)):
+            at = starts[: reach[t]] + t
+            tags[at] = tag[: len(at)]
+            tag[: len(at)] = come[at, tag[: len(at)]]
+        return tags

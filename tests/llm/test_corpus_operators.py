@@ -1,6 +1,7 @@
 """The corpus operators against brute-force versions, on small rows made up for these tests."""
 
 import hashlib
+import itertools
 import json
 import os
 import random
@@ -322,12 +323,43 @@ def test_rare_personal_data_is_learned(spark):
     """One address, made up for the test, among many texts with years and prices."""
     texts = [f"In {1500 + i} it cost {i + 10} coins." for i in range(400)] + ["write to ann@mail.example.org today"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    tagger = personal_data.learn_personal_data(docs, training_docs=5)
+    tagger = personal_data.learn_personal_data(docs, training_pieces=5)
     assert tagger is not None
     seen = personal_data.tagged_spans(["write to bob @ mail.example.org today", texts[7]], tagger)
     assert [s[0] for s in seen[0]] == ["email"] and not seen[1]
 
 
+def test_personal_data_of_long_texts_is_learned(spark):
+    """Addresses, made up for the test, that stand only deep inside one long text."""
+    long = "word " * 9000 + "".join(f"write to ann{i}@mail.example.org today, " for i in range(30)) + "word " * 9000
+    docs = spark.createDataFrame([(long,), (None,), ("In 1500 it cost 10 coins.",)], "text string")
+    tagger = personal_data.learn_personal_data(docs, training_pieces=20)
+    assert [s[0] for s in personal_data.tagged_spans(["write to bob @ mail.example.org today"], tagger)[0]] == ["email"]
+    assert personal_data.learn_personal_data(docs.where("text is null")) is None
+
+
+def test_decoding_of_runs():
+    """Runs of several lengths take the tags that the best of all sequences has."""
+    rng = np.random.default_rng(5)
+    tagger, bounds = Tagger(3, hidden=2), np.array([0, 2, 7, 8, 12])
+    tagger.p["step"], emit = rng.normal(size=(3, 3)), rng.normal(size=(12, 3))
+    found = tagger.decode(emit, bounds)
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        score = lambda tags: emit[np.arange(a, b), tags].sum() + tagger.p["step"][tags[:-1], tags[1:]].sum()
+        best = max((np.array(t) for t in itertools.product(range(3), repeat=b - a)), key=score)
+        assert (found[a:b] == best).all()
+
+
+def test_long_stretch_is_decoded_as_a_whole():
+    """A window's place must not matter: a span keeps its limits wherever it stands in a row of numbers."""
+    # numbers and addresses made up for the test
+    texts = [f"{'12, ' * (i % 9)}write to ann{i}@mail.example.org now, {'34, ' * (i % 7)}" for i in range(80)]
+    tagger = personal_data.train_tagger(texts)
+    for n in range(8, 24):
+        text = "12, " * n + "write to bob @ mail.example.org now, " + "34, " * 20
+        assert "bob @ mail.example.org" in [text[a:b] for _, a, b in personal_data.tagged_spans([text], tagger)[0]]
+
+
 def test_tagger_gradients():
     rng = np.random.default_rng(0)
     tagger = Tagger(3, hidden=4)
