@@ -118,7 +118,7 @@ def stage_student_sync(
     ws = new_workspace(spark, label)
     db = new_database_name(label)
     provision_database(spark, db, f"{ws}/catalog")
-    days = stage_by_day(spark, typed, f"{ws}/typed_days")
+    days = stage_by_day(spark, typed, f"{ws}/typed_days", regroup=False)
     target = SyncTarget(
         root=f"{ws}/{TARGET_TABLE}",
         log_path=f"{ws}/load_log",

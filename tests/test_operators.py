@@ -10,6 +10,8 @@ from snapsync.operators.columns import align_to_schema, backfill_column, init_au
 from snapsync.operators.diff import diff_against_missing, diff_columns, diff_rows
 from snapsync.operators.joins import join_sources, left_join_target, new_keys
 from snapsync.operators.validate import LineSpec, line_issues, typed_lines
+from snapsync.plans.staging import stage_by_day
+from snapsync.session import new_workspace
 
 KV = "id bigint, value string"
 RUN = dt.datetime(2024, 3, 5, 6, tzinfo=dt.timezone.utc)
@@ -145,3 +147,9 @@ def test_typed_lines_quarantine_and_dedupe(spark):
     assert (None, "x", "1", "null_id", 2) in issues
     assert (None, "y", "n/a", "bad_amount", 1) in issues and (3, "\t", "\\N", "bad_amount", 1) in issues
     assert not [i for i in issues if i[0] == 1]
+
+
+def test_staging_shuffled_rows_where_they_are(spark):
+    staged = kv(spark, [(1, "a"), (2, "b"), (2, None)]).repartition(2, "id")
+    got = stage_by_day(spark, staged, f"{new_workspace(spark, 'staging')}/days", "id", regroup=False)
+    assert got.schema == staged.schema and rows(got) == srt([(1, "a"), (2, "b"), (2, None)])
