@@ -149,6 +149,19 @@ def test_typed_lines_quarantine_and_dedupe(spark):
     assert not [i for i in issues if i[0] == 1]
 
 
+def test_line_issues_need_no_join(spark, capsys):
+    """Lines find the others of their key in one shuffle of raw columns; NULL keys never conflict."""
+    d, t = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    raw = feed(spark, [(d, t, 1, "a", "1"), (d, t, 1, "a", " 1"), (d, t, 1, "b", "1"), (d, t, None, "a", "1"), (d, t, None, "b", "1")])
+    issues = line_issues(raw, SPEC)
+    assert rows(issues, "id", "name", "amount", "issue") == srt([
+        (1, "a", "1", "conflicting_id"), (1, "a", " 1", "conflicting_id"), (1, "b", "1", "conflicting_id"),
+        (None, "a", "1", "null_id"), (None, "b", "1", "null_id"),
+    ])
+    issues.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_staging_shuffled_rows_where_they_are(spark):
     staged = kv(spark, [(1, "a"), (2, "b"), (2, None)]).repartition(2, "id")
     got = stage_by_day(spark, staged, f"{new_workspace(spark, 'staging')}/days", "id", regroup=False)
