@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsync.operators.upsert import DuplicateKeyError
-from snapsync.plans.sync import SyncRules, SyncTarget, current_target, drop_target, sync_run
+from snapsync.plans.sync import SyncRules, SyncTarget, current_target, drop_target, new_lines, replay, sync_run
 from snapsync.session import new_database_name, new_workspace
 from snapsync.sinks.tables import overwrite_merge_schema, provision_database
 from snapsync.state.archive import AsOfError, batch_as_of
@@ -242,3 +242,36 @@ def test_one_pass_guardrails(spark, target):
         sync_run(spark, src(spark, [(1, "b", "x"), (1, "c", "x")]), target, rules, day(2))
     assert latest_entry(spark, target.log_path, "t").batch_id == 1
     assert state(spark, target) == [(1, "a", "x")]
+
+
+def test_replay_loads_only_new_lines(spark, target):
+    """A replay gives the target and the log that loading each whole snapshot gives."""
+    days = {
+        1: [(1, "a", "x"), (2, "b", None), (None, "n", "x")],
+        2: [(1, "a", "x"), (2, "b", "y"), (None, "n", "x")],
+        3: [(2, "b", "y"), (3, "c", None), (None, "m", "x")],
+        4: [(1, "a", "x"), (2, "b", None), (3, "c", None)],
+    }
+    rules = SyncRules(mode="audited", compare=("id", "name", "dept"), source_keys_unique=True, strategy="one_pass")
+    rows = [(dt.date(2024, 3, n), *r) for n, lines in days.items() for r in lines]
+    snapshots = spark.createDataFrame(rows, f"file_day date, {ROW}")
+    new = new_lines(snapshots.where("id IS NOT NULL"), target, rules, "file_day").where("file_day > '2024-03-01'")
+    assert sorted((r.file_day.day, r.id) for r in new.collect()) == [(2, 2), (3, 3), (4, 2)]
+
+    entries = replay(spark, snapshots, target, rules, lambda d: day(d.day))
+    other = SyncTarget(root=f"{target.root}_whole", log_path=f"{target.log_path}_whole", table_name="t")
+    init_log(spark, other.log_path)
+    whole = [sync_run(spark, src(spark, lines), other, rules, day(n)) for n, lines in days.items()]
+    counts = lambda es: [(e.operation, e.batch_id, e.n_source, e.n_inserted, e.n_updated, e.n_rows) for e in es]
+    assert counts(entries) == counts(whole)
+    stored = lambda t: sorted(map(tuple, current_target(spark, t).collect()), key=repr)
+    assert stored(target) == stored(other)
+
+
+def test_replay_of_new_keys_only_brings_unseen_keys(spark, target):
+    rows = [(dt.date(2024, 3, n), i, name, "x") for n, i, name in [(1, 1, "a"), (2, 1, "b"), (2, 2, "c"), (3, 2, "d"), (3, 3, "e")]]
+    snapshots = spark.createDataFrame(rows, f"file_day date, {ROW}")
+    rules = SyncRules(mode="new_keys")
+    assert sorted(r.name for r in new_lines(snapshots, target, rules, "file_day").collect()) == ["a", "c", "e"]
+    replay(spark, snapshots, target, rules, lambda d: day(d.day))
+    assert state(spark, target) == [(1, "a", "x"), (2, "c", "x"), (3, "e", "x")]
