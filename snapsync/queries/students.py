@@ -55,13 +55,10 @@ from snapsync.state.loadlog import loads_since as log_since
 from snapsync.state.watermark import parse_run_state
 
 # Typed lines carry at most one row per student and day, so the sources of
-# these loads never repeat a key.  A target built only from such loads never
-# repeats a key either, which lets its loads use the one-pass merge; a target
-# adopted from elsewhere (with repeated keys) takes the difference-then-upsert
-# strategy.
+# these loads never repeat a key.  A target adopted from elsewhere may repeat
+# keys; the one-pass merge then updates all rows of a changed key.
 AUDITED = SyncRules(mode="audited", compare=BUSINESS, source_keys_unique=True, strategy="one_pass")
 CREATED_ONLY = SyncRules(mode="created_only", compare=BUSINESS, source_keys_unique=True, strategy="one_pass")
-AUDITED_ADOPTED = SyncRules(mode="audited", compare=BUSINESS, source_keys_unique=True)
 
 
 def typed_student_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,7 +292,7 @@ def loads_since(spark: SparkSession, tables_dir: str, job_name: str = "student_s
 
 def sync_students_from_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continue the legacy target: add its missing updated column, then replay every file."""
-    sync = open_student_sync(spark, tables_dir, "fromlegacy", AUDITED_ADOPTED, target_schema=None)
+    sync = open_student_sync(spark, tables_dir, "fromlegacy", AUDITED, target_schema=None)
     first_ts = daily_run_ts(sync.file_days()[0])
     adopt_table(spark, read_table(spark, tables_dir, "student_record_legacy"), sync.target, first_ts)
     backfill_target_column(spark, sync.target, "updated_date", F.lit(first_ts).cast("timestamp"), first_ts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsync.operators.upsert import DuplicateKeyError
-from snapsync.plans.sync import SyncRules, SyncTarget, current_target, drop_target, new_lines, replay, sync_run
+from snapsync.plans.sync import SyncRules, SyncTarget, adopt_table, current_target, drop_target, new_lines, replay, sync_run
 from snapsync.session import new_database_name, new_workspace
 from snapsync.sinks.tables import overwrite_merge_schema, provision_database
 from snapsync.state.archive import AsOfError, batch_as_of
@@ -275,3 +275,14 @@ def test_replay_of_new_keys_only_brings_unseen_keys(spark, target):
     assert sorted(r.name for r in new_lines(snapshots, target, rules, "file_day").collect()) == ["a", "c", "e"]
     replay(spark, snapshots, target, rules, lambda d: day(d.day))
     assert state(spark, target) == [(1, "a", "x"), (2, "c", "x"), (3, "e", "x")]
+
+
+def test_replay_over_an_adopted_table_with_repeated_keys(spark, target):
+    """All rows of a changed key are updated; a key with one agreeing row is left as it is."""
+    old = src(spark, [(1, "a", "x"), (1, "b", "x"), (2, "c", "x"), (2, "d", "x"), (None, "n", "x")])
+    adopt_table(spark, old.withColumns({"created_date": F.lit(day(1)), "updated_date": F.lit(day(1))}), target, day(1))
+    rows = [(dt.date(2024, 3, n), *r) for n in (2, 3) for r in [(1, "a", "x"), (2, "e" * n, "x"), (None, "n", "x")]]
+    rules = SyncRules(mode="audited", compare=("id", "name", "dept"), source_keys_unique=True, strategy="one_pass")
+    entries = replay(spark, spark.createDataFrame(rows, f"file_day date, {ROW}"), target, rules, lambda d: day(d.day))
+    assert [(e.n_inserted, e.n_updated, e.n_rows) for e in entries] == [(0, 2, 5), (0, 2, 5)]
+    assert state(spark, target) == sorted([(1, "a", "x"), (1, "b", "x"), (2, "eee", "x"), (2, "eee", "x"), (None, "n", "x")], key=repr)
