@@ -166,3 +166,13 @@ def test_staging_shuffled_rows_where_they_are(spark):
     staged = kv(spark, [(1, "a"), (2, "b"), (2, None)]).repartition(2, "id")
     got = stage_by_day(spark, staged, f"{new_workspace(spark, 'staging')}/days", "id", regroup=False)
     assert got.schema == staged.schema and rows(got) == srt([(1, "a"), (2, "b"), (2, None)])
+
+
+def test_typed_lines_are_told_apart_by_key_before_file(spark, capsys):
+    """Lines are put in order for the conflict check; the key comes first, as few lines share it."""
+    spec = LineSpec(columns=("id", "born"), key=("id",), dates=("born",))
+    raw = spark.createDataFrame([(dt.date(2024, 3, 4), 1, "\t2001-02-03 ", RUN)], "file_day date, id bigint, born string, landed_at timestamp")
+    typed = typed_lines(raw, spec)
+    assert [r.born for r in typed.collect()] == [dt.date(2001, 2, 3)]
+    typed.explain()
+    assert "SortAggregate(key=[id#" in capsys.readouterr().out
