@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsync.operators.upsert import DuplicateKeyError
-from snapsync.plans.sync import SyncRules, SyncTarget, adopt_table, current_target, drop_target, new_lines, replay, sync_run
+from snapsync.plans.sync import SyncRules, SyncTarget, adopt_table, current_target, drop_target, fingerprint, new_lines, replay, sync_run
 from snapsync.session import new_database_name, new_workspace
 from snapsync.sinks.tables import overwrite_merge_schema, provision_database
 from snapsync.state.archive import AsOfError, batch_as_of
@@ -286,3 +286,12 @@ def test_replay_over_an_adopted_table_with_repeated_keys(spark, target):
     entries = replay(spark, spark.createDataFrame(rows, f"file_day date, {ROW}"), target, rules, lambda d: day(d.day))
     assert [(e.n_inserted, e.n_updated, e.n_rows) for e in entries] == [(0, 2, 5), (0, 2, 5)]
     assert state(spark, target) == sorted([(1, "a", "x"), (1, "b", "x"), (2, "eee", "x"), (2, "eee", "x"), (None, "n", "x")], key=repr)
+
+
+def test_fingerprint_counts_repeated_lines_in_whole_numbers(spark, capsys):
+    of = lambda data: (df := src(spark, data)).agg(fingerprint(df, AUDITED).alias("print"))
+    once, twice = [(1, "a", None), (2, "b", "x")], [(2, "b", "x"), (3, "c", None), (3, "c", None)]
+    assert of(once).first() == of(once[::-1]).first()
+    assert of(twice).first() != of([twice[0], (4, "d", None), (4, "d", None)]).first()
+    of(once).explain()
+    assert "decimal" not in capsys.readouterr().out
