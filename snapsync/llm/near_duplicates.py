@@ -254,12 +254,39 @@ def _links(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return keyed.repartition("tile").sortWithinPartitions("tile").mapInArrow(compared, f"a {kind}, b {kind}")
 
 
+def _family_tiles(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Rows (key, doc_id, family) in which all sets of different families that share a key meet under one key.
+
+    Sets of one family needn't meet.  Where most sets of a key are in one family, that
+    family is dealt over tiles and only the other sets come into each of them.
+    """
+    few = rows.where(F.col("owners") <= TILE_DOCS)
+    many = rows.where(F.col("owners") > TILE_DOCS)
+    largest = many.groupBy("key", "family").count().groupBy("key").agg(F.max(F.struct("count", "family")).alias("largest"))
+    many = many.join(largest, "key").withColumn("others", F.col("owners") - F.col("largest.count"))
+    tiles = F.ceil(F.col("largest.count") / TILE_DOCS)
+    own = F.array(F.pmod(F.xxhash64("doc_id"), tiles))
+    every = F.sequence(F.lit(0).cast("long"), tiles - 1)
+    dealt = many.where(F.col("others") <= TILE_DOCS).withColumn(
+        "tile", F.explode(F.when(F.col("family") == F.col("largest.family"), own).otherwise(every))
+    )
+    mixed = many.where(F.col("others") > TILE_DOCS)
+    sized = mixed.select("doc_id", F.col("key").alias("family")).join(sizes, "doc_id")
+    banded = _tiles(sized, percent, elements=float("inf")).select(F.xxhash64("tile").alias("key"), "doc_id")
+    return (
+        few.select("key", "doc_id", "family")
+        .unionByName(dealt.select(F.xxhash64("key", "tile").alias("key"), "doc_id", "family"))
+        .unionByName(banded.join(mixed.select("doc_id", "family").distinct(), "doc_id").select("key", "doc_id", "family"))
+    )
+
+
 def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> DataFrame:
     """Smallest id (``component``) of each family with more than one set.
 
     First, every set is paired with one other set of each segment it shares.
     That settles most segments; only those whose sets are still in several
-    families are then looked at pair by pair, those with many sets in tiles.
+    families are then looked at pair by pair, those with many sets in tiles.  Of
+    segments that the same sets share, such as those of one passage, one is enough.
     """
     spark = sets.sparkSession
     same = Window.partitionBy("key")
@@ -280,14 +307,12 @@ def _families(sets: DataFrame, keys: DataFrame, percent: int, folder: str) -> Da
     first = spark.read.parquet(f"{folder}/first")
     settled = connected_components(first).withColumnRenamed("id", "doc_id")
     labelled = members.join(settled, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("family"))
-    open_keys = labelled.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("owners"))
-    labelled.join(open_keys.where("low <> high").select("key", "owners"), "key").write.parquet(f"{folder}/open")
-    unsettled = spark.read.parquet(f"{folder}/open")
-    few = unsettled.where(F.col("owners") <= TILE_DOCS).select("key", "doc_id", "family")
-    many = unsettled.where(F.col("owners") > TILE_DOCS)
-    sized = many.select("doc_id", F.col("key").alias("family")).join(sets.select("doc_id", "n"), "doc_id")
-    tiles = _tiles(sized, percent, elements=float("inf")).select(F.xxhash64("tile").alias("key"), "doc_id")
-    rows = few.unionByName(tiles.join(many.select("doc_id", "family").distinct(), "doc_id")).join(sets.select("doc_id", "n", "bits"), "doc_id")
+    owners = [F.bit_xor(F.xxhash64(F.lit(k), "doc_id")).alias(f"owners_{k}") for k in (1, 2)]
+    spread = labelled.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("owners"), *owners)
+    open_keys = spread.where("low <> high").groupBy("owners", "owners_1", "owners_2").agg(F.min("key").alias("key"))
+    labelled.join(open_keys.select("key", "owners"), "key").write.parquet(f"{folder}/open")
+    unsettled = _family_tiles(spark.read.parquet(f"{folder}/open"), sets.select("doc_id", "n"), percent)
+    rows = unsettled.join(sets.select("doc_id", "n", "bits"), "doc_id")
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "key"):

@@ -123,6 +123,18 @@ def test_sets_with_one_common_segment(spark, tmp_path, monkeypatch, tile_docs):
     assert found == wanted
 
 
+def test_large_family_is_dealt_once(spark, monkeypatch):
+    """Sets of a large family are in one tile each; only the few others under its key meet all of them."""
+    monkeypatch.setattr(near_duplicates, "TILE_DOCS", 10)
+    rows = spark.range(100).selectExpr("7L AS key", "id AS doc_id", "IF(id < 97, 0, id) AS family", "100L AS owners")
+    sizes = spark.range(100).selectExpr("id AS doc_id", "50L AS n")
+    tiles = {}
+    for r in near_duplicates._family_tiles(rows, sizes, 80).collect():
+        tiles.setdefault(r.key, set()).add(r.doc_id)
+    assert sum(map(len, tiles.values())) == 97 + 3 * len(tiles) <= 97 + 3 * 10
+    assert all({97, 98, 99} <= t for t in tiles.values()) and set().union(*tiles.values()) == set(range(100))
+
+
 def test_links_of_long_sets(spark):
     """Sets whose bitmaps differ in length, and unrelated ones, against brute force; texts are made up for the test."""
     random, sets = np.random.default_rng(1), []
