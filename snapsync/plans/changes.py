@@ -1,32 +1,22 @@
 """New and changed rows between consecutive snapshots.
 
-Comparing every snapshot with the one before it is a single anti join:
-each batch's rows against the previous batch's rows shifted forward by one
-batch number, matching on the batch and all compared columns (NULLs equal).
-One shuffle covers any number of batches, instead of one job per pair.
+Comparing every snapshot with the one before it is a single aggregation: equal
+rows (NULLs equal) come together with the numbers of the batches that hold them,
+and a row is new in each batch whose predecessor is not among these.  Every row is
+shuffled once, whatever the number of batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.diff import diff_against_missing
 from snapsync.sinks.tables import append_run_output
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, on: Sequence[str], cols: Sequence[str]) -> Column:
-    cond = None
-    for c in on:
-        e = left[c] == right[c]
-        cond = e if cond is None else cond & e
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def changes_vs_previous(
     snapshots: DataFrame, order_col: str, cols: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -37,9 +27,10 @@ def changes_vs_previous(
     with whatever the input holds one below it (nothing, for the first).
     ``keep`` are extra columns carried along (constant within a snapshot).
     """
-    cur = snapshots.select(order_col, *keep, *cols).distinct()
-    prev = snapshots.select((F.col(order_col) + 1).alias(order_col), *cols)
-    return cur.join(prev, _null_safe_match(cur, prev, [order_col], cols), "left_anti")
+    held = snapshots.groupBy(*cols).agg(F.collect_set(F.struct(order_col, *keep)).alias("__held"))
+    follows = lambda x: F.exists("__held", lambda y: F.coalesce(y[order_col] + 1 == x[order_col], F.lit(False)))
+    new = held.select(*cols, F.explode(F.filter("__held", lambda x: ~follows(x))).alias("__new"))
+    return new.select(*[F.col(f"__new.{c}").alias(c) for c in (order_col, *keep)], *cols)
 
 
 def extract_changes_run(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsync.operators.upsert import DuplicateKeyError
+from snapsync.plans.changes import changes_vs_previous
 from snapsync.plans.sync import SyncRules, SyncTarget, adopt_table, current_target, drop_target, fingerprint, new_lines, replay, sync_run
 from snapsync.session import new_database_name, new_workspace
 from snapsync.sinks.tables import overwrite_merge_schema, provision_database
@@ -295,3 +296,13 @@ def test_fingerprint_counts_repeated_lines_in_whole_numbers(spark, capsys):
     assert of(twice).first() != of([twice[0], (4, "d", None), (4, "d", None)]).first()
     of(once).explain()
     assert "decimal" not in capsys.readouterr().out
+
+
+def test_changes_between_snapshots_need_one_shuffle(spark, capsys):
+    data = [(1, 1, "a"), (1, 2, None), (1, 2, None), (2, 1, "a"), (2, 2, "b"), (3, 2, None), (3, 1, "a"), (5, 1, "a")]
+    changes = changes_vs_previous(spark.createDataFrame(data, "batch int, id bigint, name string"), "batch", ["id", "name"])
+    got = sorted(map(tuple, changes.collect()), key=repr)
+    assert got == sorted([(1, 1, "a"), (1, 2, None), (2, 2, "b"), (3, 2, None), (5, 1, "a")], key=repr)
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
