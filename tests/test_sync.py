@@ -306,3 +306,22 @@ def test_changes_between_snapshots_need_one_shuffle(spark, capsys):
     assert plan.count("Exchange") == 1 and "Join" not in plan
     got = sorted(map(tuple, changes.collect()), key=repr)
     assert got == sorted([(1, 1, "a"), (1, 2, None), (2, 2, "b"), (3, 2, None), (5, 1, "a")], key=repr)
+
+
+def test_whole_snapshots_replace_target_rows_by_key_only(spark, target):
+    """The rows of a snapshot replace those of their keys; all others stay, and each load is counted."""
+    from snapsync.plans.sync import key_overlap
+
+    old = [(1, "a", "x"), (2, None, "b"), (3, "c", "z"), (None, "n", "x")]
+    new = [(1, "a", "x"), (2, "b", None), (4, "d", "y"), (None, "n", "x"), (None, "m", "x")]
+    overlap = key_overlap(src(spark, new), src(spark, old), ["id"], compare_rows=True)
+    assert sorted(map(tuple, overlap.collect())) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 1, False), (4, 1, 0, False)]
+
+    whole = SyncRules(mode="whole_rows", source_keys_unique=True, strategy="one_pass")
+    sync_run(spark, src(spark, old), target, whole, day(1))
+    entry = sync_run(spark, src(spark, new), target, whole, day(2))
+    assert (entry.operation, entry.n_inserted, entry.n_updated, entry.n_rows) == ("merge", 2, 1, 6)
+    kept = [(1, "a", "x"), (2, "b", None), (3, "c", "z"), (4, "d", "y"), (None, "m", "x"), (None, "n", "x")]
+    assert state(spark, target) == sorted(kept, key=repr)
+    part = sync_run(spark, src(spark, [(3, "c", "z")]), target, whole, day(3))
+    assert (part.operation, part.batch_id) == ("noop", 2)
