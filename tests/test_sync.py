@@ -325,3 +325,17 @@ def test_whole_snapshots_replace_target_rows_by_key_only(spark, target):
     assert state(spark, target) == sorted(kept, key=repr)
     part = sync_run(spark, src(spark, [(3, "c", "z")]), target, whole, day(3))
     assert (part.operation, part.batch_id) == ("noop", 2)
+
+    every = SyncRules(mode="all_rows")
+    entry = sync_run(spark, src(spark, new), target, every, day(4))
+    assert (entry.operation, entry.n_inserted, entry.n_updated, entry.n_rows) == ("merge", 2, 3, 8)
+    assert state(spark, target) == sorted([*kept, (None, "m", "x"), (None, "n", "x")], key=repr)
+    with pytest.raises(DuplicateKeyError):
+        sync_run(spark, src(spark, [(1, "a", "x"), (1, "a", "x")]), target, every, day(5))
+
+
+def test_whole_snapshots_overwrite_each_row_of_a_repeated_key(spark, target):
+    adopt_table(spark, src(spark, [(1, "a", "x"), (1, "b", "x"), (2, "c", "x")]), target, day(1))
+    entry = sync_run(spark, src(spark, [(1, "d", "y")]), target, SyncRules(mode="all_rows"), day(2))
+    assert (entry.n_inserted, entry.n_updated, entry.n_rows) == (0, 2, 3)
+    assert state(spark, target) == [(1, "d", "y"), (1, "d", "y"), (2, "c", "x")]
