@@ -339,3 +339,15 @@ def test_whole_snapshots_overwrite_each_row_of_a_repeated_key(spark, target):
     entry = sync_run(spark, src(spark, [(1, "d", "y")]), target, SyncRules(mode="all_rows"), day(2))
     assert (entry.n_inserted, entry.n_updated, entry.n_rows) == (0, 2, 3)
     assert state(spark, target) == [(1, "d", "y"), (1, "d", "y"), (2, "c", "x")]
+
+
+def test_replay_reads_only_a_days_own_new_lines(spark, target, monkeypatch):
+    from snapsync.plans import sync
+
+    sources, run = [], sync.sync_run
+    monkeypatch.setattr(sync, "sync_run", lambda spark, source, *a, **kw: sources.append(source) or run(spark, source, *a, **kw))
+    rows = [(dt.date(2024, 3, n), i, f"{n}{i}", "x") for n in (1, 2, 3) for i in (1, 2)]
+    rules = SyncRules(mode="audited", compare=("id", "name", "dept"), source_keys_unique=True, strategy="one_pass")
+    replay(spark, spark.createDataFrame(rows, f"file_day date, {ROW}"), target, rules, lambda d: day(d.day))
+    for n, source in list(enumerate(sources, start=1))[1:]:
+        assert {r[0].split("file_day=")[1][:10] for r in source.select("_metadata.file_path").distinct().collect()} == {f"2024-03-0{n}"}
