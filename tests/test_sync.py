@@ -351,3 +351,12 @@ def test_replay_reads_only_a_days_own_new_lines(spark, target, monkeypatch):
     replay(spark, spark.createDataFrame(rows, f"file_day date, {ROW}"), target, rules, lambda d: day(d.day))
     for n, source in list(enumerate(sources, start=1))[1:]:
         assert {r[0].split("file_day=")[1][:10] for r in source.select("_metadata.file_path").distinct().collect()} == {f"2024-03-0{n}"}
+
+
+@pytest.mark.parametrize("rules", [SyncRules(compare=("id", "name", "dept"), source_keys_unique=True, strategy="one_pass"), SyncRules(mode="new_keys")])
+def test_few_changed_rows_make_one_file(spark, target, rules):
+    """A new batch has the files of the rows it keeps and one with the changed rows, however many parts found them."""
+    days = [spark.range(n * 200, n * 200 + 400).selectExpr(f"DATE'2024-03-0{n}' AS file_day", "id", f"'{n}' AS name", "'x' AS dept") for n in (1, 2, 3)]
+    replay(spark, days[0].union(days[1]).union(days[2]).coalesce(1), target, rules, lambda d: day(d.day))
+    files = [len(spark.read.parquet(f"{target.root}/batch_id={n}").inputFiles()) for n in (1, 2, 3)]
+    assert files[0] == 1 and files[1] == 2 and files[2] <= 3
